@@ -8,18 +8,30 @@ return what they published.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.config import DEFAULT_REVISION
+from tradelens.operators import clusters, indicators, network, quality, rankings
+from tradelens.operators.lookups import decode_countries, decode_products
 from tradelens.operators.totals import country_trade_totals as _country_totals
 from tradelens.operators.totals import product_trade_totals as _product_totals
-from tradelens.plans import summaries
+from tradelens.operators import releases as release_ops
+from tradelens.plans import pipeline, summaries
+from tradelens.session import store_root
+from tradelens.sources import landing, releases
+from tradelens.sources.releases import RunError
+from tradelens.streaming import landing as streams
 from tradelens.sinks.warehouse import publish_and_read
 from tradelens.sources.tables import (
     read_country_codes,
+    read_landed_lines,
     read_product_codes,
+    read_release_archives,
     read_trade_flows,
+    table_path,
 )
 
 
@@ -91,3 +103,367 @@ def trade_summary_all_revisions(spark: SparkSession, root: str) -> DataFrame:
     """The country summary of every revision, in one pass, tagged by revision."""
     flows = read_trade_flows(spark, root, revision=None, with_revision=True)
     return summaries.trade_summary_by_revision(flows, read_country_codes(spark, root))
+
+
+# --- leader boards ----------------------------------------------------------------------
+
+
+def _flows(spark: SparkSession, root: str, revision: str) -> DataFrame:
+    return read_trade_flows(spark, root, revision)
+
+
+def top_exporters(spark: SparkSession, root: str, n: int = 10, revision: str = DEFAULT_REVISION) -> DataFrame:
+    """The n leading exporters of each product and year."""
+    return rankings.top_exporters(_flows(spark, root, revision), n)
+
+
+def top_importers(spark: SparkSession, root: str, n: int = 10, revision: str = DEFAULT_REVISION) -> DataFrame:
+    """The n leading importers of each product and year."""
+    return rankings.top_importers(_flows(spark, root, revision), n)
+
+
+def _named(top: DataFrame, spark: SparkSession, root: str, revision: str, total: str) -> DataFrame:
+    named = decode_countries(top, read_country_codes(spark, root), name_col="country_name", keep_code=True)
+    labelled = decode_products(named, read_product_codes(spark, root, revision), keep_code=True)
+    return labelled.select("year", "product", "rank", "country", "country_name", "HS_code", total)
+
+
+def top_exporters_named(spark: SparkSession, root: str, n: int = 10, revision: str = DEFAULT_REVISION) -> DataFrame:
+    """Leading exporters with country names and product labels attached."""
+    top = rankings.top_exporters(_flows(spark, root, revision), n)
+    return _named(top, spark, root, revision, "total_exported_value")
+
+
+def top_importers_named(spark: SparkSession, root: str, n: int = 10, revision: str = DEFAULT_REVISION) -> DataFrame:
+    """Leading importers with country names and product labels attached."""
+    top = rankings.top_importers(_flows(spark, root, revision), n)
+    return _named(top, spark, root, revision, "total_imported_value")
+
+
+def leading_exporters(spark: SparkSession, root: str, n: int = 10, revision: str = DEFAULT_REVISION) -> DataFrame:
+    """The n largest exporters of each year and their world share."""
+    return rankings.leading_exporters(_flows(spark, root, revision), n)
+
+
+def leading_products(spark: SparkSession, root: str, n: int = 10, revision: str = DEFAULT_REVISION) -> DataFrame:
+    """The n most traded products of each year."""
+    return rankings.leading_products(_flows(spark, root, revision), n)
+
+
+def top_partners(spark: SparkSession, root: str, n: int = 5, revision: str = DEFAULT_REVISION) -> DataFrame:
+    """Each exporter's n main destinations per year."""
+    return rankings.top_partners(_flows(spark, root, revision), n)
+
+
+def balance_ranking(spark: SparkSession, root: str, revision: str = DEFAULT_REVISION) -> DataFrame:
+    """Countries ranked by trade balance within each year."""
+    return rankings.balance_ranking(_flows(spark, root, revision))
+
+
+# --- indicators ---------------------------------------------------------------------------
+
+
+def bilateral_balance(spark: SparkSession, root: str, revision: str = DEFAULT_REVISION) -> DataFrame:
+    """Trade between each pair of countries per year and its balance."""
+    return indicators.bilateral_balance(_flows(spark, root, revision))
+
+
+def product_trade_balance(spark: SparkSession, root: str, revision: str = DEFAULT_REVISION) -> DataFrame:
+    """Net exports per year, country and product."""
+    return indicators.product_trade_balance(_flows(spark, root, revision))
+
+
+def product_concentration(spark: SparkSession, root: str, revision: str = DEFAULT_REVISION) -> DataFrame:
+    """Herfindahl-Hirschman index of exports over products."""
+    return indicators.product_concentration(_flows(spark, root, revision))
+
+
+def partner_concentration(spark: SparkSession, root: str, revision: str = DEFAULT_REVISION) -> DataFrame:
+    """Herfindahl-Hirschman index of exports over destinations."""
+    return indicators.partner_concentration(_flows(spark, root, revision))
+
+
+def new_export_products(spark: SparkSession, root: str, revision: str = DEFAULT_REVISION) -> DataFrame:
+    """Products newly exported in a year (the extensive margin)."""
+    return indicators.new_export_products(_flows(spark, root, revision))
+
+
+def export_growth(spark: SparkSession, root: str, revision: str = DEFAULT_REVISION) -> DataFrame:
+    """Year-over-year growth of each country's exports."""
+    return indicators.export_growth(_flows(spark, root, revision))
+
+
+def world_market_share(spark: SparkSession, root: str, revision: str = DEFAULT_REVISION) -> DataFrame:
+    """Each exporter's share of world exports of a product."""
+    return indicators.world_market_share(_flows(spark, root, revision))
+
+
+def revealed_comparative_advantage(spark: SparkSession, root: str, revision: str = DEFAULT_REVISION) -> DataFrame:
+    """Balassa index per country, product and year."""
+    return indicators.revealed_comparative_advantage(_flows(spark, root, revision))
+
+
+def economic_complexity(spark: SparkSession, root: str, revision: str = DEFAULT_REVISION) -> DataFrame:
+    """Economic complexity index per country and year."""
+    rca = indicators.revealed_comparative_advantage(_flows(spark, root, revision))
+    return network.economic_complexity(rca)
+
+
+def trade_network_pagerank(spark: SparkSession, root: str, revision: str = DEFAULT_REVISION) -> DataFrame:
+    """PageRank of countries in each year's trade network."""
+    return network.trade_network_pagerank(_flows(spark, root, revision))
+
+
+def trade_by_hs_chapter(spark: SparkSession, root: str, revision: str = DEFAULT_REVISION) -> DataFrame:
+    """Exports and imports per year, country and two-digit chapter."""
+    return indicators.trade_by_hs_chapter(_flows(spark, root, revision))
+
+
+def unit_values(spark: SparkSession, root: str, revision: str = DEFAULT_REVISION) -> DataFrame:
+    """Average unit value of each product per year."""
+    return indicators.unit_values(_flows(spark, root, revision))
+
+
+def world_trade_by_year(spark: SparkSession, root: str, revision: str = DEFAULT_REVISION) -> DataFrame:
+    """World exports and imports per year and their gap."""
+    return indicators.world_trade_by_year(_flows(spark, root, revision))
+
+
+def supplier_dependence(spark: SparkSession, root: str, revision: str = DEFAULT_REVISION) -> DataFrame:
+    """Each importer's reliance on its largest supplier per product."""
+    return indicators.supplier_dependence(_flows(spark, root, revision))
+
+
+def export_trend_forecast(
+    spark: SparkSession, root: str, forecast_year: int = 2024, revision: str = DEFAULT_REVISION
+) -> DataFrame:
+    """Straight-line trend of each exporter's totals and next year's forecast."""
+    return indicators.export_trend_forecast(_flows(spark, root, revision), forecast_year)
+
+
+def approx_product_counts(spark: SparkSession, root: str, revision: str = DEFAULT_REVISION) -> DataFrame:
+    """Estimated number of distinct products per exporter and year."""
+    return indicators.approx_product_counts(_flows(spark, root, revision))
+
+
+def approx_value_quantiles(spark: SparkSession, root: str, revision: str = DEFAULT_REVISION) -> DataFrame:
+    """Estimated median and 90th percentile of flow values per product."""
+    return indicators.approx_value_quantiles(_flows(spark, root, revision))
+
+
+def exporter_similarity_clusters(spark: SparkSession, root: str, revision: str = DEFAULT_REVISION) -> DataFrame:
+    """Clusters of countries with alike export baskets, per year."""
+    return clusters.exporter_similarity_clusters(_flows(spark, root, revision))
+
+
+def compare_revisions(
+    spark: SparkSession,
+    root: str,
+    old: str = "HS12",
+    new: str = "HS17",
+    first_year: int = 2017,
+    last_year: int = 2023,
+) -> DataFrame:
+    """Each country's exports under two revisions over shared years."""
+    flows = read_trade_flows(
+        spark, root, revision=None, years=list(range(first_year, last_year + 1)), with_revision=True
+    ).where(F.col("revision").isin(old, new))
+    return indicators.compare_revisions(flows, old, new)
+
+
+# --- data checks --------------------------------------------------------------------------
+
+
+def unknown_codes(spark: SparkSession, root: str, revision: str = DEFAULT_REVISION) -> DataFrame:
+    """Codes used by flows that the lookups cannot name."""
+    return quality.unknown_codes(
+        _flows(spark, root, revision), read_country_codes(spark, root), read_product_codes(spark, root, revision)
+    )
+
+
+def lookup_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Codes listed more than once in a lookup."""
+    return quality.lookup_key_conflicts(
+        read_country_codes(spark, root), read_product_codes(spark, root, revision=None)
+    )
+
+
+def repeated_flow_keys(spark: SparkSession, root: str, revision: str = DEFAULT_REVISION) -> DataFrame:
+    """Flow keys stored on more than one row."""
+    return quality.repeated_flow_keys(_flows(spark, root, revision))
+
+
+def flow_table_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Completeness profile per revision and year."""
+    flows = read_trade_flows(spark, root, revision=None, with_revision=True)
+    return quality.flow_table_profile(flows)
+
+
+def reconcile_product_totals(spark: SparkSession, root: str, revision: str = DEFAULT_REVISION) -> DataFrame:
+    """Country-years whose product totals do not add up."""
+    return quality.reconcile_product_totals(_flows(spark, root, revision))
+
+
+def revision_code_changes(spark: SparkSession, root: str, old: str = "HS12", new: str = "HS17") -> DataFrame:
+    """Product codes added or dropped between two revisions."""
+    products = read_product_codes(spark, root, revision=None)
+    return quality.revision_code_changes(products, old, new)
+
+
+# --- landing area, releases and loads -------------------------------------------------------
+
+RELEASE_2025_01 = "raw/HS17/BACI_HS17_V202501.zip"
+RELEASE_2025_02 = "raw/HS17/BACI_HS17_V202502.zip"
+
+
+def _run_folder(spark: SparkSession, job: str) -> str:
+    """A fresh folder in the store for one run of a job that writes."""
+    return f"{store_root(spark)}/runs/{job}/{uuid.uuid4().hex}"
+
+
+def _archive_row(spark: SparkSession, root: str, archive: str):
+    rows = read_release_archives(spark, root).where(F.col("path") == archive).collect()
+    if not rows:
+        raise RunError(f"archive {archive} has not landed")
+    return rows[0]
+
+
+def dedupe_landed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The landing area with each archive line once, as first landed."""
+    return landing.dedupe_landed_lines(read_landed_lines(spark, root))
+
+
+def validate_revision(spark: SparkSession, root: str, revision: str | None = None) -> DataFrame:
+    """Each landed archive's revision folder checked against the allowed
+    seven; a run asked for any other revision stops before reading data."""
+    releases.require_revision(revision)
+    return releases.validate_revision(read_release_archives(spark, root))
+
+
+def select_release(spark: SparkSession, root: str, as_of_year: int = 2025) -> DataFrame:
+    """The release each allowed revision would load, under both policies."""
+    return releases.select_release(spark, read_release_archives(spark, root), as_of_year)
+
+
+def extract_archive(spark: SparkSession, root: str, archive: str = RELEASE_2025_01) -> DataFrame:
+    """Check one archive, land its top-level CSV members in the folder of
+    its own revision and release, and list them with their line counts."""
+    archives = read_release_archives(spark, root)
+    lines = read_landed_lines(spark, root)
+    members = releases.check_archive(archives, lines, archive)
+    row = _archive_row(spark, root, archive)
+    pipeline.land_archive(lines, archive, pipeline.landed_path(store_root(spark), row["revision"], row["release"]))
+    return members.select("archive", "member", "lines", "first_line")
+
+
+def ingest_flows(spark: SparkSession, root: str, archive: str = RELEASE_2025_01) -> DataFrame:
+    """Load one archive's flow lines into its revision's fact table."""
+    row = _archive_row(spark, root, archive)
+    path = pipeline.revision_path(store_root(spark), row["revision"])
+    pipeline.ingest_flows(read_landed_lines(spark, root, archive), archive, path)
+    return pipeline.read_stored_flows(spark, path)
+
+
+def read_country_codes_member(spark: SparkSession, root: str, archive: str = RELEASE_2025_01) -> DataFrame:
+    """The archive's country list as (country_code, country_name)."""
+    return landing.archive_country_codes(read_landed_lines(spark, root, archive), archive)
+
+
+def read_product_codes_member(spark: SparkSession, root: str, archive: str = RELEASE_2025_01) -> DataFrame:
+    """The archive's product list with each product's label."""
+    return landing.archive_product_codes(read_landed_lines(spark, root, archive), archive)
+
+
+def quarantine_flow_lines(spark: SparkSession, root: str, archive: str = RELEASE_2025_01) -> DataFrame:
+    """Strict load of one archive: passing lines to the fact table, failing
+    lines with their reason to a quarantine table, which is returned."""
+    row = _archive_row(spark, root, archive)
+    run = _run_folder(spark, "strict_load")
+    quarantine = f"{run}/quarantine/revision={row['revision']}/release={row['release']}"
+    pipeline.strict_ingest(
+        read_landed_lines(spark, root, archive), archive, f"{run}/flows/revision={row['revision']}", quarantine
+    )
+    return spark.read.parquet(quarantine).select("archive", "member", "line_no", "line", "reason")
+
+
+def refresh_trade_tables(
+    spark: SparkSession,
+    root: str,
+    revision: str | None = None,
+    as_of_year: int = 2025,
+    policy: str = "first",
+) -> DataFrame:
+    """The yearly run for one revision, from landed archive to both tables."""
+    return pipeline.refresh_trade_tables(
+        spark,
+        read_release_archives(spark, root),
+        read_landed_lines(spark, root),
+        store_root(spark),
+        revision=revision,
+        as_of_year=as_of_year,
+        policy=policy,
+    )
+
+
+def ingest_all_revisions(
+    spark: SparkSession, root: str, as_of_year: int = 2025, policy: str = "first"
+) -> DataFrame:
+    """Load the chosen release of every allowed revision, tagged by revision."""
+    loaded, _ = pipeline.ingest_all_revisions(
+        spark, read_release_archives(spark, root), read_landed_lines(spark, root), store_root(spark),
+        as_of_year=as_of_year, policy=policy,
+    )
+    return loaded
+
+
+def _two_releases(spark: SparkSession, root: str, old: str, new: str) -> DataFrame:
+    lines = read_landed_lines(spark, root).where(F.col("archive").isin(old, new))
+    selected = lines.where(landing.top_level_csv(prefix="BACI"))
+    return landing.parse_flow_lines(landing.dedupe_landed_lines(selected), keep=("archive",))
+
+
+def release_total_changes(
+    spark: SparkSession, root: str, old: str = RELEASE_2025_01, new: str = RELEASE_2025_02
+) -> DataFrame:
+    """How each country's yearly totals move between two releases."""
+    return release_ops.release_total_changes(_two_releases(spark, root, old, new), old, new)
+
+
+def release_diff(
+    spark: SparkSession, root: str, old: str = RELEASE_2025_01, new: str = RELEASE_2025_02
+) -> DataFrame:
+    """Flows added, removed or revised by a new release."""
+    return release_ops.release_diff(_two_releases(spark, root, old, new), old, new)
+
+
+# --- streams ---------------------------------------------------------------------------------
+
+
+def stream_ingest_flows(spark: SparkSession, root: str, archive: str = RELEASE_2025_01) -> DataFrame:
+    """Ingest an archive's flow lines as they land; returns the table once
+    the stream has caught up with the landing area."""
+    run = _run_folder(spark, "stream_ingest")
+    lines = streams.landed_stream(spark, table_path(root, "landed_lines"))
+    streams.run_until_caught_up(
+        streams.stream_ingest_flows(lines, archive, f"{run}/flows", f"{run}/checkpoint")
+    )
+    return streams.read_ingested(spark, f"{run}/flows")
+
+
+def stream_country_totals(spark: SparkSession, root: str, archive: str = RELEASE_2025_01) -> DataFrame:
+    """Running export and import totals per year and country while lines land."""
+    run = _run_folder(spark, "stream_totals")
+    lines = streams.landed_stream(spark, table_path(root, "landed_lines"))
+    streams.run_until_caught_up(
+        streams.stream_country_totals(lines, archive, f"{run}/totals", f"{run}/checkpoint")
+    )
+    return streams.read_country_totals(spark, f"{run}/totals")
+
+
+def landing_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Lines, re-landed copies and landing times per archive member."""
+    run = _run_folder(spark, "landing_progress")
+    lines = streams.landed_stream(spark, table_path(root, "landed_lines"))
+    for query in streams.stream_landing_progress(lines, f"{run}/progress", f"{run}/checkpoint"):
+        streams.run_until_caught_up(query)
+    return streams.read_landing_progress(spark, f"{run}/progress")
