@@ -4,25 +4,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradelens.session import store_root
+
 
 def publish_table(
     df: DataFrame,
     name: str,
     format: str | None = None,
     options: dict[str, str] | None = None,
+    location: str | None = None,
 ) -> None:
     """Replace the table `name` with the rows of `df`.
 
-    With no format the table goes to the session catalog (`saveAsTable`).
-    With a format, such as `jdbc` or `bigquery`, the rows are written through
-    that data source with `options` (for example `url` and `dbtable`, or
-    `table` and `temporaryGcsBucket`), in overwrite mode.
+    With no format the table goes to the session catalog as Parquet. Its
+    files live at `location` (default: the store's `tables/<name>` folder),
+    so a new session can replace a table that an earlier session published
+    even when the catalog does not remember it. With a format, such as
+    `jdbc` or `bigquery`, the rows are written through that data source with
+    `options` (for example `url` and `dbtable`, or `table` and
+    `temporaryGcsBucket`), in overwrite mode.
     """
     writer = df.write.mode("overwrite")
     if options:
         writer = writer.options(**options)
     if format is None:
-        writer.saveAsTable(name)
+        path = location or f"{store_root(df.sparkSession)}/tables/{name}"
+        writer.format("parquet").option("path", path).saveAsTable(name)
     else:
         writer.format(format).save()
 
