@@ -13,6 +13,9 @@ TABLES = ("trade_flows", "country_codes", "product_codes", "release_archives", "
 def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
+    # Parquet statistics leave NaN out of a column's range; with them DuckDB
+    # would decide that no value of the column is NaN.
+    con.execute("SET disabled_optimizers = 'statistics_propagation'")
     for name in TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     rel = con.execute(sql)

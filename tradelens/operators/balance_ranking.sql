@@ -1,7 +1,7 @@
 -- Every country of each year ranked by balance, largest surplus first.
 WITH f AS (
   SELECT * FROM trade_flows
-  WHERE revision = 'HS17' AND year IS NOT NULL AND value IS NOT NULL AND NOT isnan(value)
+  WHERE revision = 'HS17' AND year IS NOT NULL AND value IS NOT NULL AND NOT (CAST(value AS VARCHAR) IN ('nan', '-nan'))
 ),
 c AS (
   SELECT year, exporter AS country FROM f WHERE exporter IS NOT NULL

@@ -2,7 +2,7 @@
 WITH f AS (
   SELECT * FROM trade_flows
   WHERE revision = 'HS17' AND year IS NOT NULL AND exporter IS NOT NULL AND importer IS NOT NULL
-    AND value IS NOT NULL AND NOT isnan(value) AND exporter <> importer
+    AND value IS NOT NULL AND NOT (CAST(value AS VARCHAR) IN ('nan', '-nan')) AND exporter <> importer
 ),
 pairs AS (SELECT DISTINCT year, least(exporter, importer) AS a, greatest(exporter, importer) AS b FROM f),
 ab AS (SELECT year, exporter AS a, importer AS b, sum(value) AS v FROM f GROUP BY ALL)

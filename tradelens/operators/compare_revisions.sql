@@ -6,5 +6,5 @@ SELECT year, exporter AS country,
          - coalesce(sum(value) FILTER (WHERE revision = 'HS12'), 0.0) AS difference
 FROM trade_flows
 WHERE revision IN ('HS12', 'HS17') AND year BETWEEN 2017 AND 2023 AND exporter IS NOT NULL
-  AND value IS NOT NULL AND NOT isnan(value)
+  AND value IS NOT NULL AND NOT (CAST(value AS VARCHAR) IN ('nan', '-nan'))
 GROUP BY year, exporter

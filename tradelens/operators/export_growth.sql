@@ -3,7 +3,7 @@ WITH t AS (
   SELECT exporter AS country, year, sum(value) AS total_exported_value
   FROM trade_flows
   WHERE revision = 'HS17' AND year IS NOT NULL AND exporter IS NOT NULL
-    AND value IS NOT NULL AND NOT isnan(value)
+    AND value IS NOT NULL AND NOT (CAST(value AS VARCHAR) IN ('nan', '-nan'))
   GROUP BY ALL
 )
 SELECT t.country, t.year, t.total_exported_value, p.total_exported_value AS previous_value,

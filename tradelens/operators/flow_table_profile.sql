@@ -5,9 +5,9 @@ SELECT revision, year, count(*) AS rows,
        count(*) FILTER (WHERE product IS NULL) AS null_product,
        count(*) FILTER (WHERE value IS NULL) AS null_value,
        count(*) FILTER (WHERE quantity IS NULL) AS null_quantity,
-       count(*) FILTER (WHERE isnan(value)) AS nan_values,
+       count(*) FILTER (WHERE (CAST(value AS VARCHAR) IN ('nan', '-nan'))) AS nan_values,
        count(*) FILTER (WHERE exporter = importer) AS self_trade,
        count(DISTINCT exporter) AS exporters, count(DISTINCT importer) AS importers,
        count(DISTINCT product) AS products,
-       coalesce(sum(value) FILTER (WHERE value IS NOT NULL AND NOT isnan(value)), 0.0) AS total_value
+       coalesce(sum(value) FILTER (WHERE value IS NOT NULL AND NOT (CAST(value AS VARCHAR) IN ('nan', '-nan'))), 0.0) AS total_value
 FROM trade_flows GROUP BY revision, year

@@ -3,7 +3,7 @@ WITH t AS (
   SELECT year, product, sum(value) AS total_value
   FROM trade_flows
   WHERE revision = 'HS17' AND year IS NOT NULL AND product IS NOT NULL
-    AND value IS NOT NULL AND NOT isnan(value)
+    AND value IS NOT NULL AND NOT (CAST(value AS VARCHAR) IN ('nan', '-nan'))
   GROUP BY year, product
 ),
 r AS (SELECT *, row_number() OVER (PARTITION BY year ORDER BY total_value DESC, product) AS rn FROM t)

@@ -2,7 +2,7 @@
 WITH f AS (
   SELECT * FROM trade_flows
   WHERE revision = 'HS17' AND year IS NOT NULL AND exporter IS NOT NULL AND product IS NOT NULL
-    AND value IS NOT NULL AND NOT isnan(value) AND value > 0
+    AND value IS NOT NULL AND NOT (CAST(value AS VARCHAR) IN ('nan', '-nan')) AND value > 0
 ),
 t AS (SELECT year, exporter AS country, product, sum(value) AS total_exported_value FROM f GROUP BY ALL)
 SELECT t.year, t.country, t.product, t.total_exported_value

@@ -2,7 +2,7 @@
 WITH f AS (
   SELECT * FROM trade_flows
   WHERE revision = 'HS17' AND year IS NOT NULL AND exporter IS NOT NULL AND importer IS NOT NULL
-    AND value IS NOT NULL AND NOT isnan(value)
+    AND value IS NOT NULL AND NOT (CAST(value AS VARCHAR) IN ('nan', '-nan'))
 ),
 parts AS (SELECT year, exporter, importer, sum(value) AS v FROM f GROUP BY ALL),
 tot AS (SELECT year, exporter, sum(v) AS total, count(*) AS n FROM parts GROUP BY ALL)

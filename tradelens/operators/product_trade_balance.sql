@@ -2,7 +2,7 @@
 WITH f AS (
   SELECT * FROM trade_flows
   WHERE revision = 'HS17' AND year IS NOT NULL AND product IS NOT NULL
-    AND value IS NOT NULL AND NOT isnan(value)
+    AND value IS NOT NULL AND NOT (CAST(value AS VARCHAR) IN ('nan', '-nan'))
 ),
 e AS (SELECT year, exporter AS country, product, sum(value) AS x FROM f WHERE exporter IS NOT NULL GROUP BY ALL),
 i AS (SELECT year, importer AS country, product, sum(value) AS m FROM f WHERE importer IS NOT NULL GROUP BY ALL),

@@ -7,15 +7,15 @@ side AS (
 cg AS (SELECT year, country, ex, sum(value) AS s FROM side GROUP BY ALL),
 pg AS (SELECT year, country, ex, product, sum(value) AS s FROM side GROUP BY ALL),
 pz AS (
-  SELECT year, country, ex, sum(CASE WHEN s IS NULL OR isnan(s) THEN 0.0 ELSE s END) AS s
+  SELECT year, country, ex, sum(CASE WHEN s IS NULL OR (CAST(s AS VARCHAR) IN ('nan', '-nan')) THEN 0.0 ELSE s END) AS s
   FROM pg GROUP BY ALL
 ),
 keys AS (SELECT DISTINCT year, country FROM side),
 t AS (
   SELECT k.year, k.country,
-    coalesce((SELECT CASE WHEN s IS NULL OR isnan(s) THEN 0.0 ELSE s END FROM cg WHERE cg.year = k.year AND cg.country = k.country AND cg.ex), 0.0) AS country_exports,
+    coalesce((SELECT CASE WHEN s IS NULL OR (CAST(s AS VARCHAR) IN ('nan', '-nan')) THEN 0.0 ELSE s END FROM cg WHERE cg.year = k.year AND cg.country = k.country AND cg.ex), 0.0) AS country_exports,
     coalesce((SELECT s FROM pz WHERE pz.year = k.year AND pz.country = k.country AND pz.ex), 0.0) AS product_exports,
-    coalesce((SELECT CASE WHEN s IS NULL OR isnan(s) THEN 0.0 ELSE s END FROM cg WHERE cg.year = k.year AND cg.country = k.country AND NOT cg.ex), 0.0) AS country_imports,
+    coalesce((SELECT CASE WHEN s IS NULL OR (CAST(s AS VARCHAR) IN ('nan', '-nan')) THEN 0.0 ELSE s END FROM cg WHERE cg.year = k.year AND cg.country = k.country AND NOT cg.ex), 0.0) AS country_imports,
     coalesce((SELECT s FROM pz WHERE pz.year = k.year AND pz.country = k.country AND NOT pz.ex), 0.0) AS product_imports
   FROM keys k
 )

@@ -41,7 +41,7 @@ FROM j
 WHERE o_missing OR n_missing
    OR (old_value IS NULL) <> (new_value IS NULL)
    OR (old_value IS NOT NULL AND new_value IS NOT NULL AND (
-        isnan(old_value) <> isnan(new_value)
-        OR (NOT isnan(old_value) AND NOT isnan(new_value) AND old_value <> new_value
+        (CAST(old_value AS VARCHAR) IN ('nan', '-nan')) <> (CAST(new_value AS VARCHAR) IN ('nan', '-nan'))
+        OR (NOT (CAST(old_value AS VARCHAR) IN ('nan', '-nan')) AND NOT (CAST(new_value AS VARCHAR) IN ('nan', '-nan')) AND old_value <> new_value
             AND (isinf(old_value) OR isinf(new_value)
                  OR abs(old_value - new_value) > 1e-9 * greatest(abs(old_value), abs(new_value))))))

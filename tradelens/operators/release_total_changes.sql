@@ -24,7 +24,7 @@ fl AS (
          CASE WHEN regexp_full_match(f[1], '[+-]?[0-9]+') THEN TRY_CAST(f[1] AS INTEGER) END AS year
   FROM p
 ),
-k AS (SELECT * FROM fl WHERE year IS NOT NULL AND value IS NOT NULL AND NOT isnan(value)),
+k AS (SELECT * FROM fl WHERE year IS NOT NULL AND value IS NOT NULL AND NOT (CAST(value AS VARCHAR) IN ('nan', '-nan'))),
 side AS (
   SELECT archive, year, exporter AS country, value, true AS ex FROM k WHERE exporter IS NOT NULL
   UNION ALL SELECT archive, year, importer, value, false FROM k WHERE importer IS NOT NULL

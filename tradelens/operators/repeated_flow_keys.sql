@@ -1,7 +1,7 @@
 -- Flow keys on more than one row, with the number of exact copies.
 WITH pairs AS (
   SELECT year, exporter, importer, product, value, quantity, count(*) AS n,
-         sum(value) FILTER (WHERE value IS NOT NULL AND NOT isnan(value)) AS s
+         sum(value) FILTER (WHERE value IS NOT NULL AND NOT (CAST(value AS VARCHAR) IN ('nan', '-nan'))) AS s
   FROM trade_flows WHERE revision = 'HS17'
   GROUP BY year, exporter, importer, product, value, quantity
 )

@@ -3,7 +3,7 @@ WITH cp AS (
   SELECT year, exporter AS country, product, sum(value) AS x
   FROM trade_flows
   WHERE revision = 'HS17' AND year IS NOT NULL AND exporter IS NOT NULL AND product IS NOT NULL
-    AND value IS NOT NULL AND NOT isnan(value)
+    AND value IS NOT NULL AND NOT (CAST(value AS VARCHAR) IN ('nan', '-nan'))
   GROUP BY ALL
 ),
 c AS (SELECT year, country, sum(x) AS xc FROM cp GROUP BY ALL),

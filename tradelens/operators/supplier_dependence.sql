@@ -3,7 +3,7 @@ WITH s AS (
   SELECT year, importer, product, exporter, sum(value) AS v
   FROM trade_flows
   WHERE revision = 'HS17' AND year IS NOT NULL AND exporter IS NOT NULL AND importer IS NOT NULL
-    AND product IS NOT NULL AND value IS NOT NULL AND NOT isnan(value)
+    AND product IS NOT NULL AND value IS NOT NULL AND NOT (CAST(value AS VARCHAR) IN ('nan', '-nan'))
   GROUP BY ALL
 ),
 r AS (SELECT *, row_number() OVER (PARTITION BY year, importer, product ORDER BY v DESC, exporter) AS rn FROM s),

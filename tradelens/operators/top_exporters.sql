@@ -7,7 +7,7 @@ WITH g AS (
 ),
 t AS (
   SELECT year, product, country,
-         CASE WHEN s IS NULL OR isnan(s) THEN 0.0 ELSE s END AS total_exported_value
+         CASE WHEN s IS NULL OR (CAST(s AS VARCHAR) IN ('nan', '-nan')) THEN 0.0 ELSE s END AS total_exported_value
   FROM g
 ),
 r AS (

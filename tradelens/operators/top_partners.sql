@@ -3,7 +3,7 @@ WITH p AS (
   SELECT year, exporter, importer, sum(value) AS value
   FROM trade_flows
   WHERE revision = 'HS17' AND year IS NOT NULL AND exporter IS NOT NULL AND importer IS NOT NULL
-    AND value IS NOT NULL AND NOT isnan(value)
+    AND value IS NOT NULL AND NOT (CAST(value AS VARCHAR) IN ('nan', '-nan'))
   GROUP BY year, exporter, importer
 ),
 s AS (

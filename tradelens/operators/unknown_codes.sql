@@ -16,5 +16,5 @@ unknown AS (
      OR (kind = 'product' AND (tc IS NULL OR tc NOT IN (SELECT code FROM pk)))
 )
 SELECT kind, coalesce(CAST(ic AS VARCHAR), tc) AS code, count(*) AS flows,
-       coalesce(sum(value) FILTER (WHERE value IS NOT NULL AND NOT isnan(value)), 0.0) AS total_value
+       coalesce(sum(value) FILTER (WHERE value IS NOT NULL AND NOT (CAST(value AS VARCHAR) IN ('nan', '-nan'))), 0.0) AS total_value
 FROM unknown GROUP BY kind, ic, tc

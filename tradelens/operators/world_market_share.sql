@@ -3,7 +3,7 @@ WITH t AS (
   SELECT year, product, exporter AS country, sum(value) AS total_exported_value
   FROM trade_flows
   WHERE revision = 'HS17' AND year IS NOT NULL AND exporter IS NOT NULL AND product IS NOT NULL
-    AND value IS NOT NULL AND NOT isnan(value)
+    AND value IS NOT NULL AND NOT (CAST(value AS VARCHAR) IN ('nan', '-nan'))
   GROUP BY ALL
 ),
 w AS (SELECT year, product, sum(total_exported_value) AS world_value FROM t GROUP BY ALL)

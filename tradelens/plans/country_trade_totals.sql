@@ -9,8 +9,8 @@ j AS (
 t AS (
   SELECT CAST(coalesce(year, 0) AS INTEGER) AS year,
          CAST(coalesce(country, 0) AS INTEGER) AS country,
-         CASE WHEN x IS NULL OR isnan(x) THEN 0.0 ELSE x END AS total_exported_value,
-         CASE WHEN m IS NULL OR isnan(m) THEN 0.0 ELSE m END AS total_imported_value
+         CASE WHEN x IS NULL OR (CAST(x AS VARCHAR) IN ('nan', '-nan')) THEN 0.0 ELSE x END AS total_exported_value,
+         CASE WHEN m IS NULL OR (CAST(m AS VARCHAR) IN ('nan', '-nan')) THEN 0.0 ELSE m END AS total_imported_value
   FROM j
 )
 SELECT year, country, total_exported_value, total_imported_value,
