@@ -418,8 +418,7 @@ def ingest_all_revisions(
 
 def _two_releases(spark: SparkSession, root: str, old: str, new: str) -> DataFrame:
     lines = read_landed_lines(spark, root).where(F.col("archive").isin(old, new))
-    selected = lines.where(landing.top_level_csv(prefix="BACI"))
-    return landing.parse_flow_lines(landing.dedupe_landed_lines(selected), keep=("archive",))
+    return landing.flows_of_lines(lines.where(landing.top_level_csv(prefix="BACI")), keep=("archive",))
 
 
 def release_total_changes(

@@ -21,7 +21,6 @@ from tradelens.sources.landing import (
     dedupe_landed_lines,
     line_checks,
     lookup_records,
-    member_lines,
     parse_flow_lines,
     top_level_csv,
 )
@@ -231,11 +230,22 @@ def refresh_country_summary(
 
 def strict_ingest(lines: DataFrame, archive: str, store_path: str, quarantine_path: str) -> None:
     """Load only the flow lines that pass every check; set the others aside
-    with the first check they fail, in a quarantine table."""
-    checked = line_checks(member_lines(lines, archive, "BACI"))
-    passing = checked.where(F.col("reason").isNull()).drop("reason")
-    write_flows(parse_flow_lines(passing), store_path)
+    with the first check they fail, in a quarantine table.
+
+    The lines are checked once: the checked lines are checkpointed to the
+    cluster's checkpoint folder and both tables are written from there.
+    """
+    from tradelens.session import checkpoint_root
+
+    checkpoint_root(spark_of(lines))
+    selected = lines.where((F.col("archive") == archive) & top_level_csv(prefix="BACI"))
+    checked = line_checks(selected).checkpoint(eager=True)
+    write_flows(checked.where(F.col("reason").isNull()).select(*FLOW_COLUMNS), store_path)
     rejected = checked.where(F.col("reason").isNotNull())
     rejected.select("archive", "member", "line_no", "line", "reason").write.mode(
         "overwrite"
     ).parquet(quarantine_path)
+
+
+def spark_of(df: DataFrame) -> SparkSession:
+    return df.sparkSession

@@ -8,7 +8,7 @@ DataFrame transformation, so parsing runs on the executors in the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.config import FLOW_COLUMNS, VALUE_SCALE
@@ -63,47 +63,31 @@ def flow_records(lines: DataFrame) -> DataFrame:
     return lines.where((F.col("line_no") != 1) & (F.col("line") != ""))
 
 
-def parse_flow_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Typed flows from flow-member data lines, by position.
-
-    Fields 1-3 are year, exporter and importer (INT when an optional sign
-    plus digits in range), field 4 the product text, fields 5-6 value and
-    quantity (DOUBLE when a decimal number). Later fields are ignored and
-    missing ones are NULL. Value is scaled from thousands to dollars.
-    """
-    fields = F.col("_fields")
-    with_fields = flow_records(lines).withColumn("_fields", csv_fields(F.col("line")))
-    typed = with_fields.select(
-        *keep,
+def _typed_flow(fields: Column) -> list[Column]:
+    """The six typed flow columns from a line's raw fields, by position."""
+    return [
         parse_int(field(fields, 2)).alias("exporter"),
         parse_int(field(fields, 3)).alias("importer"),
         field(fields, 4).alias("product"),
         (parse_double(field(fields, 5)) * F.lit(VALUE_SCALE)).alias("value"),
         parse_double(field(fields, 6)).alias("quantity"),
         parse_int(field(fields, 1)).alias("year"),
-    )
-    return typed.select(*keep, *FLOW_COLUMNS)
+    ]
 
 
-def archive_flows(lines: DataFrame, archive: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Flows of one archive, each distinct flow line once."""
-    return parse_flow_lines(member_lines(lines, archive, "BACI"), keep)
-
-
-def line_checks(lines: DataFrame) -> DataFrame:
-    """Data lines with `reason`, the first check a strict load fails, or NULL.
+def _rejection(fields: Column) -> Column:
+    """The first check a strict load fails, NULL when the line passes.
 
     Checks in order: exactly six fields; year, exporter and importer are an
     optional sign plus digits within 32-bit range; product is not empty;
     value is a decimal number; quantity is a decimal number, empty or `NA`.
     """
-    fields = F.col("_fields")
 
-    def raw(position: int):
+    def raw(position: int) -> Column:
         return field(fields, position)
 
     quantity = raw(6)
-    reason = (
+    return (
         F.when(F.size(fields) != 6, F.lit("fields"))
         .when(parse_int(raw(1)).isNull(), F.lit("year"))
         .when(parse_int(raw(2)).isNull(), F.lit("exporter"))
@@ -115,8 +99,56 @@ def line_checks(lines: DataFrame) -> DataFrame:
             F.lit("quantity"),
         )
     )
-    checked = flow_records(lines).withColumn("_fields", csv_fields(F.col("line")))
-    return checked.withColumn("reason", reason).drop("_fields")
+
+
+def parse_flow_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed flows from flow-member lines that are already distinct.
+
+    Fields 1-3 are year, exporter and importer (INT when an optional sign
+    plus digits in range), field 4 the product text, fields 5-6 value and
+    quantity (DOUBLE when a decimal number). Later fields are ignored and
+    missing ones are NULL. Value is scaled from thousands to dollars.
+    """
+    with_fields = flow_records(lines).withColumn("_fields", csv_fields(F.col("line")))
+    return with_fields.select(*keep, *_typed_flow(F.col("_fields")))
+
+
+def _first_copies(lines: DataFrame, parsed: list[Column]) -> DataFrame:
+    """Each (archive, member, line_no) once, as its earliest-landed copy,
+    with `parsed` (expressions over `_fields`) computed per landed row.
+
+    Parsing happens before the deduplicating aggregation, in the scan stage;
+    the aggregation also keeps later filters on parsed columns from being
+    pushed back into the parsing projection, which would repeat the split.
+    """
+    records = lines.where(F.col("line_no") != 1).withColumn("_fields", csv_fields(F.col("line")))
+    rows = records.select(*LINE_KEY, "landed_at", "line", F.struct(*parsed).alias("_parsed"))
+    first = rows.groupBy(*LINE_KEY).agg(
+        F.min(F.struct(F.col("landed_at"), F.col("line"), F.col("_parsed"))).alias("_first")
+    )
+    return first.where(F.col("_first.line") != "").select(
+        *LINE_KEY, F.col("_first.line").alias("line"), "_first._parsed.*"
+    )
+
+
+def archive_flows(lines: DataFrame, archive: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Flows of one archive's top-level `BACI*.csv` members, each distinct
+    line once (the earliest-landed copy); header and empty lines skipped."""
+    selected = lines.where((F.col("archive") == archive) & top_level_csv(prefix="BACI"))
+    return flows_of_lines(selected, keep)
+
+
+def flows_of_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Flows of already selected flow-member lines, one per distinct line."""
+    first = _first_copies(lines, _typed_flow(F.col("_fields")))
+    return first.select(*keep, *FLOW_COLUMNS)
+
+
+def line_checks(lines: DataFrame) -> DataFrame:
+    """Distinct data lines of flow members with `reason`, the first check a
+    strict load fails (NULL when it passes), and the typed flow columns."""
+    parsed = [_rejection(F.col("_fields")).alias("reason"), *_typed_flow(F.col("_fields"))]
+    return _first_copies(lines, parsed)
 
 
 def flow_line_rejections(lines: DataFrame) -> DataFrame:

@@ -48,6 +48,13 @@ def distinct_flow_lines(lines: DataFrame, archive: str) -> DataFrame:
     return selected.dropDuplicates(LINE_KEY)
 
 
+def distinct_flows(lines: DataFrame, archive: str) -> DataFrame:
+    """Typed flows of `archive`, one per distinct line, parsed as each line
+    first arrives (copies of a line carry the same text)."""
+    parsed = parse_flow_lines(distinct_flow_lines(lines, archive), keep=LINE_KEY)
+    return parsed.select(*FLOW_COLUMNS)
+
+
 def run_until_caught_up(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -59,7 +66,7 @@ def stream_ingest_flows(
 ) -> StreamingQuery:
     """Append newly landed flow lines of `archive` to the year-partitioned
     fact table at `table_path` (exactly once, through the file sink's log)."""
-    flows = parse_flow_lines(distinct_flow_lines(lines, archive))
+    flows = distinct_flows(lines, archive)
     writer = (
         flows.writeStream.format("parquet")
         .option("path", table_path)
@@ -81,7 +88,7 @@ def running_country_totals(lines: DataFrame, archive: str) -> DataFrame:
     NULL values are skipped and a NaN makes its sum NaN; a country seen on
     one side only has 0 on the other.
     """
-    flows = parse_flow_lines(distinct_flow_lines(lines, archive))
+    flows = distinct_flows(lines, archive)
     stacked = by_direction(flows.where(F.col("year").isNotNull()), "year", "value").where(
         F.col("country").isNotNull()
     )
