@@ -91,18 +91,27 @@ def partner_concentration(flows: DataFrame) -> DataFrame:
 
 def new_export_products(flows: DataFrame) -> DataFrame:
     """Products a country exports in year y but not in y - 1, for countries
-    that exported something in y - 1."""
+    that exported something in y - 1.
+
+    Both conditions are range windows over the aggregated totals (one scan,
+    no self-join): the country's rows one year back, and the same product's
+    rows one year back. A country's window holds at most years x products
+    rows, whatever the flow volume.
+    """
     kept = _valued(flows, "year", "exporter", "product").where(F.col("value") > 0)
     totals = kept.groupBy("year", F.col("exporter").alias("country"), "product").agg(
         F.sum("value").alias(EXPORTED)
     )
-    next_year = (F.col("year") + 1).alias("year")
-    active_before = totals.select(next_year, "country").distinct()
-    exported_before = totals.select(next_year, "country", "product")
-    return (
-        totals.join(active_before, ["year", "country"], "left_semi")
-        .join(exported_before, ["year", "country", "product"], "left_anti")
-        .select("year", "country", "product", EXPORTED)
+    year_before = F.count(F.lit(1))
+    by_country = Window.partitionBy("country").orderBy("year").rangeBetween(-1, -1)
+    by_product = Window.partitionBy("country", "product").orderBy("year").rangeBetween(-1, -1)
+    flagged = totals.select(
+        "*",
+        year_before.over(by_country).alias("_country_before"),
+        year_before.over(by_product).alias("_product_before"),
+    )
+    return flagged.where((F.col("_country_before") > 0) & (F.col("_product_before") == 0)).select(
+        "year", "country", "product", EXPORTED
     )
 
 
@@ -115,13 +124,15 @@ def export_totals(flows: DataFrame) -> DataFrame:
 
 
 def export_growth(flows: DataFrame) -> DataFrame:
-    """Year-over-year change of each country's total exports."""
+    """Year-over-year change of each country's total exports.
+
+    The previous year's total comes from a one-year range window over the
+    country's yearly totals (at most one row per year), not a self-join.
+    """
     totals = export_totals(flows)
-    previous = totals.select(
-        (F.col("year") + 1).alias("year"), "country", F.col(EXPORTED).alias("previous_value")
-    )
-    joined = totals.join(previous, ["year", "country"], "left")
-    return joined.select(
+    year_before = Window.partitionBy("country").orderBy("year").rangeBetween(-1, -1)
+    with_previous = totals.withColumn("previous_value", F.max(EXPORTED).over(year_before))
+    return with_previous.select(
         "country",
         "year",
         EXPORTED,
@@ -151,34 +162,31 @@ def world_market_share(flows: DataFrame) -> DataFrame:
 def revealed_comparative_advantage(flows: DataFrame) -> DataFrame:
     """Balassa index rca = (X(c,p) / X(c)) / (X(p) / X) per year.
 
-    The margins X(c), X(p) and X are aggregated from the (c, p) totals, whose
-    shuffle is computed once and reused. The margins are bounded by the
-    number of countries and products; adaptive execution sees their actual
-    size after they are built and broadcasts them when small.
+    X(c,p) is aggregated once; the margins X(c), X(p) and X are window sums
+    over it, so the flows are scanned once and no margin is joined back. The
+    per-year window holds at most countries x products rows.
     """
     kept = _valued(flows, "year", "exporter", "product")
     cp = kept.groupBy("year", F.col("exporter").alias("country"), "product").agg(
         F.sum("value").alias(EXPORTED)
     )
-    by_country = cp.groupBy("year", "country").agg(F.sum(EXPORTED).alias("_x_c"))
-    by_product = cp.groupBy("year", "product").agg(F.sum(EXPORTED).alias("_x_p"))
-    by_year = by_country.groupBy("year").agg(F.sum("_x_c").alias("_x"))
-    joined = (
-        cp.join(by_country, ["year", "country"])
-        .join(by_product, ["year", "product"])
-        .join(by_year, ["year"])
-    )
-    rca = safe_ratio(
-        safe_ratio(F.col(EXPORTED), F.col("_x_c")), safe_ratio(F.col("_x_p"), F.col("_x"))
+    x = F.col(EXPORTED)
+    margins = cp.select(
+        "year",
+        "country",
+        "product",
+        EXPORTED,
+        F.sum(x).over(Window.partitionBy("year", "country")).alias("_x_c"),
+        F.sum(x).over(Window.partitionBy("year", "product")).alias("_x_p"),
+        F.sum(x).over(Window.partitionBy("year")).alias("_x"),
     )
-    return joined.select(
+    rca = (x / F.col("_x_c")) / (F.col("_x_p") / F.col("_x"))
+    return margins.select(
         "year",
         "country",
         "product",
         EXPORTED,
-        F.when(
-            (F.col("_x_c") != 0) & (F.col("_x_p") != 0) & (F.col("_x") != 0), rca
-        ).alias("rca"),
+        F.when((F.col("_x_c") != 0) & (F.col("_x_p") != 0) & (F.col("_x") != 0), rca).alias("rca"),
     )
 
 

@@ -29,23 +29,25 @@ def unknown_codes(flows: DataFrame, countries: DataFrame, products: DataFrame) -
     used = stacked.groupBy("kind", "_int", "_text").agg(
         F.count(F.lit(1)).alias("flows"), F.sum("value").alias("total_value")
     )
-    country_keys = broadcast_if_bounded(
-        countries.select(country_key(F.col("country_code")).alias("_key")).where(F.col("_key").isNotNull()).distinct()
-    )
-    product_keys = broadcast_if_bounded(
-        products.select(F.col("code").alias("_key")).where(F.col("_key").isNotNull()).distinct()
-    )
-    unknown_countries = used.where(F.col("kind") != "product").join(
-        country_keys, F.col("_int") == country_keys["_key"], "left_anti"
+    # One table of known keys for both kinds, matched on (kind, text): country
+    # codes as the integers they read as, products as exact text.
+    known = broadcast_if_bounded(
+        countries.select(
+            F.lit("country").alias("_kind"),
+            country_key(F.col("country_code")).cast("string").alias("_key"),
+        )
+        .unionByName(products.select(F.lit("product").alias("_kind"), F.col("code").alias("_key")))
+        .where(F.col("_key").isNotNull())
+        .distinct()
     )
-    unknown_products = used.where(F.col("kind") == "product").join(
-        product_keys, F.col("_text") == product_keys["_key"], "left_anti"
+    match_kind = F.when(F.col("kind") == "product", F.lit("product")).otherwise(F.lit("country"))
+    code = F.coalesce(F.col("_int").cast("string"), F.col("_text"))
+    keyed = used.select("kind", code.alias("code"), match_kind.alias("_match"), "flows", "total_value")
+    unknown = keyed.join(
+        known, (keyed["_match"] == known["_kind"]) & (keyed["code"] == known["_key"]), "left_anti"
     )
-    return unknown_countries.unionByName(unknown_products).select(
-        "kind",
-        F.coalesce(F.col("_int").cast("string"), F.col("_text")).alias("code"),
-        "flows",
-        F.coalesce(F.col("total_value"), F.lit(0.0)).alias("total_value"),
+    return unknown.select(
+        "kind", "code", "flows", F.coalesce(F.col("total_value"), F.lit(0.0)).alias("total_value")
     )
 
 

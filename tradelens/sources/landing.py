@@ -8,7 +8,7 @@ DataFrame transformation, so parsing runs on the executors in the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.config import FLOW_COLUMNS, VALUE_SCALE
@@ -161,27 +161,22 @@ def lookup_records(lines: DataFrame, columns: list[str]) -> DataFrame:
 
     Line 1 of each member names the columns (a byte-order mark is ignored);
     each later non-empty line is a record whose fields are RFC 4180 quoted.
-    The headers are one row per member, so they join the records by
-    broadcast.
+    The header reaches the member's records through a window over the
+    member, so the lines are read once; code lists are bounded by the
+    nomenclature, which bounds each window.
     """
-    headers = lines.where(F.col("line_no") == 1).select(
-        "archive",
-        "member",
-        F.transform(
-            csv_fields(strip_byte_order_mark(F.col("line"))), lambda h: unquote(h)
-        ).alias("_header"),
+    header = F.when(
+        F.col("line_no") == 1,
+        F.transform(csv_fields(strip_byte_order_mark(F.col("line"))), lambda h: unquote(h)),
     )
-    positions = headers.select(
-        "archive",
-        "member",
-        *[F.array_position(F.col("_header"), name).cast("int").alias(f"_pos_{name}") for name in columns],
-    )
-    records = lines.where((F.col("line_no") != 1) & (F.col("line") != ""))
-    joined = records.join(F.broadcast(positions), ["archive", "member"], "left")
+    member = Window.partitionBy("archive", "member")
+    with_header = lines.withColumn("_header", F.max(header).over(member))
+    records = with_header.where((F.col("line_no") != 1) & (F.col("line") != ""))
     fields = csv_fields(F.col("line"))
-    return joined.select(
+    positions = {name: F.array_position(F.col("_header"), name).cast("int") for name in columns}
+    return records.select(
         *[
-            F.when(F.col(f"_pos_{name}") > 0, field(fields, F.col(f"_pos_{name}"))).alias(name)
+            F.when(F.coalesce(positions[name], F.lit(0)) > 0, field(fields, positions[name])).alias(name)
             for name in columns
         ]
     )
