@@ -106,3 +106,14 @@ def test_world_exports_equal_world_imports(spark, fixture_folder):
     got = totals.groupBy("year").sum("total_exported_value", "total_imported_value").collect()
     for row in got:
         assert math.isclose(row[1], row[2])
+
+
+def test_csv_ingest_round_trip(spark, fixture_folder, tmp_path):
+    from tradelens.plans.pipeline import ingest_csv_flows, revision_flows
+
+    stored = ingest_csv_flows(spark, fixture_folder, str(tmp_path))
+    again = revision_flows(spark, str(tmp_path))
+    raw = raw_to_flows(read_raw_flows(spark, fixture_folder))
+    assert stored.columns == ["exporter", "importer", "product", "value", "quantity", "year"]
+    assert _normalised(again.collect()) == _normalised(raw.collect())
+    assert _normalised(stored.collect()) == _normalised(raw.collect())

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tradelens.config import FLOW_COLUMNS, FLOW_SCHEMA
 from tradelens.plans import summaries
 from tradelens.sinks.warehouse import publish_table, replace_years, write_flows
+from tradelens.sources.csv_files import raw_to_flows, read_raw_flows
 from tradelens.sources.landing import (
     archive_flows,
     dedupe_landed_lines,
@@ -53,6 +54,20 @@ def read_stored_flows(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FLOW_SCHEMA).parquet(path).select(*FLOW_COLUMNS)
 
 
+def revision_flows(spark: SparkSession, store: str, revision: str | None = None) -> DataFrame:
+    """The stored flows of one allowed revision (HS17 when none is named)."""
+    return read_stored_flows(spark, revision_path(store, require_revision(revision)))
+
+
+def ingest_csv_flows(spark: SparkSession, csv_folder: str, store: str, revision: str | None = None) -> DataFrame:
+    """Release CSV files to the revision's fact table: read every flow file
+    by position, rename the columns, scale value to dollars, and replace the
+    revision's year partitions. A narrow job: no shuffle before the write."""
+    path = revision_path(store, require_revision(revision))
+    write_flows(raw_to_flows(read_raw_flows(spark, csv_folder)), path)
+    return read_stored_flows(spark, path)
+
+
 def land_archive(lines: DataFrame, archive: str, dest: str) -> None:
     """Store the distinct lines of the archive's top-level CSV members in
     `dest`, a folder of the archive's own revision and release."""
@@ -115,7 +130,7 @@ def refresh_trade_tables(
         publish_table(df, f"{name}__staging")
     for name in staged:
         publish_table(spark.table(f"{name}__staging"), name)
-    return spark.table(country_table)
+    return spark.table(f"{country_table}__staging")
 
 
 def ingest_all_revisions(
