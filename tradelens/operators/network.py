@@ -12,14 +12,21 @@ exhausting a task's memory.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradelens.functions.values import all_not_null, is_finite
 
+# Functions that run on executors travel with the tasks, so executors need
+# no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Largest reduced matrix (edges or country-product cells) solved per year.
 MAX_CELLS_PER_YEAR = 20_000_000
 

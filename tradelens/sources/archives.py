@@ -10,12 +10,15 @@ uses, into a folder of their own revision and release.
 
 from __future__ import annotations
 
+import sys
+
 import datetime as dt
 import io
 import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +26,10 @@ from pyspark.sql import types as T
 from tradelens.config import LANDED_LINES_SCHEMA
 from tradelens.sources.releases import RunError
 
+# Functions that run on executors travel with the tasks, so executors need
+# no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _MEMBER_SCHEMA = T.StructType(
     [T.StructField("archive", T.StringType()), T.StructField("member", T.StringType())]
 )
