@@ -43,15 +43,20 @@ def store_root(spark: SparkSession) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Shared folder for checkpoints: the cluster's `spark.checkpoint.dir`.
+    """Shared folder for checkpoints, as the cluster names it.
 
-    When the session names none, a folder under the warehouse is used and set
-    as the context's checkpoint directory.
+    Uses the context's checkpoint directory when one is set, else the
+    `spark.checkpoint.dir` setting; only when neither exists is a folder
+    under the warehouse chosen and set as the context's directory.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    current = context.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getConf().get(
+        "spark.checkpoint.dir", None
+    )
     if not configured:
         configured = f"{warehouse_root(spark)}/tradelens_checkpoints"
-    spark.sparkContext.setCheckpointDir(configured)
+    context.setCheckpointDir(configured)
     return configured.rstrip("/")
