@@ -22,8 +22,14 @@ _BYTE_ORDER_MARK = "﻿"
 
 
 def csv_fields(line: Column) -> Column:
-    """Raw fields of one CSV line, quotes still on, as an array of strings."""
-    return F.split(line, _COMMA_OUTSIDE_QUOTES, -1)
+    """Raw fields of one CSV line, quotes still on, as an array of strings.
+
+    Lines without a double quote, the common case, split at every comma; only
+    quoted lines pay for the quote-aware pattern.
+    """
+    return F.when(line.contains('"'), F.split(line, _COMMA_OUTSIDE_QUOTES, -1)).otherwise(
+        F.split(line, ",", -1)
+    )
 
 
 def field_count(line: Column) -> Column:
@@ -64,10 +70,9 @@ def parse_double(text: Column) -> Column:
     and Infinity, optionally signed, give NaN and the infinities. Anything
     else, such as `NA`, `-` or an empty field, is NULL.
     """
-    stripped = F.regexp_replace(text, r"^\s+|\s+$", "")
-    negative = stripped.startswith("-")
+    negative = text.rlike(r"^\s*-")
     return (
-        F.when(text.rlike(_DECIMAL), stripped.try_cast("double"))
+        F.when(text.rlike(_DECIMAL), text.try_cast("double"))
         .when(text.rlike(_NOT_A_NUMBER), F.lit(float("nan")))
         .when(
             text.rlike(_INFINITY),

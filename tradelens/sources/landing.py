@@ -114,21 +114,16 @@ def parse_flow_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def _first_copies(lines: DataFrame, parsed: list[Column]) -> DataFrame:
-    """Each (archive, member, line_no) once, as its earliest-landed copy,
-    with `parsed` (expressions over `_fields`) computed per landed row.
+    """Each data line (line 2 on, not empty) once, as its earliest-landed
+    copy, with `parsed` (expressions over `_fields`) computed from it.
 
-    Parsing happens before the deduplicating aggregation, in the scan stage;
-    the aggregation also keeps later filters on parsed columns from being
-    pushed back into the parsing projection, which would repeat the split.
+    The copies are reduced first; the parse then runs inside a one-row
+    generator. Later filters on parsed columns cannot be pushed below a
+    generator, so the line is split once however the result is filtered.
     """
-    records = lines.where(F.col("line_no") != 1).withColumn("_fields", csv_fields(F.col("line")))
-    rows = records.select(*LINE_KEY, "landed_at", "line", F.struct(*parsed).alias("_parsed"))
-    first = rows.groupBy(*LINE_KEY).agg(
-        F.min(F.struct(F.col("landed_at"), F.col("line"), F.col("_parsed"))).alias("_first")
-    )
-    return first.where(F.col("_first.line") != "").select(
-        *LINE_KEY, F.col("_first.line").alias("line"), "_first._parsed.*"
-    )
+    first = dedupe_landed_lines(lines.where(F.col("line_no") != 1))
+    records = first.where(F.col("line") != "").withColumn("_fields", csv_fields(F.col("line")))
+    return records.select(*LINE_KEY, "line", F.inline(F.array(F.struct(*parsed))))
 
 
 def archive_flows(lines: DataFrame, archive: str, keep: tuple[str, ...] = ()) -> DataFrame:
