@@ -60,3 +60,27 @@ def test_refusals(tmp_path):
     cut.write_bytes(whole.read_bytes()[:-40])
     with pytest.raises(RunError):
         archive_csv_members(str(cut))
+
+
+def test_refresh_from_a_zip_folder_publishes_both_golden_tables(spark, tmp_path):
+    from test_golden import PRODUCT_SUMMARY
+    from tradelens.plans.pipeline import refresh_from_zip_folder, revision_flows
+
+    folder = tmp_path / "raw"
+    folder.mkdir()
+    _zip(folder / "BACI_HS17_V202501.zip")
+    store = str(tmp_path / "store")
+    returned = refresh_from_zip_folder(spark, str(folder), store, "HS17", "golden_country", "golden_product")
+    countries = [(y, float(e), float(i), float(d), c) for y, e, i, d, c in COUNTRY_SUMMARY]
+    products = [(y, float(e), float(i), c, h) for y, e, i, c, h in PRODUCT_SUMMARY]
+    assert _normalised(returned.collect()) == _normalised(countries)
+    assert _normalised(spark.table("golden_country").collect()) == _normalised(countries)
+    assert _normalised(spark.table("golden_product").collect()) == _normalised(products)
+    assert revision_flows(spark, store, "HS17").count() == 9
+
+
+def test_refresh_refuses_a_bad_revision_before_reading(spark, tmp_path):
+    from tradelens.plans.pipeline import refresh_from_zip_folder
+
+    with pytest.raises(RunError):
+        refresh_from_zip_folder(spark, str(tmp_path / "nowhere"), str(tmp_path), "hs17")

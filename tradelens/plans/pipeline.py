@@ -9,6 +9,7 @@ load; a partial reload replaces only the year partitions it carries.
 from __future__ import annotations
 
 import logging
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from tradelens.config import FLOW_COLUMNS, FLOW_SCHEMA
 from tradelens.plans import summaries
 from tradelens.sinks.warehouse import publish_table, replace_years, write_flows
+from tradelens.sources.archives import find_archive, land_zip
 from tradelens.sources.csv_files import raw_to_flows, read_raw_flows
 from tradelens.sources.landing import (
     archive_flows,
@@ -110,8 +112,27 @@ def refresh_trade_tables(
 
     landed_dir = landed_path(store, revision, release)
     land_archive(lines, archive, landed_dir)
-    landed = spark.read.parquet(landed_dir)
+    return publish_release(
+        spark, spark.read.parquet(landed_dir), store, revision, country_table, product_table
+    )
+
 
+def publish_release(
+    spark: SparkSession,
+    landed: DataFrame,
+    store: str,
+    revision: str,
+    country_table: str = "trade_summary_per_country",
+    product_table: str = "trade_by_hs_code",
+) -> DataFrame:
+    """From one release's landed members to both published tables.
+
+    Replaces the revision's fact table with the release's flows, then builds
+    both summaries from the stored flows and the release's own code lists.
+    Both are written to staging tables before either published table is
+    replaced, so a failure leaves the published tables as they were. Returns
+    the staged country summary.
+    """
     flow_path = revision_path(store, revision)
     write_flows(parse_flow_lines(landed.where(F.col("member").startswith("BACI"))), flow_path)
     flows = read_stored_flows(spark, flow_path)
@@ -133,6 +154,30 @@ def refresh_trade_tables(
     return spark.table(f"{country_table}__staging")
 
 
+def refresh_from_zip_folder(
+    spark: SparkSession,
+    folder: str,
+    store: str,
+    revision: str | None = None,
+    country_table: str = "trade_summary_per_country",
+    product_table: str = "trade_by_hs_code",
+) -> DataFrame:
+    """The yearly run from a folder holding one release archive (ZIP).
+
+    The folder must hold exactly one readable archive with top-level CSV
+    members; its release tag comes from the file name (`..._V<release>.zip`).
+    The members land in the release's own folder, so files of another
+    release can never be read with them.
+    """
+    revision = require_revision(revision)
+    archive = find_archive(folder)
+    tag = re.search(r"_V([0-9A-Za-z]+)\.zip$", archive)
+    release = tag.group(1) if tag else "unknown"
+    landed_dir = landed_path(store, revision, release)
+    landed = land_zip(spark, folder, landed_dir)
+    return publish_release(spark, landed, store, revision, country_table, product_table)
+
+
 def ingest_all_revisions(
     spark: SparkSession,
     archives: DataFrame,
