@@ -193,6 +193,11 @@ def export_growth(spark: SparkSession, root: str, revision: str = DEFAULT_REVISI
     return indicators.export_growth(_flows(spark, root, revision))
 
 
+def import_growth(spark: SparkSession, root: str, revision: str = DEFAULT_REVISION) -> DataFrame:
+    """Year-over-year growth of each country's imports."""
+    return indicators.import_growth(_flows(spark, root, revision))
+
+
 def world_market_share(spark: SparkSession, root: str, revision: str = DEFAULT_REVISION) -> DataFrame:
     """Each exporter's share of world exports of a product."""
     return indicators.world_market_share(_flows(spark, root, revision))

@@ -117,30 +117,43 @@ def new_export_products(flows: DataFrame) -> DataFrame:
 
 def export_totals(flows: DataFrame) -> DataFrame:
     """(year, country, total) over flows with a year, an exporter and a number value."""
-    kept = _valued(flows, "year", "exporter")
-    return kept.groupBy("year", F.col("exporter").alias("country")).agg(
-        F.sum("value").alias(EXPORTED)
-    )
+    return _side_totals(flows, "exporter", EXPORTED)
 
 
-def export_growth(flows: DataFrame) -> DataFrame:
-    """Year-over-year change of each country's total exports.
+def _side_totals(flows: DataFrame, side: str, name: str) -> DataFrame:
+    kept = _valued(flows, "year", side)
+    return kept.groupBy("year", F.col(side).alias("country")).agg(F.sum("value").alias(name))
 
-    The previous year's total comes from a one-year range window over the
-    country's yearly totals (at most one row per year), not a self-join.
+
+def _growth(totals: DataFrame, name: str) -> DataFrame:
+    """Adds the previous year's total and the growth rate to yearly totals.
+
+    The previous total comes from a one-year range window over the country's
+    yearly totals (at most one row per year), not a self-join.
     """
-    totals = export_totals(flows)
     year_before = Window.partitionBy("country").orderBy("year").rangeBetween(-1, -1)
-    with_previous = totals.withColumn("previous_value", F.max(EXPORTED).over(year_before))
+    with_previous = totals.withColumn("previous_value", F.max(name).over(year_before))
     return with_previous.select(
         "country",
         "year",
-        EXPORTED,
+        name,
         "previous_value",
-        (safe_ratio(F.col(EXPORTED), F.col("previous_value")) - 1).alias("growth"),
+        (safe_ratio(F.col(name), F.col("previous_value")) - 1).alias("growth"),
     )
 
 
+def export_growth(flows: DataFrame) -> DataFrame:
+    """Year-over-year change of each country's total exports."""
+    return _growth(export_totals(flows), EXPORTED)
+
+
+def import_growth(flows: DataFrame) -> DataFrame:
+    """Year-over-year change of each country's total imports: flows with a
+    year, an importer and a number value; growth NULL without a previous
+    year or when it totals 0."""
+    return _growth(_side_totals(flows, "importer", IMPORTED), IMPORTED)
+
+
 def world_market_share(flows: DataFrame) -> DataFrame:
     """Each exporter's share of world exports of a product in a year."""
     kept = _valued(flows, "year", "exporter", "product")
