@@ -12,3 +12,13 @@ def test_every_job_is_runnable_by_name():
 def test_integer_parameters_are_typed():
     assert _typed(jobs.top_exporters, "n", "3") == 3
     assert _typed(jobs.refresh_trade_tables, "revision", "HS17") == "HS17"
+
+
+def test_scale_settings_grow_with_the_input():
+    from tradelens.session import scale_settings
+
+    small = scale_settings(10 * 1024**3, 8)
+    huge = scale_settings(100 * 1024**4, 8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 40
+    assert int(huge["spark.sql.shuffle.partitions"]) == 409600
+    assert huge["spark.sql.adaptive.skewJoin.enabled"] == "true"

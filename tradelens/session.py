@@ -13,6 +13,35 @@ from pyspark.sql import SparkSession
 STORE_ROOT_CONF = "spark.tradelens.storeRoot"
 
 
+def scale_settings(input_bytes: int, cores: int) -> dict[str, str]:
+    """Session settings for a cluster run over `input_bytes` of input on
+    `cores` executor cores.
+
+    Scan splits of 512 MB keep the task count of a 100 TB scan near 200,000.
+    The initial shuffle width allows about 256 MB per reducer before
+    aggregation shrinks the data (at least 2 x cores); adaptive execution
+    then merges small reducer partitions, splits skewed join partitions and
+    turns joins with small sides into broadcasts at run time. Stream state
+    lives in RocksDB, off the JVM heap.
+    """
+    split = 512 * 1024 * 1024
+    reducers = max(2 * cores, input_bytes // (256 * 1024 * 1024))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(split),
+        "spark.sql.shuffle.partitions": str(int(reducers)),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.sources.partitionOverwriteMode": "static",
+        "spark.sql.session.timeZone": "UTC",
+    }
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf) -> SparkSession:
     builder = (
         SparkSession.builder.master(master)
