@@ -275,17 +275,30 @@ def refresh_country_summary(
     new_flows: DataFrame,
     store_path: str,
     countries: DataFrame,
+    table: str | None = None,
 ) -> DataFrame:
     """Bring a published country summary up to date after new flows replace
     some years: those years are recomputed from the refreshed fact table,
-    the other years' published rows are kept unchanged."""
+    the other years' published rows are kept unchanged.
+
+    With `table`, the refreshed summary replaces that published table; it is
+    checkpointed first, since the published rows it keeps are read from the
+    table being replaced.
+    """
     years = [r["year"] for r in new_flows.select("year").distinct().collect()]
     refreshed = replace_year_partitions(spark, new_flows, store_path)
     recomputed = summaries.trade_summary_per_country(
         refreshed.where(F.col("year").isin(years)), countries
     )
     untouched = published.where(~F.col("year").isin(years))
-    return untouched.unionByName(recomputed)
+    result = untouched.unionByName(recomputed)
+    if table is None:
+        return result
+    from tradelens.session import checkpoint_root
+
+    checkpoint_root(spark)
+    publish_table(result.checkpoint(eager=True), table)
+    return spark.table(table)
 
 
 def strict_ingest(lines: DataFrame, archive: str, store_path: str, quarantine_path: str) -> None:
