@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -189,10 +190,16 @@ def ingest_all_revisions(
     """Load the chosen release of every allowed revision into the store.
 
     A revision without a chosen release, or whose chosen archive is
-    truncated, is skipped and reported; the others still load. Returns the
+    truncated, is skipped and reported; the others still load. The chosen
+    archives' lines are deduplicated and parsed in one pass and checkpointed;
+    each revision's folder is then replaced from the checkpoint, the
+    revisions' writes running as concurrent jobs. Returns the
     loaded flows tagged by revision and the list of (revision, reason)
     skipped.
     """
+    from tradelens.session import checkpoint_root
+    from tradelens.sources.landing import flows_of_lines
+
     chosen = (
         select_release(spark, archives, as_of_year)
         .where(F.col("policy") == policy)
@@ -200,23 +207,31 @@ def ingest_all_revisions(
         .collect()
     )
     skipped: list[tuple[str, str]] = []
-    loaded: list[DataFrame] = []
+    usable: dict[str, str] = {}
     for row in sorted(chosen, key=lambda r: r["revision"]):
         if row["path"] is None:
             skipped.append((row["revision"], "no release"))
-            continue
-        if row["status"] == "truncated":
+        elif row["status"] == "truncated":
             skipped.append((row["revision"], "truncated archive"))
-            continue
-        path = revision_path(store, row["revision"])
-        ingest_flows(lines, row["path"], path)
-        loaded.append(
-            read_stored_flows(spark, path).select(F.lit(row["revision"]).alias("revision"), *FLOW_COLUMNS)
-        )
+        else:
+            usable[row["path"]] = row["revision"]
     for revision, reason in skipped:
         log.warning("skipped %s: %s", revision, reason)
-    if not loaded:
+    if not usable:
         raise RunError("no revision has a usable release")
+
+    checkpoint_root(spark)
+    selected = lines.where(F.col("archive").isin(list(usable)) & top_level_csv(prefix="BACI"))
+    parsed = flows_of_lines(selected, keep=("archive",)).checkpoint(eager=True)
+
+    def write_revision(archive: str, revision: str) -> DataFrame:
+        path = revision_path(store, revision)
+        write_flows(parsed.where(F.col("archive") == archive).select(*FLOW_COLUMNS), path)
+        return read_stored_flows(spark, path).select(F.lit(revision).alias("revision"), *FLOW_COLUMNS)
+
+    # The revisions' writes are independent jobs; they run side by side.
+    with ThreadPoolExecutor(max_workers=len(usable)) as pool:
+        loaded = list(pool.map(lambda item: write_revision(*item), usable.items()))
     result = loaded[0]
     for df in loaded[1:]:
         result = result.unionByName(df)
