@@ -86,3 +86,24 @@ def test_stream_totals_and_progress(spark, deliveries, tmp_path):
     progress = {(r["archive"], r["member"]): (r["lines"], r["copies"]) for r in streams.read_landing_progress(spark, str(tmp_path / "p")).collect()}
     distinct = dedupe_landed_lines(lines).groupBy("archive", "member").agg(F.count(F.lit(1)), F.sum("copies")).collect()
     assert progress == {(r[0], r[1]): (r[2], r[3] - r[2]) for r in distinct}
+
+
+def test_stream_totals_survive_a_restart(spark, deliveries, tmp_path):
+    from tradelens.operators.totals import by_direction
+
+    lines, parts = deliveries
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    target, ck = str(tmp_path / "totals"), str(tmp_path / "ck")
+    for upto in (1, 3):
+        _land(parts[upto - 1 : upto] if upto == 1 else parts[1:], str(landing), 3)
+        streams.run_until_caught_up(
+            streams.stream_country_totals(streams.landed_stream(spark, str(landing), 1), ARCHIVE, target, ck)
+        )
+    flows = archive_flows(lines, ARCHIVE).where(F.col("year").isNotNull())
+    sides = by_direction(flows, "year", "value").where(F.col("country").isNotNull())
+    batch = sides.groupBy("year", "country").agg(
+        F.coalesce(F.sum(F.when(F.col("exporting"), F.col("value"))), F.lit(0.0)).alias("e"),
+        F.coalesce(F.sum(F.when(~F.col("exporting"), F.col("value"))), F.lit(0.0)).alias("i"),
+    )
+    assert _rows(streams.read_country_totals(spark, target)) == _rows(batch)
