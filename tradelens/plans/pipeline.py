@@ -84,7 +84,7 @@ def ingest_flows(lines: DataFrame, archive: str, store_path: str) -> None:
     Every year of the revision is replaced, also years missing from the new
     data; other revisions live in other folders and are untouched.
     """
-    write_flows(archive_flows(lines, archive), store_path)
+    write_flows(archive_flows(lines, archive), store_path, rebalance=True)
 
 
 def refresh_trade_tables(
@@ -135,7 +135,9 @@ def publish_release(
     the staged country summary.
     """
     flow_path = revision_path(store, revision)
-    write_flows(parse_flow_lines(landed.where(F.col("member").startswith("BACI"))), flow_path)
+    write_flows(
+        parse_flow_lines(landed.where(F.col("member").startswith("BACI"))), flow_path, rebalance=True
+    )
     flows = read_stored_flows(spark, flow_path)
 
     countries = lookup_records(
@@ -226,7 +228,7 @@ def ingest_all_revisions(
 
     def write_revision(archive: str, revision: str) -> DataFrame:
         path = revision_path(store, revision)
-        write_flows(parsed.where(F.col("archive") == archive).select(*FLOW_COLUMNS), path)
+        write_flows(parsed.where(F.col("archive") == archive).select(*FLOW_COLUMNS), path, rebalance=True)
         return read_stored_flows(spark, path).select(F.lit(revision).alias("revision"), *FLOW_COLUMNS)
 
     # The revisions' writes are independent jobs; they run side by side.
@@ -250,7 +252,7 @@ def replace_year_partitions(spark: SparkSession, new_flows: DataFrame, store_pat
     Stored rows of other years, including a NULL year, stay as they are.
     Returns the revision's table afterwards.
     """
-    replace_years(new_flows, store_path)
+    replace_years(new_flows, store_path, rebalance=True)
     return read_stored_flows(spark, store_path)
 
 
@@ -280,7 +282,7 @@ def upsert_release_flows(spark: SparkSession, new_flows: DataFrame, store_path:
     new_keys = new_flows.select(*FLOW_KEY).distinct()
     kept = stored_touched.join(new_keys, _key_match(stored_touched, new_keys), "left_anti")
     merged = kept.unionByName(new_flows.select(*FLOW_COLUMNS)).checkpoint(eager=True)
-    replace_years(merged, store_path)
+    replace_years(merged, store_path, rebalance=True)
     return read_stored_flows(spark, store_path)
 
 
@@ -328,7 +330,7 @@ def strict_ingest(lines: DataFrame, archive: str, store_path: str, quarantine_pa
     checkpoint_root(spark_of(lines))
     selected = lines.where((F.col("archive") == archive) & top_level_csv(prefix="BACI"))
     checked = line_checks(selected).checkpoint(eager=True)
-    write_flows(checked.where(F.col("reason").isNull()).select(*FLOW_COLUMNS), store_path)
+    write_flows(checked.where(F.col("reason").isNull()).select(*FLOW_COLUMNS), store_path, rebalance=True)
     rejected = checked.where(F.col("reason").isNotNull())
     rejected.select("archive", "member", "line_no", "line", "reason").write.mode(
         "overwrite"

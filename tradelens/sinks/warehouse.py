@@ -40,13 +40,19 @@ def publish_and_read(spark: SparkSession, df: DataFrame, name: str) -> DataFrame
     return spark.table(name)
 
 
-def write_flows(flows: DataFrame, path: str) -> None:
+def write_flows(flows: DataFrame, path: str, rebalance: bool = False) -> None:
     """Replace a revision's fact table with Parquet partitioned by year.
 
     The overwrite is static: every year of the revision is replaced, including
-    years absent from the new data. No shuffle precedes the write: release
-    files hold one year each, so a task's rows mostly fall in one partition.
+    years absent from the new data. Flows read from release files need no
+    shuffle first, since each file holds one year. Flows that come out of a
+    shuffle keyed by line (deduplicated landed lines) hold every year in every
+    task; `rebalance` regroups them by year first, so each year is written as
+    a few files of the advisory size instead of one file per task, with large
+    years split across tasks.
     """
+    if rebalance:
+        flows = flows.hint("rebalance", "year")
     (
         flows.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
@@ -55,8 +61,10 @@ def write_flows(flows: DataFrame, path: str) -> None:
     )
 
 
-def replace_years(flows: DataFrame, path: str) -> None:
+def replace_years(flows: DataFrame, path: str, rebalance: bool = False) -> None:
     """Replace only the year partitions that occur in `flows`."""
+    if rebalance:
+        flows = flows.hint("rebalance", "year")
     (
         flows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
