@@ -4,7 +4,6 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from flows import flows_df
 from tradelens.operators.rankings import top_exporters

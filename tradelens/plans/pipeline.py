@@ -30,7 +30,6 @@ from tradelens.sources.landing import (
 )
 from tradelens.sources.releases import (
     RunError,
-    archive_status,
     check_archive,
     chosen_archive,
     require_revision,
