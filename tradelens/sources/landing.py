@@ -28,16 +28,14 @@ LINE_KEY = ["archive", "member", "line_no"]
 
 def dedupe_landed_lines(lines: DataFrame) -> DataFrame:
     """One row per (archive, member, line_no): the earliest-landed copy's text
-    (ties to the text that sorts first) and landed_at, and the copy count."""
-    earliest = F.min(F.struct(F.col("landed_at"), F.col("line")))
-    grouped = lines.groupBy(*LINE_KEY).agg(
-        earliest.alias("_first"), F.count(F.lit(1)).alias("copies")
-    )
-    return grouped.select(
-        *LINE_KEY,
-        F.col("_first.line").alias("line"),
-        F.col("_first.landed_at").alias("landed_at"),
-        "copies",
+    (ties to the text that sorts first) and landed_at, and the copy count.
+
+    Copies collapse in the partial aggregation before the shuffle, so a line
+    landed many times costs one row per task, not one row per copy.
+    """
+    earliest = F.min_by(F.col("line"), F.struct(F.col("landed_at"), F.col("line")))
+    return lines.groupBy(*LINE_KEY).agg(
+        earliest.alias("line"), F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("copies")
     )
 
 
