@@ -105,3 +105,15 @@ def test_clusters_cover_every_basket_once(spark, data_dir):
     assert len(keys) == len(set(keys)) > 0
     assert all(0 <= r["cluster"] < 8 for r in rows)
     assert all(r["similarity"] is None or -1e-9 <= r["similarity"] <= 1 + 1e-9 for r in rows)
+
+
+def test_distributed_pagerank_matches_the_exact_solve(spark, data_dir):
+    from tradelens.operators.network import trade_network_pagerank
+
+    # A lower damping factor converges in fewer steps; the code path is the same.
+    flows = read_trade_flows(spark, f"{data_dir}/sf0.001").where(F.col("year").isin(2019, 2020))
+    exact = {(r["year"], r["country"]): r["score"] for r in trade_network_pagerank(flows, 0.5).collect()}
+    iterated = {(r["year"], r["country"]): r["score"] for r in trade_network_pagerank(flows, 0.5, max_cells=0).collect()}
+    assert exact.keys() == iterated.keys() and exact
+    for key, value in exact.items():
+        assert math.isclose(iterated[key], value, rel_tol=1e-6)
