@@ -317,8 +317,43 @@ def revision_code_changes(spark: SparkSession, root: str, old: str = "HS12", new
 
 # --- landing area, releases and loads -------------------------------------------------------
 
-RELEASE_2025_01 = "raw/HS17/BACI_HS17_V202501.zip"
-RELEASE_2025_02 = "raw/HS17/BACI_HS17_V202502.zip"
+# Year the release search starts from when a job is not given an archive.
+AS_OF_YEAR = 2025
+
+
+def _release_archive(
+    spark: SparkSession,
+    root: str,
+    archive: str | None,
+    revision: str = DEFAULT_REVISION,
+    policy: str = "first",
+) -> str:
+    """`archive` if given, else the archive the release search chooses for
+    the revision as of `AS_OF_YEAR` under `policy`."""
+    if archive is not None:
+        return archive
+    chosen = releases.chosen_archive(spark, read_release_archives(spark, root), revision, AS_OF_YEAR, policy)
+    return chosen[1]
+
+
+def _previous_archive(spark: SparkSession, root: str, archive: str) -> str:
+    """The archive of the same revision whose release tag comes right before
+    that of `archive` (latest landed among equal tags)."""
+    archives = read_release_archives(spark, root)
+    current = _archive_row(spark, root, archive)
+    earlier = archives.where(
+        (F.col("revision") == current["revision"]) & (F.col("release") < current["release"])
+    )
+    rows = earlier.orderBy(F.desc("release"), F.desc("landed_at"), "path").limit(1).collect()
+    if not rows:
+        raise RunError(f"no release of {current['revision']} before {current['release']}")
+    return rows[0]["path"]
+
+
+def _release_pair(spark: SparkSession, root: str, old: str | None, new: str | None) -> tuple[str, str]:
+    """(old, new): by default the latest release and the one before it."""
+    new = _release_archive(spark, root, new, policy="latest")
+    return (old or _previous_archive(spark, root, new)), new
 
 
 def _run_folder(spark: SparkSession, job: str) -> str:
@@ -350,9 +385,10 @@ def select_release(spark: SparkSession, root: str, as_of_year: int = 2025) -> Da
     return releases.select_release(spark, read_release_archives(spark, root), as_of_year)
 
 
-def extract_archive(spark: SparkSession, root: str, archive: str = RELEASE_2025_01) -> DataFrame:
+def extract_archive(spark: SparkSession, root: str, archive: str | None = None) -> DataFrame:
     """Check one archive, land its top-level CSV members in the folder of
     its own revision and release, and list them with their line counts."""
+    archive = _release_archive(spark, root, archive)
     archives = read_release_archives(spark, root)
     lines = read_landed_lines(spark, root)
     members = releases.check_archive(archives, lines, archive)
@@ -361,27 +397,31 @@ def extract_archive(spark: SparkSession, root: str, archive: str = RELEASE_2025_
     return members.select("archive", "member", "lines", "first_line")
 
 
-def ingest_flows(spark: SparkSession, root: str, archive: str = RELEASE_2025_01) -> DataFrame:
+def ingest_flows(spark: SparkSession, root: str, archive: str | None = None) -> DataFrame:
     """Load one archive's flow lines into its revision's fact table."""
+    archive = _release_archive(spark, root, archive)
     row = _archive_row(spark, root, archive)
     path = pipeline.revision_path(store_root(spark), row["revision"])
     pipeline.ingest_flows(read_landed_lines(spark, root, archive), archive, path)
     return pipeline.read_stored_flows(spark, path)
 
 
-def read_country_codes_member(spark: SparkSession, root: str, archive: str = RELEASE_2025_01) -> DataFrame:
+def read_country_codes_member(spark: SparkSession, root: str, archive: str | None = None) -> DataFrame:
     """The archive's country list as (country_code, country_name)."""
+    archive = _release_archive(spark, root, archive)
     return landing.archive_country_codes(read_landed_lines(spark, root, archive), archive)
 
 
-def read_product_codes_member(spark: SparkSession, root: str, archive: str = RELEASE_2025_01) -> DataFrame:
+def read_product_codes_member(spark: SparkSession, root: str, archive: str | None = None) -> DataFrame:
     """The archive's product list with each product's label."""
+    archive = _release_archive(spark, root, archive)
     return landing.archive_product_codes(read_landed_lines(spark, root, archive), archive)
 
 
-def quarantine_flow_lines(spark: SparkSession, root: str, archive: str = RELEASE_2025_01) -> DataFrame:
+def quarantine_flow_lines(spark: SparkSession, root: str, archive: str | None = None) -> DataFrame:
     """Strict load of one archive: passing lines to the fact table, failing
     lines with their reason to a quarantine table, which is returned."""
+    archive = _release_archive(spark, root, archive)
     row = _archive_row(spark, root, archive)
     run = _run_folder(spark, "strict_load")
     quarantine = f"{run}/quarantine/revision={row['revision']}/release={row['release']}"
@@ -427,25 +467,29 @@ def _two_releases(spark: SparkSession, root: str, old: str, new: str) -> DataFra
 
 
 def release_total_changes(
-    spark: SparkSession, root: str, old: str = RELEASE_2025_01, new: str = RELEASE_2025_02
+    spark: SparkSession, root: str, old: str | None = None, new: str | None = None
 ) -> DataFrame:
-    """How each country's yearly totals move between two releases."""
+    """How each country's yearly totals move between two releases (by
+    default the latest release of HS17 and the one landed before it)."""
+    old, new = _release_pair(spark, root, old, new)
     return release_ops.release_total_changes(_two_releases(spark, root, old, new), old, new)
 
 
 def release_diff(
-    spark: SparkSession, root: str, old: str = RELEASE_2025_01, new: str = RELEASE_2025_02
+    spark: SparkSession, root: str, old: str | None = None, new: str | None = None
 ) -> DataFrame:
     """Flows added, removed or revised by a new release."""
+    old, new = _release_pair(spark, root, old, new)
     return release_ops.release_diff(_two_releases(spark, root, old, new), old, new)
 
 
 # --- streams ---------------------------------------------------------------------------------
 
 
-def stream_ingest_flows(spark: SparkSession, root: str, archive: str = RELEASE_2025_01) -> DataFrame:
+def stream_ingest_flows(spark: SparkSession, root: str, archive: str | None = None) -> DataFrame:
     """Ingest an archive's flow lines as they land; returns the table once
     the stream has caught up with the landing area."""
+    archive = _release_archive(spark, root, archive)
     run = _run_folder(spark, "stream_ingest")
     lines = streams.landed_stream(spark, table_path(root, "landed_lines"))
     streams.run_until_caught_up(
@@ -454,8 +498,9 @@ def stream_ingest_flows(spark: SparkSession, root: str, archive: str = RELEASE_2
     return streams.read_ingested(spark, f"{run}/flows")
 
 
-def stream_country_totals(spark: SparkSession, root: str, archive: str = RELEASE_2025_01) -> DataFrame:
+def stream_country_totals(spark: SparkSession, root: str, archive: str | None = None) -> DataFrame:
     """Running export and import totals per year and country while lines land."""
+    archive = _release_archive(spark, root, archive)
     run = _run_folder(spark, "stream_totals")
     lines = streams.landed_stream(spark, table_path(root, "landed_lines"))
     streams.run_until_caught_up(
