@@ -43,3 +43,22 @@ def test_year_filter_prunes_store_partitions(spark, data_dir, tmp_path):
     write_flows(read_trade_flows(spark, f"{data_dir}/sf0.001"), path)
     df = read_stored_flows(spark, path).where(F.col("year") == 2021)
     assert "PartitionFilters: [isnotnull(year" in plan(df)
+
+
+def test_lookups_above_the_bound_join_by_shuffle_with_the_same_rows(spark, data_dir):
+    from tradelens.operators.lookups import decode_countries, decode_products
+    from tradelens.operators.totals import product_trade_totals
+    from tradelens.sources.tables import read_product_codes
+
+    root = f"{data_dir}/odd"
+    totals = product_trade_totals(read_trade_flows(spark, root))
+    countries, products = read_country_codes(spark, root), read_product_codes(spark, root)
+    small = sorted(map(repr, decode_products(decode_countries(totals, countries), products).collect()))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        large = decode_products(decode_countries(totals, countries, max_rows=10), products, max_rows=10)
+        assert "BroadcastExchange" not in plan(large)
+        assert sorted(map(repr, large.collect())) == small
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tradelens.functions.codes import country_key, product_label
 
 # Largest lookup, in rows, that is broadcast to a join.
-BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_ROWS = 200_000
 
 
 def broadcast_if_bounded(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -54,23 +54,28 @@ def decode_countries(
     code_col: str = "country",
     name_col: str = "country",
     keep_code: bool = False,
+    max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Left join of `df` with the country names on the integer code.
 
     The name is appended as the last column `name_col`; the code column is
     dropped unless `keep_code`.
     """
-    names = broadcast_if_bounded(country_names(countries))
+    names = broadcast_if_bounded(country_names(countries), max_rows)
     joined = df.join(names, df[code_col] == names["_country_key"], "left")
     kept = [df[c] for c in df.columns if keep_code or c != code_col]
     return joined.select(*kept, names["country_name"].alias(name_col))
 
 
 def decode_products(
-    df: DataFrame, products: DataFrame, code_col: str = "product", keep_code: bool = False
+    df: DataFrame,
+    products: DataFrame,
+    code_col: str = "product",
+    keep_code: bool = False,
+    max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Left join of `df` with product labels on the exact product text."""
-    labels = broadcast_if_bounded(product_labels(products))
+    labels = broadcast_if_bounded(product_labels(products), max_rows)
     joined = df.join(labels, df[code_col] == labels["_product_code"], "left")
     kept = [df[c] for c in df.columns if keep_code or c != code_col]
     return joined.select(*kept, labels["HS_code"])
