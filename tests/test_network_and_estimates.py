@@ -105,6 +105,10 @@ def test_clusters_cover_every_basket_once(spark, data_dir):
     assert len(keys) == len(set(keys)) > 0
     assert all(0 <= r["cluster"] < 8 for r in rows)
     assert all(r["similarity"] is None or -1e-9 <= r["similarity"] <= 1 + 1e-9 for r in rows)
+    again = jobs.exporter_similarity_clusters(spark, root).collect()
+    assert {(r["year"], r["country"], r["cluster"]) for r in again} == {
+        (r["year"], r["country"], r["cluster"]) for r in rows
+    }
 
 
 def test_distributed_pagerank_matches_the_exact_solve(spark, data_dir):
