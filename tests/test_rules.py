@@ -170,3 +170,13 @@ def test_overwrite_replaces_every_year_of_one_revision_only(spark, tmp_path):
     write_flows(flows_df(spark, [(1, 2, "p", 2.0, None, 2021)]), revision_path(store, "HS17"))
     assert [r["year"] for r in read_stored_flows(spark, revision_path(store, "HS17")).collect()] == [2021]
     assert [r["year"] for r in read_stored_flows(spark, revision_path(store, "HS12")).collect()] == [2019]
+
+
+def test_jobs_refuse_an_invalid_revision_before_reading(spark, tmp_path):
+    from tradelens import jobs
+
+    missing = str(tmp_path / "no_tables_here")
+    with pytest.raises(RunError):
+        jobs.validate_revision(spark, missing, "HS18")
+    with pytest.raises(RunError):
+        jobs.refresh_trade_tables(spark, missing, revision="hs17")
