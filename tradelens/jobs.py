@@ -438,7 +438,10 @@ def refresh_trade_tables(
     as_of_year: int = 2025,
     policy: str = "first",
 ) -> DataFrame:
-    """The yearly run for one revision, from landed archive to both tables."""
+    """The yearly run for one revision, from landed archive to both tables.
+
+    The revision is checked before any table is opened."""
+    revision = releases.require_revision(revision)
     return pipeline.refresh_trade_tables(
         spark,
         read_release_archives(spark, root),
