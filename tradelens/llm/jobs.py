@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm import token_counts
+from tradelens.llm import byte_bpe, token_counts
 
 CONTEXT_TOKENS = 1024
 
@@ -26,3 +26,14 @@ def count_document_tokens(spark: SparkSession, root: str) -> DataFrame:
     context of 1024 tokens."""
     counts = token_counts.count_tokens(_table(spark, root, "documents"), _tokenizer_file("byte_bpe_50k.json"))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def encode_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's token ids and the bytes they decode to, as digests."""
+    ranks = _tokenizer_file("byte_bpe_50k.tiktoken")
+    ids = F.concat_ws(" ", F.col("ids").cast("array<string>"))
+    encoded = byte_bpe.encode(_table(spark, root, "documents"), ranks).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), "ids"
+    )
+    decoded = byte_bpe.decode(encoded, ranks)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CHUNK_CHARS = 200_000
+CHUNK_CHARS = 50_000
 OVERLAP_CHARS = 1_000
 _BATCH_CHARS = 500_000
 
@@ -35,7 +35,7 @@ def _splice_point(text: str, left: np.ndarray, right: np.ndarray, begin: int, en
     other text. No token spans such a place, whatever stands around it."""
     common = np.intersect1d(left, right)
     for at in common[(common > begin) & (common < end)].tolist():
-        if text[at].isspace() and not text[at - 1].isspace():
+        if text[at] in " \t\r\n" and not text[at - 1].isspace():
             return at
     return None
 
