@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm import byte_bpe, token_counts
+from tradelens.llm import byte_bpe, decontamination, token_counts
 
 CONTEXT_TOKENS = 1024
 
@@ -37,3 +37,17 @@ def encode_documents(spark: SparkSession, root: str) -> DataFrame:
     )
     decoded = byte_bpe.decode(encoded, ranks)
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def find_contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document repeats benchmark items, and which ones. A
+    document is contaminated if at least a twentieth of its words do."""
+    found = decontamination.find_benchmark_text(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"),
+    )
