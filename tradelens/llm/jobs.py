@@ -8,9 +8,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm import byte_bpe, decontamination, token_counts
+from tradelens.llm import byte_bpe, decontamination, sharding, token_counts, warc
+from tradelens.llm.storage import new_folder
 
 CONTEXT_TOKENS = 1024
+SHARDS = 40
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -51,3 +53,19 @@ def find_contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
         ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"),
     )
+
+
+def shard_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents in 40 shards of nearly equal bytes."""
+    return sharding.assign_shards(_table(spark, root, "documents"), SHARDS).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def archive_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page written to WARC archives in the shared folder and read back."""
+    folder = new_folder(spark, "warc")
+    warc.write_archives(_table(spark, root, "pages"), folder)
+    return warc.read_archives(spark, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "intact"
+    )
