@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tradelens.llm.batches import portions
 from tradelens.llm.storage import stored
 
 WINDOW_WORDS = 13
@@ -117,9 +118,9 @@ def _passes(benchmark: DataFrame, item: str, text: str) -> Iterator[list[tuple[s
 def _search_pass(docs: DataFrame, items: list[tuple[str, bytes]], window: int) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = pattern_tables([content for _, content in items], window)
-        for batch in batches:
+        for batch in portions(batches):
             texts = batch.column("text").cast(pa.binary()).to_pylist()
-            n_words, hits, found = zip(*(find_occurrences(t, tables) for t in texts)) if texts else ((), (), ())
+            n_words, hits, found = zip(*(find_occurrences(t, tables) for t in texts))
             names = [sorted({items[i][0] for i in f}) for f in found]
             span = pa.struct([("first", pa.int64()), ("last", pa.int64())])
             yield pa.RecordBatch.from_arrays(

@@ -5,10 +5,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm import byte_bpe, decontamination, sharding, token_counts, warc
+from tradelens.llm import byte_bpe, decontamination, sharding, token_counts, toxicity, warc
 from tradelens.llm.storage import new_folder
 
 CONTEXT_TOKENS = 1024
@@ -69,3 +69,21 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
     return warc.read_archives(spark, folder).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "intact"
     )
+
+
+def _held_out(key: str) -> Column:
+    """Every fifth document, by checksum, is kept from training."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % 5 == 0
+
+
+def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """A toxicity score for each document, from a model that has not seen the
+    labels of the held-out fifth."""
+    docs, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
+    model = toxicity.fit(docs, labels.filter(~_held_out("doc_id")))
+    return toxicity.score(docs, model).select(
+        "doc_id",
+        _held_out("doc_id").alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
