@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm import byte_bpe, decontamination, sharding, token_counts, toxicity, warc
+from tradelens.llm import byte_bpe, decontamination, near_duplicates, sharding, token_counts, toxicity, warc
 from tradelens.llm.storage import new_folder
 
 CONTEXT_TOKENS = 1024
@@ -87,3 +87,8 @@ def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
         "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def group_near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share 85% of their three-word shingles."""
+    return near_duplicates.group_near_duplicates(_table(spark, root, "documents"), words=3, percent=85)
