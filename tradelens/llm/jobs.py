@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm import byte_bpe, decontamination, near_duplicates, sharding, token_counts, toxicity, warc
+from tradelens.llm import byte_bpe, decontamination, near_duplicates, repeated_passages, sharding, token_counts, toxicity, warc
 from tradelens.llm.storage import new_folder
 
 CONTEXT_TOKENS = 1024
@@ -92,3 +92,10 @@ def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def group_near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share 85% of their three-word shingles."""
     return near_duplicates.group_near_duplicates(_table(spark, root, "documents"), words=3, percent=85)
+
+
+def remove_repeated_text(spark: SparkSession, root: str) -> DataFrame:
+    """Each document without the passages of 20 words and more that occur
+    earlier in the corpus."""
+    cut = repeated_passages.remove_repeated_passages(_table(spark, root, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

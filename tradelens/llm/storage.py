@@ -20,6 +20,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Later steps start from the files instead of recomputing `df`, also after
     executors are lost.
     """
-    path = new_folder(df.sparkSession, name)
+    spark = df.sparkSession
+    path = new_folder(spark, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    # Spark deletes the shuffle files of finished steps when the JVM finds them
+    # unused, which it may not look for before the disks are full.
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.schema(df.schema).parquet(path)
