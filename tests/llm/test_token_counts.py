@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from tradelens.llm.token_counts import count_in_chunks, count_tokens
+from tradelens.llm.token_counts import WordCounts, count_in_chunks, count_tokens
 
 
 @pytest.fixture(scope="module")
@@ -27,6 +27,16 @@ def test_chunked_count_equals_whole(tokenizer_file, text, chunk, overlap):
     assert count_in_chunks(tokenizer, text, chunk, overlap) == len(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
+@pytest.mark.parametrize("remembered", [2, 1000])
+def test_count_by_words_equals_whole(tokenizer_file, remembered):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    words = WordCounts(tokenizer, remembered)
+    for text in TEXTS + ["a\u3000 b \xa0 c\x0b\n", "!\x1f ! \x1f", "a\n\n\tb  c \n"]:
+        assert words.count(text) == len(tokenizer.encode(text, add_special_tokens=False).ids)
+
+
 def test_rows_with_nulls_repeats_and_clashing_columns(spark, tokenizer_file):
     long = "many words here " * 20_000
     rows = [(1, "a b", 9), (1, "a b", 9), (None, None, None), (3, "", 0), (4, long, 1)]

@@ -13,11 +13,14 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tradelens.llm.batches import portions
+
 # How the vocabulary's texts were split before merging: contractions, words,
 # numbers and symbols with an optional space before them, and white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -45,10 +48,12 @@ def _encode_pieces(df: DataFrame, ranks_file: str) -> DataFrame:
         coder = tiktoken.Encoding(
             "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(ranks_file), special_tokens={}
         )
-        for batch in batches:
+        for batch in portions(batches):
             at = batch.schema.get_field_index("text")
-            ids = [coder.encode_ordinary(text) for text in batch.column(at).to_pylist()]
-            yield _with_column(batch.remove_column(at), "ids", pa.array(ids, pa.list_(pa.int32())))
+            ids = [coder.encode_to_numpy(text, disallowed_special=()) for text in batch.column(at).to_pylist()]
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            column = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids).astype(np.int32)))
+            yield _with_column(batch.remove_column(at), "ids", column)
 
     kept = [field for field in df.schema if field.name != "text"]
     schema = T.StructType([*kept, T.StructField("ids", T.ArrayType(T.IntegerType()))])
@@ -92,7 +97,7 @@ def _with_boundaries(chunks: DataFrame, chunk: int) -> DataFrame:
         import regex
 
         pattern = regex.compile(SPLIT_PATTERN)
-        for batch in batches:
+        for batch in portions(batches, 8):
             heads, tails = [], []
             for text, begin in zip(batch.column("text").to_pylist(), batch.column("begin").to_pylist()):
                 starts = [m.start() for m in pattern.finditer(text)]
@@ -161,11 +166,11 @@ def decode(encoded: DataFrame, ranks_file: str, ids: str = "ids", output: str =
 
     def join_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token_bytes = {rank: token for token, rank in read_ranks(ranks_file).items()}
-        for batch in batches:
+        for batch in portions(batches):
             at = batch.schema.get_field_index(ids)
-            column = batch.column(at)
             joined = [
-                None if row is None else b"".join(map(token_bytes.__getitem__, row)) for row in column.to_pylist()
+                b"".join(map(token_bytes.__getitem__, row.values.to_numpy().tolist())) if row.is_valid else None
+                for row in batch.column(at)
             ]
             yield _with_column(batch.remove_column(at), output, pa.array(joined, pa.binary()))
 

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm import byte_bpe, decontamination, near_duplicates, repeated_passages, sharding, token_counts, toxicity, warc
+from tradelens.llm import byte_bpe, decontamination, near_duplicates, personal_data, repeated_passages, sharding, token_counts, toxicity, warc
 from tradelens.llm.storage import new_folder
 
 CONTEXT_TOKENS = 1024
@@ -99,3 +99,15 @@ def remove_repeated_text(spark: SparkSession, root: str) -> DataFrame:
     earlier in the corpus."""
     cut = repeated_passages.remove_repeated_passages(_table(spark, root, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def find_personal_data_in_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The personal data in each document: how much of each kind, and where."""
+    found = personal_data.find_personal_data(_table(spark, root, "documents").select("doc_id", "text"))
+    counts = [personal_data.count_kind(F.col("spans"), kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select(
+        "record.doc_id",
+        *counts,
+        F.sha2(personal_data.describe_spans(F.col("regular")), 256).alias("base_sha256"),
+        personal_data.describe_spans(F.col("spans")).alias("spans"),
+    )

@@ -1,7 +1,7 @@
 """Token counts of whole texts under a `tokenizers` vocabulary.
 
-Texts of ordinary length are encoded in small batches. A huge text is encoded
-in overlapping chunks, with the offsets of its tokens: where two neighbours
+Texts of ordinary length are counted word by word. A huge text is encoded in
+overlapping chunks, with the offsets of its tokens: where two neighbours
 both start a token at a place that no context can move, the count passes from
 one to the other. An overlap without such a place is widened, up to the end
 of the text, so the count always equals that of the text encoded at once.
@@ -10,7 +10,8 @@ of the text, so the count always equals that of the text encoded at once.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,6 @@ from pyspark.sql import types as T
 
 CHUNK_CHARS = 50_000
 OVERLAP_CHARS = 1_000
-_BATCH_CHARS = 500_000
 
 
 def _token_starts(tokenizer, text: str, begin: int, end: int) -> np.ndarray:
@@ -58,16 +58,31 @@ def count_in_chunks(tokenizer, text: str, chunk: int = CHUNK_CHARS, overlap: int
     return total + int((current >= counted).sum())
 
 
-def _batches(texts: Iterable[str]) -> Iterator[list[str]]:
-    batch, size = [], 0
-    for text in texts:
-        batch.append(text)
-        size += len(text)
-        if size >= _BATCH_CHARS:
-            yield batch
-            batch, size = [], 0
-    if batch:
-        yield batch
+class WordCounts:
+    """Token counts of texts, by the words they are made of.
+
+    No token spans the place where white space follows other text, so a text's
+    count is the sum over its words, each with the white space before it. Words
+    recur, and each is encoded once while it is remembered.
+    """
+
+    _WORD = re.compile(r"[ \t\r\n]*[^ \t\r\n]+|[ \t\r\n]+")
+    _OTHER_SPACE = re.compile(r"[^\S \t\r\n]")
+
+    def __init__(self, tokenizer, remembered: int = 500_000):
+        self.tokenizer = tokenizer
+        self.remembered = remembered
+        self.counts: dict[str, int] = {}
+
+    def count(self, text: str) -> int:
+        # Next to other kinds of white space a token can span such a place.
+        words = [text] if self._OTHER_SPACE.search(text) else self._WORD.findall(text)
+        new = list({word for word in words if word not in self.counts})
+        if len(self.counts) + len(new) > self.remembered:
+            self.counts.clear()
+            new = list(set(words))
+        self.counts.update(zip(new, map(len, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+        return sum(map(self.counts.__getitem__, words))
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -86,15 +101,12 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(tokenizer_file)
+        words = WordCounts(tokenizer)
         for batch in batches:
-            counts: list[int] = []
-            for texts in _batches(batch.column("text").to_pylist()):
-                short = [t if len(t) <= CHUNK_CHARS else "" for t in texts]
-                encoded = tokenizer.encode_batch_fast(short, add_special_tokens=False)
-                counts += [
-                    len(e) if len(t) <= CHUNK_CHARS else count_in_chunks(tokenizer, t)
-                    for e, t in zip(encoded, texts)
-                ]
+            counts = [
+                words.count(text) if len(text) <= CHUNK_CHARS else count_in_chunks(tokenizer, text)
+                for text in batch.column("text").to_pylist()
+            ]
             sizes = pc.binary_length(batch.column("text")).cast(pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("key"), sizes, pa.array(counts, pa.int64())], ["key", "n_bytes", "n_tokens"]
