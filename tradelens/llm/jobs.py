@@ -8,11 +8,23 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm import byte_bpe, decontamination, near_duplicates, personal_data, repeated_passages, sharding, token_counts, toxicity, warc
+from tradelens.llm import (
+    byte_bpe,
+    decontamination,
+    near_duplicates,
+    personal_data,
+    repeated_passages,
+    sharding,
+    token_counts,
+    toxicity,
+    vector_search,
+    warc,
+)
 from tradelens.llm.storage import new_folder
 
 CONTEXT_TOKENS = 1024
 SHARDS = 40
+NEIGHBOURS = 5
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -111,3 +123,15 @@ def find_personal_data_in_documents(spark: SparkSession, root: str) -> DataFrame
         F.sha2(personal_data.describe_spans(F.col("regular")), 256).alias("base_sha256"),
         personal_data.describe_spans(F.col("spans")).alias("spans"),
     )
+
+
+def find_nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 5 vectors most like each query, by exact inner product in steps of
+    1/256. Every fiftieth vector is a query."""
+
+    def steps(x: Column) -> Column:
+        x = x.cast("double")
+        return F.when(~F.isnan(x) & (F.abs(x) < float("inf")), F.floor(256 * x))
+
+    vectors = _table(spark, root, "embeddings").select("vec_id", F.transform("embedding", steps).alias("vector"))
+    return vector_search.search(vectors.filter("vec_id % 50 = 0"), vectors, NEIGHBOURS)
