@@ -31,20 +31,20 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
-def _tokenizer_file(name: str) -> str:
+def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def count_document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """How many tokens each document takes, and whether it exceeds a model's
     context of 1024 tokens."""
-    counts = token_counts.count_tokens(_table(spark, root, "documents"), _tokenizer_file("byte_bpe_50k.json"))
+    counts = token_counts.count_tokens(_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
 def encode_documents(spark: SparkSession, root: str) -> DataFrame:
     """Each document's token ids and the bytes they decode to, as digests."""
-    ranks = _tokenizer_file("byte_bpe_50k.tiktoken")
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     ids = F.concat_ws(" ", F.col("ids").cast("array<string>"))
     encoded = byte_bpe.encode(_table(spark, root, "documents"), ranks).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), "ids"
@@ -53,17 +53,23 @@ def encode_documents(spark: SparkSession, root: str) -> DataFrame:
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def contamination(docs: DataFrame, benchmark: DataFrame, key: str) -> DataFrame:
+    """What `find_benchmark_text` finds, and whether a document is contaminated:
+    at least a twentieth of its words repeat benchmark items."""
+    found = decontamination.find_benchmark_text(docs, benchmark, key=key)
+    repeats = (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))
+    return found.withColumn("contaminated", repeats)
+
+
 def find_contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
-    """How much of each document repeats benchmark items, and which ones. A
-    document is contaminated if at least a twentieth of its words do."""
-    found = decontamination.find_benchmark_text(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
-    return found.select(
+    """How much of each document repeats benchmark items, and which ones."""
+    return contamination(_table(spark, root, "documents"), _table(spark, root, "benchmark"), "doc_id").select(
         "doc_id",
         "n_words",
         "n_hit",
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
-        ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"),
+        "contaminated",
     )
 
 
@@ -88,14 +94,19 @@ def _held_out(key: str) -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % 5 == 0
 
 
-def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
-    """A toxicity score for each document, from a model that has not seen the
-    labels of the held-out fifth."""
-    docs, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
+def toxicity_scores(docs: DataFrame, labels: DataFrame, record: Column) -> DataFrame:
+    """(record, score) for each document, from a model that has not seen the
+    labels of the held-out fifth. `record` is what the result is to carry."""
     model = toxicity.fit(docs, labels.filter(~_held_out("doc_id")))
-    return toxicity.score(docs, model).select(
-        "doc_id",
-        _held_out("doc_id").alias("held_out"),
+    return toxicity.score(docs.select(record.alias("record"), "text"), model, key="record")
+
+
+def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """A toxicity score for each document, and whether it is held out."""
+    docs = _table(spark, root, "documents")
+    return toxicity_scores(docs, _table(spark, root, "labels"), F.col("doc_id")).select(
+        F.col("record").alias("doc_id"),
+        _held_out("record").alias("held_out"),
         "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
     )
