@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.llm.storage import stored
+from tradelens.llm.storage import release, stored
 
 
 def _with_smallest(links: DataFrame) -> DataFrame:
@@ -46,7 +46,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         state = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before or state[0] == 0:
             break
-        before, current = state, stored(_step(current), "links")
+        before, earlier, current = state, current, stored(_step(current), "links")
+        release(earlier)
     leaves = current.select(F.col("a").alias("node"), F.col("b").alias("component"))
     hubs = current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return reduce(DataFrame.unionByName, [leaves, hubs])

@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradelens.llm.batches import portions
-from tradelens.llm.storage import stored
-from tradelens.llm.word_hashes import hash_windows, hash_words
+from tradelens.llm.storage import release, stored
+from tradelens.llm.word_hashes import hash_windows, hash_words, sliding_minimum
 
 SHORTEST = 5
+_PLACE_BITS = np.uint64(2**20 - 1)
 
 ToWords = Callable[[bytes], np.ndarray]
 
@@ -32,14 +33,18 @@ def _stored_words(content: bytes) -> np.ndarray:
 
 
 def representatives(words: np.ndarray, length: int, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each window of `window` words: the place and the hash of the
-    smallest-hashed run of `length` words inside it."""
+    """The smallest-hashed run of `length` words inside each window of `window`
+    words: its hash, and how many windows in a row it stands for."""
     if len(words) < window:
-        return np.array([], np.int64), np.array([], np.uint64)
+        return np.array([], np.uint64), np.array([], np.int64)
     hashes = hash_windows(words, length)
-    choices = np.lib.stride_tricks.sliding_window_view(hashes, window - length + 1)
-    places = choices.argmin(axis=1) + np.arange(len(choices))
-    return places, hashes[places]
+    # The last bits give way to the place, from which the window is never far.
+    places = np.arange(len(hashes), dtype=np.uint64)
+    smallest = sliding_minimum((hashes & ~_PLACE_BITS) | (places & _PLACE_BITS), window - length + 1)
+    first = np.flatnonzero(np.append(True, smallest[1:] != smallest[:-1]))
+    starts = first.astype(np.uint64)
+    places = (starts + ((smallest[first] - starts) & _PLACE_BITS)).astype(np.int64)
+    return hashes[places], np.diff(np.append(first, len(smallest)))
 
 
 def stretches(starts: np.ndarray, window: int) -> Iterator[tuple[int, int]]:
@@ -58,8 +63,7 @@ def _narrow(runs: DataFrame, to_words: ToWords, length: int, window: int) -> Dat
         for batch in portions(batches):
             keys, hashes = [], []
             for row, content in enumerate(batch.column("content")):
-                places, values = representatives(to_words(content.as_py()), length, window)
-                values = values[np.unique(places, return_index=True)[1]]
+                values, _ = representatives(to_words(content.as_py()), length, window)
                 hashes.append(values.view(np.int64))
                 keys.append(np.full(len(values), row))
             keys = batch.column("key").take(pa.array(np.concatenate(keys)))
@@ -71,7 +75,8 @@ def _narrow(runs: DataFrame, to_words: ToWords, length: int, window: int) -> Dat
             for row in range(batch.num_rows):
                 words = to_words(batch.column("content")[row].as_py())
                 repeated = batch.column("repeated")[row].values.to_numpy().view(np.uint64)
-                starts = np.flatnonzero(np.isin(representatives(words, length, window)[1], repeated))
+                values, windows = representatives(words, length, window)
+                starts = np.flatnonzero(np.repeat(np.isin(values, repeated), windows))
                 for begin, end in stretches(starts, window):
                     rows.append(row)
                     firsts.append(batch.column("first")[row].as_py() + begin)
@@ -82,12 +87,16 @@ def _narrow(runs: DataFrame, to_words: ToWords, length: int, window: int) -> Dat
             )
 
     key_field = runs.schema["key"]
-    sampled = runs.select("key", "content").mapInArrow(
-        sample, T.StructType([T.StructField("hash", T.LongType()), key_field])
+    sampled = stored(
+        runs.select("key", "content").mapInArrow(sample, T.StructType([T.StructField("hash", T.LongType()), key_field])),
+        "window-samples",
     )
     repeated = sampled.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash")
     by_key = sampled.join(repeated, "hash").groupBy("key").agg(F.collect_set("hash").alias("repeated"))
-    return runs.join(by_key, "key").select("key", "first", "content", "repeated").mapInArrow(keep, runs.schema)
+    kept = runs.join(by_key, "key").select("key", "first", "content", "repeated").mapInArrow(keep, runs.schema)
+    kept = stored(kept, "repeated-stretches")
+    release(sampled)
+    return kept
 
 
 def _later_windows(runs: DataFrame, window: int) -> DataFrame:
@@ -170,11 +179,12 @@ def remove_repeated_passages(
     content = F.coalesce(F.col(text), F.lit("")).cast("binary")
     source = docs.select(F.col(key).alias("key"), content.alias("content"))
     runs = source.filter("key is not null").select("key", F.lit(0).cast("long").alias("first"), "content")
-    to_words, length = hash_words, min(SHORTEST, window)
-    while True:
-        runs = stored(_narrow(runs, to_words, length, window), "repeated-stretches")
-        to_words, length = _stored_words, 2 * length
-        if length >= window:
-            break
+    length = min(SHORTEST, window)
+    runs = _narrow(runs, hash_words, length, window)
+    while 2 * length < window:
+        length *= 2
+        longer, runs = runs, _narrow(runs, _stored_words, length, window)
+        release(longer)
     later = stored(_later_windows(runs, window), "later-windows")
+    release(runs)
     return _without_windows(source.join(later, "key", "left"), window).withColumnRenamed("key", key)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelens.session import checkpoint_root
 
+_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path in the shared folder that no earlier or parallel run uses."""
@@ -21,9 +25,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     executors are lost.
     """
     spark = df.sparkSession
+    # Spark deletes the shuffle files of earlier steps when Python and the JVM
+    # find them unused, which they may not look for before the disks are full.
+    # What the first search frees can hold on to more.
+    for _ in range(2):
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
     path = new_folder(spark, name)
     df.write.parquet(path)
-    # Spark deletes the shuffle files of finished steps when the JVM finds them
-    # unused, which it may not look for before the disks are full.
-    spark.sparkContext._jvm.System.gc()
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _paths[table] = path
+    return table
+
+
+def release(table: DataFrame) -> None:
+    """Delete the files of a table that `stored` returned and that no later
+    step reads."""
+    path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(_paths.pop(table))
+    path.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(path, True)

@@ -26,9 +26,24 @@ def join_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def hash_windows(words: np.ndarray, length: int) -> np.ndarray:
-    """A hash for each run of `length` consecutive words, by its first word."""
+    """A hash for each run of `length` consecutive words, by its first word.
+
+    A run is made of two halves, and of one more word if its length is odd.
+    """
     count = max(len(words) - length + 1, 0)
-    windows = words[:count]
-    for offset in range(1, length):
-        windows = join_hashes(windows, words[offset : offset + count])
-    return windows
+    if length < 2 or not count:
+        return words[:count]
+    half = length // 2
+    halves = hash_windows(words, half)
+    windows = join_hashes(halves[:count], halves[half : half + count])
+    return join_hashes(windows, words[length - 1 :]) if length % 2 else windows
+
+
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each `width` consecutive values."""
+    covered = 1
+    while 2 * covered <= width:
+        values = np.minimum(values[:-covered], values[covered:])
+        covered *= 2
+    rest = width - covered
+    return np.minimum(values[: len(values) - rest], values[rest:])
