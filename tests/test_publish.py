@@ -1,7 +1,11 @@
 """Publishing replaces a table, also one the catalog has forgotten."""
 
+import pytest
+
 from flows import flows_df
-from tradelens.sinks.warehouse import publish_table
+from tradelens import jobs
+from tradelens.sinks.warehouse import latest_version, publish_table, switch_tables, write_version
+from tradelens.sources.releases import RunError
 
 
 def test_second_publish_replaces_the_first(spark, tmp_path):
@@ -18,3 +22,32 @@ def test_publish_over_files_left_by_an_earlier_session(spark, tmp_path):
     spark.sql("DROP TABLE left_behind")
     publish_table(flows_df(spark, [(5, 6, "r", 3.0, None, 2022)]), "left_behind", location=location)
     assert [r["exporter"] for r in spark.table("left_behind").collect()] == [5]
+
+
+def test_failed_switch_leaves_all_tables_as_they_were(spark, tmp_path):
+    old, new = str(tmp_path / "old"), str(tmp_path / "new")
+    flows_df(spark, [(1, 2, "p", 1.0, None, 2020)]).write.parquet(old)
+    flows_df(spark, [(3, 4, "q", 2.0, None, 2021)]).write.parquet(new)
+    switch_tables(spark, {"switched": old})
+    with pytest.raises(Exception):
+        switch_tables(spark, {"switched": new, "unseen": new, "not a name": new})
+    assert [r["exporter"] for r in spark.table("switched").collect()] == [1]
+    assert not spark.catalog.tableExists("unseen")
+    switch_tables(spark, {"switched": new})
+    assert [r["exporter"] for r in spark.table("switched").collect()] == [3]
+
+
+def test_held_flows_survive_the_next_load(spark, tmp_path):
+    path = str(tmp_path / "flows")
+    held = spark.read.parquet(write_version(flows_df(spark, [(1, 2, "p", 1.0, None, 2020)]), path))
+    newer = write_version(flows_df(spark, [(3, 4, "q", 2.0, None, 2021)]), path)
+    assert latest_version(spark, path).endswith(newer.rpartition("/")[2])
+    assert [r["exporter"] for r in held.collect()] == [1]
+
+
+def test_unknown_revision_stops_a_job_before_it_publishes(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    rows = jobs.trade_summary_per_country(spark, root).count()
+    with pytest.raises(RunError):
+        jobs.trade_summary_per_country(spark, root, revision="hs17")
+    assert spark.table("trade_summary_per_country").count() == rows

@@ -402,8 +402,8 @@ def ingest_flows(spark: SparkSession, root: str, archive: str | None = None) ->
     archive = _release_archive(spark, root, archive)
     row = _archive_row(spark, root, archive)
     path = pipeline.revision_path(store_root(spark), row["revision"])
-    pipeline.ingest_flows(read_landed_lines(spark, root, archive), archive, path)
-    return pipeline.read_stored_flows(spark, path)
+    version = pipeline.ingest_flows(read_landed_lines(spark, root, archive), archive, path)
+    return pipeline.read_stored_flows(spark, version)
 
 
 def read_country_codes_member(spark: SparkSession, root: str, archive: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import re
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,14 @@ from pyspark.sql import functions as F
 
 from tradelens.config import FLOW_COLUMNS, FLOW_SCHEMA
 from tradelens.plans import summaries
-from tradelens.sinks.warehouse import publish_table, replace_years, write_flows
+from tradelens.sinks.warehouse import (
+    latest_version,
+    new_version,
+    replace_years,
+    switch_tables,
+    write_flows,
+    write_version,
+)
 from tradelens.sources.archives import find_archive, land_zip
 from tradelens.sources.csv_files import raw_to_flows, read_raw_flows
 from tradelens.sources.landing import (
@@ -58,32 +66,34 @@ def read_stored_flows(spark: SparkSession, path: str) -> DataFrame:
 
 def revision_flows(spark: SparkSession, store: str, revision: str | None = None) -> DataFrame:
     """The stored flows of one allowed revision (HS17 when none is named)."""
-    return read_stored_flows(spark, revision_path(store, require_revision(revision)))
+    return read_stored_flows(spark, latest_version(spark, revision_path(store, require_revision(revision))))
 
 
 def ingest_csv_flows(spark: SparkSession, csv_folder: str, store: str, revision: str | None = None) -> DataFrame:
     """Release CSV files to the revision's fact table: read every flow file
-    by position, rename the columns, scale value to dollars, and replace the
-    revision's year partitions. A narrow job: no shuffle before the write."""
+    by position, rename the columns, scale value to dollars, and store them as
+    the revision's new version. A narrow job: no shuffle before the write."""
     path = revision_path(store, require_revision(revision))
-    write_flows(raw_to_flows(read_raw_flows(spark, csv_folder)), path)
-    return read_stored_flows(spark, path)
+    return read_stored_flows(spark, write_version(raw_to_flows(read_raw_flows(spark, csv_folder)), path))
 
 
-def land_archive(lines: DataFrame, archive: str, dest: str) -> None:
-    """Store the distinct lines of the archive's top-level CSV members in
-    `dest`, a folder of the archive's own revision and release."""
+def land_archive(lines: DataFrame, archive: str, dest: str) -> str:
+    """Store the distinct lines of the archive's top-level CSV members as a new
+    version in `dest`, a folder of the archive's own revision and release.
+    Returns the version's folder."""
     members = lines.where((F.col("archive") == archive) & top_level_csv())
-    dedupe_landed_lines(members).write.mode("overwrite").parquet(dest)
+    folder = new_version(dest)
+    dedupe_landed_lines(members).write.parquet(folder)
+    return folder
 
 
-def ingest_flows(lines: DataFrame, archive: str, store_path: str) -> None:
-    """Parse the archive's flow lines and replace the revision's fact table.
+def ingest_flows(lines: DataFrame, archive: str, store_path: str) -> str:
+    """Store the archive's flows as the revision's new version; return its folder.
 
-    Every year of the revision is replaced, also years missing from the new
-    data; other revisions live in other folders and are untouched.
+    The version stands for every year of the revision, also years missing from
+    the new data; other revisions live in other folders and are untouched.
     """
-    write_flows(archive_flows(lines, archive), store_path, rebalance=True)
+    return write_version(archive_flows(lines, archive), store_path, rebalance=True)
 
 
 def refresh_trade_tables(
@@ -110,8 +120,7 @@ def refresh_trade_tables(
     release, archive = chosen_archive(spark, archives, revision, as_of_year, policy)
     check_archive(archives, lines, archive)
 
-    landed_dir = landed_path(store, revision, release)
-    land_archive(lines, archive, landed_dir)
+    landed_dir = land_archive(lines, archive, landed_path(store, revision, release))
     return publish_release(
         spark, spark.read.parquet(landed_dir), store, revision, country_table, product_table
     )
@@ -127,17 +136,14 @@ def publish_release(
 ) -> DataFrame:
     """From one release's landed members to both published tables.
 
-    Replaces the revision's fact table with the release's flows, then builds
-    both summaries from the stored flows and the release's own code lists.
-    Both are written to staging tables before either published table is
-    replaced, so a failure leaves the published tables as they were. Returns
-    the staged country summary.
+    Stores the release's flows as the revision's new version, then builds both
+    summaries from them and the release's own code lists. Both are written
+    whole before either published table shows them, so a failure leaves the
+    published tables as they were. Returns the run's own country summary,
+    which later runs don't change.
     """
-    flow_path = revision_path(store, revision)
-    write_flows(
-        parse_flow_lines(landed.where(F.col("member").startswith("BACI"))), flow_path, rebalance=True
-    )
-    flows = read_stored_flows(spark, flow_path)
+    parsed = parse_flow_lines(landed.where(F.col("member").startswith("BACI")))
+    flows = read_stored_flows(spark, write_version(parsed, revision_path(store, revision), rebalance=True))
 
     countries = lookup_records(
         landed.where(F.col("member").startswith("country_codes_")), ["country_code", "country_name"]
@@ -149,11 +155,12 @@ def publish_release(
         country_table: summaries.trade_summary_per_country(flows, countries),
         product_table: summaries.trade_by_hs_code(flows, countries, products),
     }
+    run = f"{store.rstrip('/')}/published/{uuid.uuid4().hex}"
+    folders = {name: f"{run}/{name}" for name in staged}
     for name, df in staged.items():
-        publish_table(df, f"{name}__staging")
-    for name in staged:
-        publish_table(spark.table(f"{name}__staging"), name)
-    return spark.table(f"{country_table}__staging")
+        df.write.parquet(folders[name])
+    switch_tables(spark, folders)
+    return spark.read.parquet(folders[country_table])
 
 
 def refresh_from_zip_folder(
@@ -227,8 +234,8 @@ def ingest_all_revisions(
 
     def write_revision(archive: str, revision: str) -> DataFrame:
         path = revision_path(store, revision)
-        write_flows(parsed.where(F.col("archive") == archive).select(*FLOW_COLUMNS), path, rebalance=True)
-        return read_stored_flows(spark, path).select(F.lit(revision).alias("revision"), *FLOW_COLUMNS)
+        version = write_version(parsed.where(F.col("archive") == archive).select(*FLOW_COLUMNS), path, rebalance=True)
+        return read_stored_flows(spark, version).select(F.lit(revision).alias("revision"), *FLOW_COLUMNS)
 
     # The revisions' writes are independent jobs; they run side by side.
     with ThreadPoolExecutor(max_workers=len(usable)) as pool:

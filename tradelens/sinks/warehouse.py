@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelens.session import store_root
@@ -40,6 +43,67 @@ def publish_and_read(spark: SparkSession, df: DataFrame, name: str) -> DataFrame
     return spark.table(name)
 
 
+def _location(spark: SparkSession, name: str) -> str | None:
+    """Where the files of a published table are; None without such a table."""
+    if not spark.catalog.tableExists(name):
+        return None
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
+
+
+def _point_table(spark: SparkSession, name: str, folder: str) -> None:
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(name, path=folder, source="parquet")
+
+
+def switch_tables(spark: SparkSession, folders: dict[str, str]) -> None:
+    """Let each named table show the Parquet files of its new folder.
+
+    The files are complete before, so readers never find a half-written table.
+    If one switch fails, the tables switched before it go back to their old
+    files. The old files stay, for readers that still hold them.
+    """
+    before: dict[str, str | None] = {}
+    try:
+        for name, folder in folders.items():
+            old = _location(spark, name)
+            _point_table(spark, name, folder)
+            before[name] = old
+    except Exception:
+        for name, old in before.items():
+            if old is None:
+                spark.sql(f"DROP TABLE {name}")
+            else:
+                _point_table(spark, name, old)
+        raise
+
+
+def new_version(path: str) -> str:
+    """A folder under `path` that sorts after all earlier ones."""
+    return f"{path}/version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def write_version(flows: DataFrame, path: str, rebalance: bool = False) -> str:
+    """Write a revision's fact table beside its earlier versions; return its
+    folder. Readers find it once it is complete, and loads that run at the same
+    time don't touch each other's files."""
+    folder = new_version(path)
+    write_flows(flows, folder, rebalance)
+    return folder
+
+
+def latest_version(spark: SparkSession, path: str) -> str:
+    """The folder of the newest complete version under `path`."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/version=*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    folders = sorted(file.getPath().getParent().toString() for file in found or [])
+    if not folders:
+        raise FileNotFoundError(f"no complete version under {path}")
+    return folders[-1]
+
+
 def write_flows(flows: DataFrame, path: str, rebalance: bool = False) -> None:
     """Replace a revision's fact table with Parquet partitioned by year.
 

@@ -20,6 +20,7 @@ from tradelens.config import (
     LANDED_LINES_SCHEMA,
     RELEASE_ARCHIVES_SCHEMA,
 )
+from tradelens.sources.releases import require_revision
 
 TRADE_FLOWS_SCHEMA = T.StructType(
     FLOW_SCHEMA.fields + [T.StructField("revision", T.StringType())]
@@ -59,7 +60,7 @@ def read_trade_flows(
     """Flows of one revision (all revisions when `revision` is None)."""
     flows = _read(spark, root, "trade_flows", TRADE_FLOWS_SCHEMA)
     if revision is not None:
-        flows = flows.where(F.col("revision") == revision)
+        flows = flows.where(F.col("revision") == require_revision(revision))
     if years is not None:
         flows = flows.where(F.col("year").isin(list(years)))
     columns = FLOW_COLUMNS + (["revision"] if with_revision else [])
@@ -77,7 +78,7 @@ def read_product_codes(
 ) -> DataFrame:
     codes = _read(spark, root, "product_codes", PRODUCT_CODES_SCHEMA)
     if revision is not None:
-        codes = codes.where(F.col("revision") == revision)
+        codes = codes.where(F.col("revision") == require_revision(revision))
     return codes
 
 
