@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -104,14 +105,18 @@ def _later_windows(runs: DataFrame, window: int) -> DataFrame:
 
     def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
-            rows, starts, hashes = [], [], []
-            for row, content in enumerate(batch.column("content")):
-                values = hash_windows(_stored_words(content.as_py()), window)
-                hashes.append(values.view(np.int64))
-                starts.append(np.arange(len(values), dtype=np.int32) + batch.column("first")[row].as_py())
-                rows.append(np.full(len(values), row))
-            keys = batch.column("key").take(pa.array(np.concatenate(rows)))
-            columns = [pa.array(np.concatenate(hashes)), keys, pa.array(np.concatenate(starts).astype(np.int32))]
+            # All runs of the portion are hashed as one; windows that reach from
+            # one run into the next don't count.
+            contents = batch.column("content")
+            lengths = pc.binary_length(contents).to_numpy().astype(np.int64) // 8
+            hashes = hash_windows(_stored_words(b"".join(contents.to_pylist())), window).view(np.int64)
+            begins = np.cumsum(lengths) - lengths
+            row = np.repeat(np.arange(len(lengths)), lengths)[: len(hashes)]
+            offset = np.arange(len(hashes)) - begins[row]
+            whole = offset + window <= lengths[row]
+            starts = (offset + batch.column("first").to_numpy()[row])[whole]
+            keys = batch.column("key").take(pa.array(row[whole]))
+            columns = [pa.array(hashes[whole]), keys, pa.array(starts.astype(np.int32))]
             yield pa.RecordBatch.from_arrays(columns, ["hash", "key", "start"])
 
     schema = T.StructType(
