@@ -5,26 +5,27 @@ hash divides the shingles into bins and the smallest of each bin counts. Empty
 bins borrow from others, each in an order of its own (optimal densification).
 Documents that agree on a band of the signature meet in a bucket, where stars
 take the place of pairs: a bucket's centre is compared with the other members
-on their full sets. While a bucket holds members of different groups, it gets
-more centres; members of one group need no more comparisons.
+on their full sets. A few rounds with new centres join nearly all that belongs
+together. Where a bucket then still holds members of different groups, similar
+ones among them are found by the rarest shingles they share, so a large group
+is not compared as a whole with every document that is almost part of it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradelens.llm.batches import portions
 from tradelens.llm.components import connected_components
-from tradelens.llm.storage import stored
+from tradelens.llm.storage import release, stored
 from tradelens.llm.word_hashes import hash_windows, hash_words, join_hashes
 
 # Sets with a similarity of 0.8 miss each other in all bands once in 20 million
@@ -32,8 +33,9 @@ from tradelens.llm.word_hashes import hash_windows, hash_words, join_hashes
 BANDS = 32
 BAND_BINS = 4
 BINS = BANDS * BAND_BINS
-# How many times as many centres a bucket gets in each round.
-MORE_CENTRES = 4
+# How often a bucket gets a new centre. More rounds leave less to the search by
+# rare shingles; the result is the same.
+STAR_ROUNDS = 3
 
 # The order in which each bin looks for another that is not empty.
 _LENDERS = np.argsort(np.random.default_rng(7).random((BINS, BINS)), axis=1)
@@ -125,6 +127,44 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return sides.mapInArrow(compare, "a long, b long")
 
 
+def _pairs_by_rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of `members` (same, component) from different components,
+    with all the similar ones among them.
+
+    Put the shingles of all sets in one order, rare ones first. What two sets
+    share can't be more than what follows their first common shingle in either,
+    so that shingle comes early in the sets of a similar pair.
+    """
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches):
+            packed = batch.column("shingles").to_pylist()
+            ends = np.cumsum([0, *(len(s) // 8 for s in packed)], dtype=np.int32)
+            values = pa.array(np.frombuffer(b"".join(packed), np.int64))
+            columns = [batch.column("same"), batch.column("component"), pa.ListArray.from_arrays(pa.array(ends), values)]
+            yield pa.RecordBatch.from_arrays(columns, ["same", "component", "shingles"])
+
+    unpacked = members.join(sets, "same").select("same", "component", "shingles")
+    unpacked = unpacked.mapInArrow(unpack, "same long, component long, shingles array<long>")
+    shingles = unpacked.select("same", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    use = shingles.groupBy("shingle").agg(
+        F.count("*").alias("uses"), F.min("component").alias("low"), F.max("component").alias("high")
+    )
+    place = F.row_number().over(Window.partitionBy("same").orderBy("uses", "shingle"))
+    early = (
+        shingles.join(use, "shingle")
+        .withColumn("rest", F.col("size") - place + 1)
+        .filter((100 * F.col("rest") >= percent * F.col("size")) & (F.col("low") < F.col("high")))
+    )
+    early = stored(early.select("shingle", "same", "component", "size", "rest", "low"), "rare-shingles")
+    # One of two components is not the lowest that uses the shingle.
+    x, y = early.filter("component != low").alias("x"), early.alias("y")
+    enough = (100 + percent) * F.least("x.rest", "y.rest") >= percent * (F.col("x.size") + F.col("y.size"))
+    shared = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component")) & enough
+    pairs = x.join(y, shared).select(F.greatest("x.same", "y.same").alias("a"), F.least("x.same", "y.same").alias("b"))
+    return pairs.distinct()
+
+
 def _with_component(sets: DataFrame, groups: DataFrame) -> DataFrame:
     """A set without links is a component of its own."""
     return sets.join(groups, "same", "left").withColumn("component", F.coalesce("component", "same"))
@@ -156,34 +196,34 @@ def group_near_duplicates(
     wanted = members.select("same").distinct().join(different.select("same", "key"), "same")
     sets = stored(_full_sets(source, wanted, words), "shingle-sets")
 
-    links: list[DataFrame] = []
+    def join_similar(groups: DataFrame | None, pairs: DataFrame) -> DataFrame:
+        """`groups` (same, component) after adding the links among `pairs`."""
+        pairs = stored(pairs, "candidate-pairs")
+        links = stored(_links(pairs, sets, percent), "near-links")
+        known = links if groups is None else links.unionByName(groups.toDF("a", "b"))
+        groups = connected_components(known).withColumnRenamed("node", "same")
+        release(pairs)
+        release(links)
+        return groups
+
     groups = None
-    open_members = members.withColumn("component", F.col("same"))
-    centres_per_bucket = 1
-    while True:
-        part = F.pmod(F.xxhash64("same", F.lit(centres_per_bucket)), F.lit(centres_per_bucket))
-        centres = open_members.groupBy("bucket", part.alias("part")).agg(
-            F.min(F.struct("same", "component")).alias("centre")
-        )
-        pairs = (
-            open_members.join(centres, "bucket")
-            .filter(F.col("component") != F.col("centre.component"))
-            .select(F.greatest("same", "centre.same").alias("a"), F.least("same", "centre.same").alias("b"))
+    unsettled = members.withColumn("component", F.col("same"))
+    for turn in range(STAR_ROUNDS):
+        # The lowest component is most likely the largest, which leaves few to compare.
+        centre = F.min(F.struct("component", F.xxhash64("same", F.lit(turn)).alias("order"), "same"))
+        stars = unsettled.join(unsettled.groupBy("bucket").agg(centre.alias("centre")), "bucket")
+        stars = stars.filter(F.col("same") != F.col("centre.same"))
+        pairs = stars.filter(F.col("component") != F.col("centre.component")).select(
+            F.greatest("same", "centre.same").alias("a"), F.least("same", "centre.same").alias("b")
         )
-        pairs = stored(pairs.distinct(), "candidate-pairs")
-        if pairs.isEmpty():
-            break
-        links.append(stored(_links(pairs, sets, percent), "near-links"))
-        groups = connected_components(reduce(DataFrame.unionByName, links)).withColumnRenamed("node", "same")
-        done = centres.select("bucket", F.col("centre.same").alias("same"))
-        waiting = open_members.drop("component").join(done, ["bucket", "same"], "left_anti")
-        waiting = _with_component(waiting, groups)
+        groups = join_similar(groups, pairs.distinct())
+        waiting = _with_component(stars.select("bucket", "same"), groups)
         mixed = waiting.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        open_members = stored(waiting.join(mixed.filter("low < high").select("bucket"), "bucket"), "open-buckets")
-        centres_per_bucket *= MORE_CENTRES
+        unsettled = stored(waiting.join(mixed.filter("low < high").select("bucket"), "bucket"), "unsettled-buckets")
+    rest = unsettled.select("same", "component").distinct()
+    groups = join_similar(groups, _pairs_by_rare_shingles(rest, sets, percent))
 
-    result = signed.drop("bands")
-    result = _with_component(result, groups) if links else result.withColumn("component", F.col("same"))
+    result = _with_component(signed.drop("bands"), groups)
     smallest = result.filter("component is not null").groupBy("component").agg(F.min("key").alias("smallest"))
     component = F.when(F.col("same").isNotNull() & F.col("key").isNotNull(), F.col("smallest")).otherwise(F.col("key"))
     kept = component.eqNullSafe(F.col("key"))
