@@ -20,5 +20,5 @@ def test_scale_settings_grow_with_the_input():
     small = scale_settings(10 * 1024**3, 8)
     huge = scale_settings(100 * 1024**4, 8000)
     assert int(small["spark.sql.shuffle.partitions"]) == 16
-    assert int(huge["spark.sql.shuffle.partitions"]) == 32000
+    assert int(huge["spark.sql.shuffle.partitions"]) == 100 * 1024
     assert huge["spark.sql.adaptive.skewJoin.enabled"] == "true"

@@ -4,7 +4,9 @@ import pytest
 
 from flows import flows_df
 from tradelens import jobs
-from tradelens.sinks.warehouse import latest_version, publish_table, switch_tables, write_version
+from tradelens.plans.pipeline import read_stored_flows, refresh_country_summary
+from tradelens.plans.summaries import trade_summary_per_country
+from tradelens.sinks.warehouse import latest_version, publish_table, switch_tables, write_flows, write_version
 from tradelens.sources.releases import RunError
 
 
@@ -51,3 +53,17 @@ def test_unknown_revision_stops_a_job_before_it_publishes(spark, data_dir):
     with pytest.raises(RunError):
         jobs.trade_summary_per_country(spark, root, revision="hs17")
     assert spark.table("trade_summary_per_country").count() == rows
+
+
+def test_refreshed_summary_keeps_other_years_when_a_new_year_is_null(spark, tmp_path):
+    store = str(tmp_path / "flows")
+    countries = spark.createDataFrame([("1", "One"), ("2", "Two")], "country_code string, country_name string")
+    stored = [(1, 2, "p", 5.0, None, 2020), (1, 2, "p", 7.0, None, 2021), (2, 1, "p", 9.0, None, None)]
+    write_flows(flows_df(spark, stored), store)
+    publish_table(trade_summary_per_country(read_stored_flows(spark, store), countries), "summary_with_null_year")
+    new = flows_df(spark, [(1, 2, "p", 70.0, None, 2021), (1, 2, "p", 3.0, None, None)])
+    published = spark.table("summary_with_null_year")
+    got = refresh_country_summary(spark, published, new, store, countries, "summary_with_null_year")
+    full = trade_summary_per_country(read_stored_flows(spark, store), countries)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, full.collect()))
+    assert {r["year"] for r in got.collect()} == {0, 2020, 2021}

@@ -21,6 +21,7 @@ from tradelens.plans import summaries
 from tradelens.sinks.warehouse import (
     latest_version,
     new_version,
+    publish_table,
     replace_years,
     switch_tables,
     write_flows,
@@ -308,11 +309,11 @@ def refresh_country_summary(
     checkpointed first, since the published rows it keeps are read from the
     table being replaced.
     """
-    years = [r["year"] for r in new_flows.select("year").distinct().collect()]
+    # Published rows show a NULL year as 0.
+    shown_year = F.coalesce(F.col("year"), F.lit(0))
+    years = [r["year"] for r in new_flows.select(shown_year.alias("year")).distinct().collect()]
     refreshed = replace_year_partitions(spark, new_flows, store_path)
-    recomputed = summaries.trade_summary_per_country(
-        refreshed.where(F.col("year").isin(years)), countries
-    )
+    recomputed = summaries.trade_summary_per_country(refreshed.where(shown_year.isin(years)), countries)
     untouched = published.where(~F.col("year").isin(years))
     result = untouched.unionByName(recomputed)
     if table is None:

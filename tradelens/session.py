@@ -18,16 +18,15 @@ def scale_settings(input_bytes: int, cores: int) -> dict[str, str]:
     `cores` executor cores.
 
     Scan splits of 512 MB keep the task count of a 100 TB scan near 200,000.
-    The initial shuffle width is one reducer per GB of input, between 2 and 4
-    per core: shuffles here follow partial aggregation, which shrinks the
-    data, and the shuffle's block count grows with mappers x reducers, so
-    the width is capped by the cores. Adaptive execution then merges small
+    The initial shuffle width is one reducer per GB of input, and at least 2
+    per core, so a task's share stays the same at every size, also where a
+    shuffle moves whole lines. Adaptive execution then merges small
     reducer partitions, splits skewed join partitions and turns joins with
     small sides into broadcasts at run time. Stream state lives in RocksDB,
     off the JVM heap.
     """
     split = 512 * 1024 * 1024
-    reducers = max(2 * cores, min(4 * cores, input_bytes // (1024 * 1024 * 1024)))
+    reducers = max(2 * cores, input_bytes // (1024 * 1024 * 1024))
     return {
         "spark.sql.files.maxPartitionBytes": str(split),
         "spark.sql.shuffle.partitions": str(int(reducers)),
