@@ -42,5 +42,7 @@ def safe_ratio(numerator: Column, denominator: Column) -> Column:
 
 
 def relative_difference(a: Column, b: Column, tolerance: float = 1e-9) -> Column:
-    """True when |a - b| exceeds `tolerance` times the larger magnitude."""
-    return F.abs(a - b) > F.lit(tolerance) * F.greatest(F.abs(a), F.abs(b))
+    """True when |a - b| exceeds `tolerance` times the larger magnitude. An
+    infinity equals itself and differs from all else."""
+    largest = F.greatest(F.abs(a), F.abs(b))
+    return (a != b) & ((largest == float("inf")) | (F.abs(a - b) > F.lit(tolerance) * largest))
