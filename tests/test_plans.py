@@ -45,7 +45,7 @@ def test_year_filter_prunes_store_partitions(spark, data_dir, tmp_path):
     assert "PartitionFilters: [isnotnull(year" in plan(df)
 
 
-def test_lookups_above_the_bound_join_by_shuffle_with_the_same_rows(spark, data_dir):
+def test_lookups_too_large_to_broadcast_give_the_same_rows(spark, data_dir):
     from tradelens.operators.lookups import decode_countries, decode_products
     from tradelens.operators.totals import product_trade_totals
     from tradelens.sources.tables import read_product_codes
@@ -57,7 +57,7 @@ def test_lookups_above_the_bound_join_by_shuffle_with_the_same_rows(spark, data_
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        large = decode_products(decode_countries(totals, countries, max_rows=10), products, max_rows=10)
+        large = decode_products(decode_countries(totals, countries), products)
         assert "BroadcastExchange" not in plan(large)
         assert sorted(map(repr, large.collect())) == small
     finally:

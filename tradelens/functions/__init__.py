@@ -1,25 +0,0 @@
-"""Column expressions: CSV parsing, value hygiene and code handling."""
-
-from tradelens.functions.codes import country_key, hs_chapter, product_label
-from tradelens.functions.csv import (
-    csv_fields,
-    field,
-    parse_double,
-    parse_int,
-    unquote,
-)
-from tradelens.functions.values import is_number, safe_ratio, zero_if_missing
-
-__all__ = [
-    "country_key",
-    "csv_fields",
-    "field",
-    "hs_chapter",
-    "is_number",
-    "parse_double",
-    "parse_int",
-    "product_label",
-    "safe_ratio",
-    "unquote",
-    "zero_if_missing",
-]

@@ -32,10 +32,6 @@ def csv_fields(line: Column) -> Column:
     )
 
 
-def field_count(line: Column) -> Column:
-    return F.size(csv_fields(line))
-
-
 def unquote(raw: Column) -> Column:
     """RFC 4180 field value: enclosing quotes dropped, doubled quotes undone.
 

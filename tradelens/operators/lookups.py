@@ -1,9 +1,7 @@
 """Decoding codes into names and labels with the small lookup tables.
 
-Lookups are bounded by the nomenclature (a few hundred countries, a few
-thousand products per revision), not by the flow volume, so they are
-broadcast to the join. The bound is still checked at run time: a lookup above
-`max_rows` is joined with a shuffle instead.
+Spark chooses how to join them by their size: code lists are small and are
+broadcast, larger ones are shuffled.
 
 Lookups are not deduplicated: a code listed k times yields k result rows,
 and a code missing from the lookup yields one row with a NULL name.
@@ -17,21 +15,6 @@ from pyspark.sql import functions as F
 
 from tradelens.functions.codes import country_key, product_label
 
-# Largest lookup, in rows, that is broadcast to a join.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def broadcast_if_bounded(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """`lookup` marked for broadcast when it has at most `max_rows` rows."""
-    if lookup.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(lookup)
-    return lookup
-
-
-def project_lookup(lookup: DataFrame, key: str, label: str, key_alias: str) -> DataFrame:
-    """Only the key, renamed to the fact's name, and the label."""
-    return lookup.select(F.col(key).alias(key_alias), F.col(label))
-
 
 def country_names(countries: DataFrame) -> DataFrame:
     """(country_key INT, country_name) from (country_code, country_name)."""
@@ -54,14 +37,13 @@ def decode_countries(
     code_col: str = "country",
     name_col: str = "country",
     keep_code: bool = False,
-    max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Left join of `df` with the country names on the integer code.
 
     The name is appended as the last column `name_col`; the code column is
     dropped unless `keep_code`.
     """
-    names = broadcast_if_bounded(country_names(countries), max_rows)
+    names = country_names(countries)
     joined = df.join(names, df[code_col] == names["_country_key"], "left")
     kept = [df[c] for c in df.columns if keep_code or c != code_col]
     return joined.select(*kept, names["country_name"].alias(name_col))
@@ -72,10 +54,9 @@ def decode_products(
     products: DataFrame,
     code_col: str = "product",
     keep_code: bool = False,
-    max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Left join of `df` with product labels on the exact product text."""
-    labels = broadcast_if_bounded(product_labels(products), max_rows)
+    labels = product_labels(products)
     joined = df.join(labels, df[code_col] == labels["_product_code"], "left")
     kept = [df[c] for c in df.columns if keep_code or c != code_col]
     return joined.select(*kept, labels["HS_code"])

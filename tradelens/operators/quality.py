@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tradelens.functions.codes import country_key
 from tradelens.functions.values import is_number, relative_difference, zero_if_missing
-from tradelens.operators.lookups import broadcast_if_bounded
 from tradelens.operators.totals import by_direction
 
 
@@ -31,7 +30,7 @@ def unknown_codes(flows: DataFrame, countries: DataFrame, products: DataFrame) -
     )
     # One table of known keys for both kinds, matched on (kind, text): country
     # codes as the integers they read as, products as exact text.
-    known = broadcast_if_bounded(
+    known = (
         countries.select(
             F.lit("country").alias("_kind"),
             country_key(F.col("country_code")).cast("string").alias("_key"),
