@@ -19,6 +19,12 @@ def _record(docs: DataFrame) -> Column:
     return F.struct(*[docs[name] for name in docs.columns])
 
 
+def _numbered(docs: DataFrame, name: str) -> DataFrame:
+    """(row, record) with a number for each row. They are written down, as Spark
+    may split the files differently, and so number them anew, at each reading."""
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), _record(docs).alias("record")), name)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leaves out the documents that more likely than not are toxic."""
     scores = jobs.toxicity_scores(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), _record(docs))
@@ -27,8 +33,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each near-duplicate group."""
-    row = F.monotonically_increasing_id()
-    rows = docs.select(row.alias("row"), _record(docs).alias("record"))
+    rows = _numbered(docs, "near-duplicates-rows")
     # A document without an id only stands for its group if no other can.
     place = F.struct(F.col("record.doc_id").isNull().alias("nameless"), "record.doc_id", "row")
     groups = near_duplicates.group_near_duplicates(rows.select(place.alias("place"), "record.text"), key="place")
@@ -38,9 +43,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leaves out the documents of which a twentieth or more is benchmark text."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    row = F.struct(F.monotonically_increasing_id().alias("row"), *[docs[name] for name in docs.columns])
-    found = jobs.contamination(docs.select(row.alias("record"), "text"), benchmark, "record")
-    return found.filter(~F.col("contaminated")).select([f"record.{name}" for name in docs.columns])
+    rows = _numbered(docs, "contamination-rows")
+    place = F.struct("row", "record").alias("place")
+    found = jobs.contamination(rows.select(place, "record.text"), benchmark, "place")
+    return found.filter(~F.col("contaminated")).select("place.record.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,4 +1,10 @@
+import itertools
+
+import pytest
+from pyspark.sql import DataFrameWriter
+
 import corpus_pipeline
+from tradelens.llm import decontamination
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -47,3 +53,42 @@ def test_empty_tables_pass_through(spark, data_dir, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         spark.read.parquet(f"{root}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+@pytest.fixture()
+def regrouped_files(spark, monkeypatch):
+    """Each table written changes how many files the next readers take as one
+    partition, as Spark does when executors come and go."""
+    write = DataFrameWriter.parquet
+    partitions = itertools.cycle(["1", "64"])
+
+    def write_and_regroup(self, *args, **options):
+        write(self, *args, **options)
+        spark.conf.set("spark.sql.files.minPartitionNum", next(partitions))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_regroup)
+    yield
+    spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
+def _write_documents(spark, folder, texts):
+    rows = [(n, text, "en", "a", len(text)) for n, text in enumerate(texts)]
+    spark.createDataFrame(rows, SCHEMA).repartition(6, "doc_id").write.parquet(f"{folder}/documents.parquet")
+    return spark.read.parquet(f"{folder}/documents.parquet")
+
+
+def test_near_duplicates_are_found_when_files_are_regrouped(spark, tmp_path, regrouped_files):
+    texts = [" ".join(f"{name} {n}" for n in range(30)) for name in ("gull", "tern", "gull", "heron", "tern", "crane")]
+    docs = _write_documents(spark, tmp_path, texts)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 3, 5]
+
+
+def test_long_benchmarks_are_found_when_files_are_regrouped(spark, tmp_path, monkeypatch, regrouped_files):
+    monkeypatch.setattr(decontamination, "WORDS_PER_PASS", 20)
+    items = [" ".join(f"{name} {n}" for n in range(10)) for name in ("gull", "tern", "heron")]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = _write_documents(spark, tmp_path, [*items, "crane", "stork", "egret"])
+    kept = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))
+    assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 5]
