@@ -19,6 +19,9 @@ def letters(spark):
         ("s t u p i d", "stupid"),
         ("loooooser", "loser"),
         ("$tup1d rain", "stupid rain"),
+        ("1d107", "idiot"),
+        ("an idio7 here", "an idiot here"),
+        ("worthle$$, a$$!", "worthless, ass!"),
         ("they said&&& so###", "they said&&& so###"),
         ("", ""),
     ],
@@ -27,6 +30,13 @@ def test_disguised_words_are_restored(letters, noisy, plain):
     assert toxicity.restore(noisy, letters) == plain
 
 
+# Insults made up for the test.
+@pytest.mark.parametrize("text", ["so worthle$$", "an idio7!", "idiot7", "idiot!!1", "i d i o 7", "i d i o t !"])
+def test_signs_after_a_word_do_not_hide_it(letters, text):
+    model = toxicity.ToxicityModel(letters, {"idiot": 6.0, "worthless": 6.0}, -3.0)
+    assert model.score(text) > 0.9 > 0.1 > model.score("fine rain 7 $$ !")
+
+
 def test_held_out_accuracy(spark, data_dir):
     root = f"{data_dir}/sf0.1"
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic")

@@ -40,11 +40,13 @@ LOOKALIKES = {
 }
 
 _SIGN = r"0-9@$!|+*"
+# Signs that may be punctuation after a word.
+_PUNCTUATION = "!|+*"
 _SUSPICIOUS = re.compile(
     # single letters and signs with separators between them
     rf"(?<![^\W_])(?:[a-z{_SIGN}][ ._\-]){{3,}}[a-z{_SIGN}](?![^\W_])"
-    # signs between letters or before them, or a letter three times in a row
-    rf"|(?<![a-z{_SIGN}])(?=[a-z]*(?:[{_SIGN}]+[a-z]|([a-z])\1\1))[a-z{_SIGN}]*[a-z]"
+    # signs before, between or after letters, or a letter three times in a row
+    rf"|(?<![a-z{_SIGN}])(?=[{_SIGN}]+[a-z]|[a-z]+[{_SIGN}]|[a-z]*([a-z])\1\1)[a-z{_SIGN}]+"
 )
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -98,15 +100,21 @@ def _spellings(sign: str, times: int) -> list[str]:
 
 
 def restore_word(noisy: str, model: np.ndarray) -> str:
-    """The likeliest plain spelling of a disguised word."""
+    """The likeliest plain spelling of a disguised word. Signs such as ! at its
+    end may also be punctuation, and then stay."""
     paths = {(0, 0, 0): (0.0, "")}
-    letters_only = (sign for sign in noisy if sign not in " ._-")
+    letters_only = "".join(sign for sign in noisy if sign not in " ._-")
+    left, at_end = len(letters_only), len(letters_only) - len(letters_only.rstrip(_PUNCTUATION))
     for sign, run in groupby(letters_only):
+        times = sum(1 for _ in run)
+        spellings = [(spelling, [ord(letter) - 96 for letter in spelling]) for spelling in _spellings(sign, times)]
+        if left <= at_end:
+            spellings.append((sign * times, [0]))
+        left -= times
         longer: dict[tuple[int, int, int], tuple[float, str]] = {}
-        for spelling in _spellings(sign, sum(1 for _ in run)):
+        for spelling, symbols in spellings:
             for state, (score, plain) in paths.items():
-                for letter in spelling:
-                    symbol = ord(letter) - 96
+                for symbol in symbols:
                     score += float(model[(*state, symbol)])
                     state = (*state[1:], symbol)
                 if state not in longer or longer[state][0] < score:
@@ -115,19 +123,40 @@ def restore_word(noisy: str, model: np.ndarray) -> str:
     return max((score + float(model[(*state, 0)]), plain) for state, (score, plain) in paths.items())[1]
 
 
-def restore(text: str, model: np.ndarray, known: dict[str, str] | None = None) -> str:
-    """`text` in lower case with its disguised words in plain letters."""
-    known = {} if known is None else known
-
-    def plain(found: re.Match) -> str:
+def _readings(text: str, model: np.ndarray, known: dict[str, tuple[str, str]]) -> tuple[str, str]:
+    """`text` in lower case with its disguised words in plain letters: as is
+    likeliest, and with all signs after a word's last letter left as they are."""
+    text = text.lower()
+    likely, careful, end = [], [], 0
+    for found in _SUSPICIOUS.finditer(text):
         noisy = found[0]
         if noisy not in known:
             if len(known) > 100_000:
                 known.clear()
-            known[noisy] = restore_word(noisy, model)
-        return known[noisy]
+            word = noisy.rstrip("0123456789@$!|+* ._-")
+            plain = restore_word(noisy, model)
+            known[noisy] = plain, restore_word(word, model) + noisy[len(word) :] if word != noisy else plain
+        between = text[end : found.start()]
+        likely += between, known[noisy][0]
+        careful += between, known[noisy][1]
+        end = found.end()
+    return "".join(likely) + text[end:], "".join(careful) + text[end:]
+
+
+def restore(text: str, model: np.ndarray) -> str:
+    """`text` in lower case with its disguised words in plain letters."""
+    return _readings(text, model, {})[0]
+
 
-    return _SUSPICIOUS.sub(plain, text.lower())
+def restored_words(text: str, model: np.ndarray, known: dict[str, tuple[str, str]] | None = None) -> set[str]:
+    """The distinct words of `text`, disguised ones in plain letters.
+
+    Signs after a word can belong to it, as in `idio7`, or not, as in `idiot7`.
+    Letters alone don't tell, so the words of both readings count. `known`
+    keeps what was restored for later texts.
+    """
+    readings = set(_readings(text, model, {} if known is None else known))
+    return {word for reading in readings for word in _WORD.findall(reading)}
 
 
 @dataclass
@@ -139,8 +168,8 @@ class ToxicityModel:
     weights: dict[str, float] = field(default_factory=dict)
     base: float = 0.0
 
-    def score(self, text: str, known: dict[str, str] | None = None) -> float:
-        words = self.weights.keys() & set(_WORD.findall(restore(text, self.letters, known)))
+    def score(self, text: str, known: dict[str, tuple[str, str]] | None = None) -> float:
+        words = self.weights.keys() & restored_words(text, self.letters, known)
         odds = self.base + sum(sorted(self.weights[word] for word in words))
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, odds))))
 
@@ -149,9 +178,9 @@ def _with_words(docs: DataFrame, letters: np.ndarray) -> DataFrame:
     """(label, words): the distinct words of each restored text."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, str] = {}
+        known: dict[str, tuple[str, str]] = {}
         for batch in portions(batches):
-            words = [sorted(set(_WORD.findall(restore(t, letters, known)))) for t in batch.column("text").to_pylist()]
+            words = [sorted(restored_words(t, letters, known)) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("label"), pa.array(words, pa.list_(pa.string()))], ["label", "words"]
             )
@@ -209,7 +238,7 @@ def score(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str
     source = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, str] = {}
+        known: dict[str, tuple[str, str]] = {}
         for batch in portions(batches):
             scores = [model.score(content, known) for content in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(scores, pa.float64())], ["key", "score"])
