@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tradelens import jobs
-from tradelens.operators.network import trade_edges
+from tradelens.operators.network import economic_complexity, trade_edges
 from tradelens.sources.tables import read_trade_flows
 
 
@@ -111,13 +111,12 @@ def test_clusters_cover_every_basket_once(spark, data_dir):
     }
 
 
-def test_distributed_pagerank_matches_the_exact_solve(spark, data_dir):
-    from tradelens.operators.network import trade_network_pagerank
-
-    # A lower damping factor converges in fewer steps; the code path is the same.
-    flows = read_trade_flows(spark, f"{data_dir}/sf0.001").where(F.col("year").isin(2019, 2020))
-    exact = {(r["year"], r["country"]): r["score"] for r in trade_network_pagerank(flows, 0.5).collect()}
-    iterated = {(r["year"], r["country"]): r["score"] for r in trade_network_pagerank(flows, 0.5, max_cells=0).collect()}
-    assert exact.keys() == iterated.keys() and exact
-    for key, value in exact.items():
-        assert math.isclose(iterated[key], value, rel_tol=1e-6)
+def test_complexity_of_a_year_with_many_cells(spark):
+    # Country c exports products 0 to c, each cell repeated to make a long year.
+    cells = [(c, p) for c in range(4) for p in range(c + 1)]
+    small = spark.createDataFrame(cells, "country int, product int").selectExpr("2020 year", "country", "product", "1.0D rca")
+    large = small.join(spark.range(2_000_001).select())
+    expected = {r.country: r.eci for r in economic_complexity(small).collect()}
+    scores = {r.country: r.eci for r in economic_complexity(large).collect()}
+    assert scores.keys() == expected.keys() == {0, 1, 2, 3}
+    assert all(math.isclose(scores[c], expected[c], abs_tol=1e-9) for c in scores)

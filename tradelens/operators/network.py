@@ -6,9 +6,6 @@ country-by-country edge list (PageRank) or a country-by-product 0/1 matrix
 at most countries^2 edges and countries x products cells per year, whatever
 the number of flows. Each year's reduced matrix is then solved exactly with
 numpy inside `applyInPandas`, one year per group, years in parallel.
-`max_cells` guards the bound: a PageRank year above it is iterated on the
-cluster instead; a complexity year above it fails loudly rather than
-exhausting a task's memory.
 """
 
 from __future__ import annotations
@@ -23,15 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradelens.functions.values import all_not_null, is_finite
-from tradelens.session import checkpoint_root
 
 # Functions that run on executors travel with the tasks, so executors need
 # no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Largest reduced matrix (edges or country-product cells) solved per year.
-MAX_CELLS_PER_YEAR = 20_000_000
-
 _SCORE_SCHEMA = T.StructType(
     [
         T.StructField("year", T.IntegerType()),
@@ -60,10 +53,8 @@ def trade_edges(flows: DataFrame) -> DataFrame:
     return kept.groupBy("year", "exporter", "importer").agg(F.sum("value").alias("weight"))
 
 
-def _pagerank_year(edges: pd.DataFrame, damping: float, max_cells: int) -> pd.DataFrame:
+def _pagerank_year(edges: pd.DataFrame, damping: float) -> pd.DataFrame:
     year = int(edges["year"].iloc[0])
-    if len(edges) > max_cells:
-        raise ValueError(f"year {year}: {len(edges)} edges exceed the per-year bound {max_cells}")
     nodes = np.union1d(edges["exporter"].to_numpy(), edges["importer"].to_numpy())
     n = len(nodes)
     src = np.searchsorted(nodes, edges["exporter"].to_numpy())
@@ -79,107 +70,20 @@ def _pagerank_year(edges: pd.DataFrame, damping: float, max_cells: int) -> pd.Da
     return pd.DataFrame({"year": year, "country": nodes.astype("int32"), "score": scores})
 
 
-def trade_network_pagerank(
-    flows: DataFrame, damping: float = 0.85, max_cells: int = MAX_CELLS_PER_YEAR
-) -> DataFrame:
+def trade_network_pagerank(flows: DataFrame, damping: float = 0.85) -> DataFrame:
     """PageRank of each country in its year's value-weighted trade network.
 
-    Years with at most `max_cells` edges are solved exactly in one task each
-    (a linear solve, not a truncated iteration). Larger years, if any, are
-    iterated on the cluster by `distributed_pagerank` until the scores stop
-    moving. Countries without exports spread their score evenly.
-    """
-    checkpoint_root(flows.sparkSession)
-    edges = trade_edges(flows).checkpoint(eager=True)
-    sizes = edges.groupBy("year").count().collect()
-    large = [r["year"] for r in sizes if r["count"] > max_cells]
-    small_edges = edges.where(~F.col("year").isin(large)) if large else edges
-    exact = small_edges.groupBy("year").applyInPandas(
-        lambda pdf: _pagerank_year(pdf, damping, max_cells), schema=_SCORE_SCHEMA
-    )
-    if not large:
-        return exact
-    return exact.unionByName(distributed_pagerank(edges.where(F.col("year").isin(large)), damping))
-
-
-def distributed_pagerank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-11,
-    max_iterations: int = 1000,
-    check_every: int = 5,
-) -> DataFrame:
-    """PageRank by power iteration on DataFrames, for graphs of any size.
-
-    `edges` is (year, exporter, importer, weight). Each step joins the scores
-    with the out-weight-normalised edges, sums them per destination, and adds
-    the teleport and dangling mass. The scores are checkpointed at every
-    step, which cuts the lineage; every `check_every` steps the largest
-    change is measured, and iteration stops once it is below `tolerance`.
+    Each year is solved exactly in one task (a linear solve, not a truncated
+    iteration). Countries without exports spread their score evenly.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    d = F.lit(damping)
-    out_weight = edges.groupBy("year", "exporter").agg(F.sum("weight").alias("_out"))
-    links = (
-        edges.join(out_weight, ["year", "exporter"])
-        .select("year", F.col("exporter").alias("src"), F.col("importer").alias("dst"),
-                (F.col("weight") / F.col("_out")).alias("p"))
-        .checkpoint(eager=True)
-    )
-    nodes = (
-        edges.select("year", F.col("exporter").alias("node"))
-        .unionByName(edges.select("year", F.col("importer").alias("node")))
-        .distinct()
+    return trade_edges(flows).groupBy("year").applyInPandas(
+        lambda pdf: _pagerank_year(pdf, damping), schema=_SCORE_SCHEMA
     )
-    sizes = nodes.groupBy("year").agg(F.count(F.lit(1)).cast("double").alias("_n"))
-    senders = out_weight.select("year", F.col("exporter").alias("node"), F.lit(True).alias("_sends"))
-    base = (
-        nodes.join(sizes, "year")
-        .join(senders, ["year", "node"], "left")
-        .select("year", "node", "_n", F.coalesce(F.col("_sends"), F.lit(False)).alias("_sends"))
-        .checkpoint(eager=True)
-    )
-    scores = base.select("year", "node", "_n", "_sends", (F.lit(1.0) / F.col("_n")).alias("score"))
-    scores = scores.checkpoint(eager=True)
-    for step in range(1, max_iterations + 1):
-        incoming = (
-            links.join(scores.select("year", F.col("node").alias("src"), "score"), ["year", "src"])
-            .groupBy("year", F.col("dst").alias("node"))
-            .agg(F.sum(F.col("score") * F.col("p")).alias("_in"))
-        )
-        dangling = scores.where(~F.col("_sends")).groupBy("year").agg(F.sum("score").alias("_dangling"))
-        nxt = (
-            scores.select("year", "node", "_n", "_sends", F.col("score").alias("_old"))
-            .join(incoming, ["year", "node"], "left")
-            .join(dangling, "year", "left")
-            .select(
-                "year",
-                "node",
-                "_n",
-                "_sends",
-                "_old",
-                ((F.lit(1.0) - d) / F.col("_n")
-                 + d * (F.coalesce(F.col("_in"), F.lit(0.0))
-                        + F.coalesce(F.col("_dangling"), F.lit(0.0)) / F.col("_n"))).alias("score"),
-            )
-        )
-        # Each step reads the previous scores three times; checkpointing every
-        # step keeps the plan one step deep.
-        nxt = nxt.checkpoint(eager=True)
-        scores = nxt.drop("_old")
-        if step % check_every == 0:
-            change = nxt.agg(F.max(F.abs(F.col("score") - F.col("_old")))).collect()[0][0]
-            if change is None or change < tolerance:
-                break
-    return scores.select("year", F.col("node").cast("int").alias("country"), "score")
-
-
-def _eci_year(cells: pd.DataFrame, max_cells: int, tolerance: float = 1e-9) -> pd.DataFrame:
+
+
+def _eci_year(cells: pd.DataFrame, tolerance: float = 1e-9) -> pd.DataFrame:
     year = int(cells["year"].iloc[0])
     empty = pd.DataFrame({"year": pd.Series(dtype="int32"), "country": pd.Series(dtype="int32"), "eci": pd.Series(dtype=float)})
-    if len(cells) > max_cells:
-        raise ValueError(f"year {year}: {len(cells)} cells exceed the per-year bound {max_cells}")
     countries, c_idx = np.unique(cells["country"].to_numpy(), return_inverse=True)
     _, p_idx = np.unique(cells["product"].to_numpy(), return_inverse=True)
     if len(countries) < 2:
@@ -207,13 +111,11 @@ def _eci_year(cells: pd.DataFrame, max_cells: int, tolerance: float = 1e-9) -> p
     return pd.DataFrame({"year": year, "country": countries.astype("int32"), "eci": eci})
 
 
-def economic_complexity(rca: DataFrame, max_cells: int = MAX_CELLS_PER_YEAR) -> DataFrame:
+def economic_complexity(rca: DataFrame) -> DataFrame:
     """Economic complexity index per year and country from RCA >= 1 exports.
 
     `rca` has (year, country, product, rca); cells with rca of at least 1 form
     the 0/1 country-product matrix of each year.
     """
     cells = rca.where(F.col("rca") >= 1).select("year", "country", "product")
-    return cells.groupBy("year").applyInPandas(
-        lambda pdf: _eci_year(pdf, max_cells), schema=_ECI_SCHEMA
-    )
+    return cells.groupBy("year").applyInPandas(lambda pdf: _eci_year(pdf), schema=_ECI_SCHEMA)
