@@ -15,6 +15,7 @@ from tradelens.llm import (
     personal_data,
     repeated_passages,
     sharding,
+    spelling_variants,
     token_counts,
     toxicity,
     vector_search,
@@ -146,3 +147,11 @@ def find_nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 
     vectors = _table(spark, root, "embeddings").select("vec_id", F.transform("embedding", steps).alias("vector"))
     return vector_search.search(vectors.filter("vec_id % 50 = 0"), vectors, NEIGHBOURS)
+
+
+def group_spelling_variants(docs: DataFrame) -> DataFrame:
+    """Each word of the documents with the common word that it may be a
+    misspelling of."""
+    return spelling_variants.group_spelling_variants(docs).select(
+        "word", "n", "n_near", "form", "form_n", "root"
+    )
