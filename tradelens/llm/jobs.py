@@ -16,12 +16,13 @@ from tradelens.llm import (
     repeated_passages,
     sharding,
     spelling_variants,
+    token_alignment,
     token_counts,
     toxicity,
     vector_search,
     warc,
 )
-from tradelens.llm.storage import new_folder
+from tradelens.llm.storage import new_folder, stored
 
 CONTEXT_TOKENS = 1024
 SHARDS = 40
@@ -155,3 +156,16 @@ def group_spelling_variants(docs: DataFrame) -> DataFrame:
     return spelling_variants.group_spelling_variants(docs).select(
         "word", "n", "n_near", "form", "form_n", "root"
     )
+
+
+def align_document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how usual
+    its links between them are in the corpus."""
+    aligned = token_alignment.align_tokens(
+        _table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    )
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    scored = token_alignment.score_links(stored(aligned.withColumn("groups", digest), "aligned"))
+    return scored.select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256")
+    )
