@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tradelens.llm import (
     byte_bpe,
+    chat_format,
     decontamination,
     near_duplicates,
     personal_data,
@@ -169,3 +170,24 @@ def align_document_tokens(spark: SparkSession, root: str) -> DataFrame:
     return scored.select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256")
     )
+
+
+def format_conversations(rows: DataFrame) -> DataFrame:
+    """Conversations, given as a row for each turn, in one chat template: what can
+    be read back from the result, and how much of it is to be learnt."""
+    pieces = chat_format.format_chats(chat_format.gather_messages(rows)).select("conv_id", "pieces")
+    written = pieces.select(
+        "conv_id",
+        chat_format.training_text(F.col("pieces")).alias("formatted"),
+        chat_format.learnt_text(F.col("pieces")).alias("learnt"),
+    )
+    read = written.withColumn("turns", chat_format.read_turns(F.col("formatted")))
+    said = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(said, ""), 256).alias("turns_sha256"),
+        F.length("learnt").cast("long").alias("loss_chars"),
+        F.sha2("learnt", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
