@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from tradelens.llm.storage import stored
-from tradelens.llm.token_alignment import Aligner, align_tokens, score_links, shared_cuts
+from tradelens.llm.token_alignment import Aligner, align_tokens, score_links, shared_ends
 
 FILES = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
 
@@ -39,7 +39,7 @@ def ends(parts):
 
 def plain_alignment(aligner, text):
     """The groups of a text tokenised at once, with every byte tried as a cut."""
-    ids = aligner.tokens(f" {text}") if text else None
+    ids = next(aligner.tokens([f" {text}"])) if text else None
     if ids is None:
         return [], [], []
     a, b = ids
@@ -58,7 +58,7 @@ def test_cuts_are_the_common_ends():
     for _ in range(300):
         last = rng.randint(1, 60)
         a, b = (sorted({*rng.sample(range(1, last + 1), rng.randint(0, last)), last}) for _ in range(2))
-        assert shared_cuts(a, b) == sorted(set(a) & set(b))
+        assert [a[i] for i, _ in shared_ends(a, b)] == [b[i] for _, i in shared_ends(a, b)] == sorted(set(a) & set(b))
 
 
 def test_alignment_equals_that_of_texts_tokenised_at_once(spark, aligner):
@@ -80,17 +80,18 @@ def test_alignment_equals_that_of_texts_tokenised_at_once(spark, aligner):
 
 
 def test_texts_that_a_tokenizer_changes_have_no_tokens(aligner):
-    assert aligner.align("a ▁ b") == (0, 0, 0, "", Counter())
-    assert aligner.align("") == (0, 0, 0, "", Counter())
+    found = aligner.align(["a ▁ b", "", "a b"])
+    assert found.n_a == found.n_b == found.n_groups == [0, 0, 2]
+    assert found.groups[:2] == ["", ""] and found.n_different.tolist() == [0, 0, 2]
 
 
 def test_words_of_documents_align_as_whole_texts(spark, data_dir, aligner):
     for row in spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").limit(60).collect():
         a, b, groups = plain_alignment(aligner, row.text[:3000])
-        n_a, n_b, n_groups, written, links = aligner.align(row.text[:3000])
-        assert (n_a, n_b, n_groups) == (len(a), len(b), len(groups))
-        assert written == ";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups)
-        assert links.total() == n_groups
+        found = aligner.align([row.text[:3000]])
+        assert (found.n_a, found.n_b, found.n_groups) == ([len(a)], [len(b)], [len(groups)])
+        assert found.groups[0] == ";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups)
+        assert found.times.sum() == len(groups)
 
 
 def test_empty_table(spark):

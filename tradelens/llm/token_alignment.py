@@ -15,9 +15,9 @@ from __future__ import annotations
 import os
 import re
 from bisect import bisect_left
-from collections import Counter
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,43 +25,66 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-REMEMBERED_WORDS = 300_000
+from tradelens.llm.batches import portions
+
+REMEMBERED_WORDS = 150_000
 # Different links of the documents that are scored together.
 BLOCK_LINKS = 1_000_000
 
 SPACE = "▁"
-_IDS = 1 << 32
-
-Group = tuple[list[int], list[int]]
-
-
-def common_end(a: list[int], b: list[int], middle: int) -> int | None:
-    """The byte nearest to `middle` at which both lists of token ends have one."""
-    right = bisect_left(a, middle)
-    left = right - 1
-    while left >= 0 or right < len(a):
-        if right == len(a) or left >= 0 and middle - a[left] <= a[right] - middle:
-            end, left = a[left], left - 1
-        else:
-            end, right = a[right], right + 1
-        at = bisect_left(b, end)
-        if at < len(b) and b[at] == end:
-            return end
+# A link is the id of its a token times this, plus that of its b token.
+_IDS = 1 << 24
+# Texts aligned at once. Their numbers go before links, in 15 bits.
+_TEXTS = 256
+
+
+def common_end(a: list[int], b: list[int], in_a: range, in_b: range) -> tuple[int, int] | None:
+    """Where both lists of token ends, within these ranges, have the same byte:
+    the one nearest to the middle of a's range."""
+    middle = (in_a.start + in_a.stop) // 2
+    for step in range(len(in_a)):
+        at = middle - (step + 1) // 2 if step % 2 else middle + step // 2
+        found = bisect_left(b, a[at], in_b.start, in_b.stop)
+        if found < in_b.stop and b[found] == a[at]:
+            return at, found
     return None
 
 
-def shared_cuts(a: list[int], b: list[int]) -> list[int]:
-    """The bytes at which tokens of both tokenizers end, of two lists of token
-    ends that have their last in common."""
-    cuts, parts = a[-1:], [(a[:-1], b[:-1], 0, a[-1])] if a else []
+def shared_ends(a: list[int], b: list[int]) -> list[tuple[int, int]]:
+    """Where tokens of both tokenizers end at the same byte, as places in two lists
+    of token ends that have their last in common."""
+    ends, parts = [(len(a) - 1, len(b) - 1)], [(range(len(a) - 1), range(len(b) - 1))]
     while parts:
-        a, b, low, high = parts.pop()
-        cut = common_end(a, b, (low + high) // 2) if len(a) <= len(b) else common_end(b, a, (low + high) // 2)
-        if cut is not None:
-            at_a, at_b = bisect_left(a, cut), bisect_left(b, cut)
-            cuts.append(cut)
-            parts += [(a[:at_a], b[:at_b], low, cut), (a[at_a + 1 :], b[at_b + 1 :], cut, high)]
-    return sorted(cuts)
+        in_a, in_b = parts.pop()
+        if in_a and in_b and (end := common_end(a, b, in_a, in_b)):
+            ends.append(end)
+            at_a, at_b = end
+            parts.append((range(in_a.start, at_a), range(in_b.start, at_b)))
+            parts.append((range(at_a + 1, in_a.stop), range(at_b + 1, in_b.stop)))
+    return sorted(ends)
+
+
+class Word(NamedTuple):
+    """How many tokens a word has, its groups written out, and for each group the
+    link between its last tokens."""
+
+    n_a: int
+    n_b: int
+    written: str
+    links: list[int]
+
+
+class Aligned(NamedTuple):
+    """A value for each text, but for `links` and `times`: the different links of
+    all texts, one text after another, and how often the text has each."""
+
+    n_a: list[int]
+    n_b: list[int]
+    n_groups: list[int]
+    groups: list[str]
+    n_different: np.ndarray
+    links: np.ndarray
+    times: np.ndarray
 
 
 class Aligner:
@@ -76,64 +99,81 @@ class Aligner:
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_file=file_b)
         byte_of = {char: byte for byte, char in enumerate(_byte_chars())}
-        self.bytes_a = {
-            i: bytes(byte_of[c] for c in token) for token, i in self.a.get_vocab(False).items() if set(token) <= set(byte_of)
-        }
+        self.bytes_a = [b""] * self.a.get_vocab_size()
+        for token, i in self.a.get_vocab(False).items():
+            self.bytes_a[i] = bytes(byte_of[char] for char in token)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.bytes_b = [
             bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace(SPACE, " ").encode()
             for i, piece in enumerate(pieces)
         ]
         self.by_word = not any(SPACE in piece.lstrip(SPACE) for piece in pieces)
-        self.known: dict[str, tuple[int, int, int, str, list[int]] | None] = {}
-
-    def tokens(self, text: str) -> tuple[list[int], list[int]] | None:
-        """Ids of both for `text`, which starts with a space; None if the bytes
-        of either differ from the text's."""
-        a = self.a.encode(text, add_special_tokens=False).ids
-        b = self.b.encode(text[1:], num_threads=1)
-        whole = text.encode()
-        same = b"".join(self.bytes_a.get(i, b"") for i in a) == whole == b"".join(self.bytes_b[i] for i in b)
-        return (a, b) if same else None
-
-    def groups(self, a: list[int], b: list[int]) -> list[Group]:
+        # Words of late, and those before them. None: the bytes don't come back.
+        self.known: dict[str, Word | None] = {}
+        self.older: dict[str, Word | None] = {}
+
+    def tokens(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]] | None]:
+        """Ids of both for each text, all of which start with a space; None if the
+        bytes of either differ from the text's."""
+        in_a = self.a.encode_batch_fast(texts, add_special_tokens=False)
+        in_b = self.b.encode([text[1:] for text in texts], num_threads=1)
+        for text, encoded, b in zip(texts, in_a, in_b):
+            a, whole = encoded.ids, text.encode()
+            same = b"".join([self.bytes_a[i] for i in a]) == whole == b"".join([self.bytes_b[i] for i in b])
+            yield (a, b) if same else None
+
+    def groups(self, a: list[int], b: list[int]) -> list[tuple[list[int], list[int]]]:
         """The smallest groups of tokens that cover the same bytes."""
-        ends_a = list(accumulate(len(self.bytes_a[i]) for i in a))
-        ends_b = list(accumulate(len(self.bytes_b[i]) for i in b))
+        if len(a) == 1 or len(b) == 1:
+            return [(a, b)]
+        ends_a = list(accumulate([len(self.bytes_a[i]) for i in a]))
+        ends_b = list(accumulate([len(self.bytes_b[i]) for i in b]))
         groups, from_a, from_b = [], 0, 0
-        for cut in shared_cuts(ends_a, ends_b):
-            to_a, to_b = bisect_left(ends_a, cut) + 1, bisect_left(ends_b, cut) + 1
-            groups.append((a[from_a:to_a], b[from_b:to_b]))
-            from_a, from_b = to_a, to_b
+        for last_a, last_b in shared_ends(ends_a, ends_b):
+            groups.append((a[from_a : last_a + 1], b[from_b : last_b + 1]))
+            from_a, from_b = last_a + 1, last_b + 1
         return groups
 
-    def _word(self, word: str) -> tuple[int, int, int, str, list[int]] | None:
-        """Counts of a word's a tokens, b tokens and groups, the groups written
-        out, and the links. None if its bytes don't come back."""
-        if (ids := self.tokens(word)) is None:
-            return None
-        groups = self.groups(*ids)
-        written = ";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups)
-        return len(ids[0]), len(ids[1]), len(groups), written, [a[-1] * _IDS + b[-1] for a, b in groups]
-
-    def align(self, text: str) -> tuple[int, int, int, str, Counter[int]]:
-        """As `_word`, for a whole text."""
-        text = f" {text}"
-        if not self.by_word:
-            words = [text]
-        elif re.search(r"\s ", text):
-            words = re.split(r"(?<=\S)(?= )", text)
-        else:
-            words = [f" {word}" for word in text[1:].split(" ")]
+    def _word(self, a: list[int], b: list[int]) -> Word:
+        groups = self.groups(a, b)
+        written = [f"{','.join(map(str, of_a))}|{','.join(map(str, of_b))}" for of_a, of_b in groups]
+        return Word(len(a), len(b), ";".join(written), [of_a[-1] * _IDS + of_b[-1] for of_a, of_b in groups])
+
+    def _words(self, text: str) -> list[str]:
+        if not text or not self.by_word:
+            return [f" {text}"] if text else []
+        if re.search(r"\s ", f" {text}"):
+            return re.split(r"(?<=\S)(?= )", f" {text}")
+        return [f" {word}" for word in text.split(" ")]
+
+    def _learn(self, words: set[str]) -> None:
         if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        for word in set(words).difference(self.known):
-            self.known[word] = self._word(word)
-        parts = [self.known[word] for word in words]
-        if text == " " or None in parts:
-            return 0, 0, 0, "", Counter()
-        n_a, n_b, n_groups, written, links = zip(*parts)
-        return sum(n_a), sum(n_b), sum(n_groups), ";".join(written), Counter(link for word in links for link in word)
+            self.known, self.older = {}, self.known
+        words = words.difference(self.known)
+        again = words & self.older.keys()
+        self.known.update((word, self.older[word]) for word in again)
+        new = list(words - again)
+        self.known.update(zip(new, (ids and self._word(*ids) for ids in self.tokens(new))))
+
+    def align(self, texts: list[str]) -> Aligned:
+        in_words = [self._words(text) for text in texts]
+        self._learn(set(chain.from_iterable(in_words)))
+        rows, links = [], []
+        for words in in_words:
+            parts = [self.known[word] for word in words]
+            if parts and None not in parts:
+                n_a, n_b, written, in_word = zip(*parts)
+                links.append(list(chain.from_iterable(in_word)))
+                rows.append((sum(n_a), sum(n_b), len(links[-1]), ";".join(written)))
+            else:
+                links.append([])
+                rows.append((0, 0, 0, ""))
+        n_a, n_b, n_groups, groups = map(list, zip(*rows))
+        text = np.repeat(np.arange(len(texts)), n_groups)
+        flat = np.fromiter(chain.from_iterable(links), np.int64, len(text))
+        different, times = np.unique(text * _IDS**2 + flat, return_counts=True)
+        n_different = np.bincount(different // _IDS**2, minlength=len(texts))
+        return Aligned(n_a, n_b, n_groups, groups, n_different, different % _IDS**2, times)
 
 
 def _byte_chars() -> list[str]:
@@ -163,25 +203,23 @@ def align_tokens(docs: DataFrame, file_a: str, file_b: str, key: str = "doc_id",
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(file_a, file_b)
         block, held = TaskContext.get().partitionId() << 32, 0
-        for batch in batches:
-            for first in range(0, batch.num_rows, 256):
-                part = batch.slice(first, 256)
-                found = [aligner.align(value) for value in part.column("text").to_pylist()]
-                held += sum(len(links) for *_, links in found)
-                counts = [pa.array([row[i] for row in found], pa.int64()) for i in range(3)]
-                columns = [
-                    part.column("key"),
-                    *counts,
-                    pa.array([row[3] for row in found], pa.large_string()).cast(pa.string()),
-                    pa.array([block] * len(found), pa.int64()),
-                    pa.array([list(row[4]) for row in found], pa.list_(pa.int64())),
-                    pa.array([list(row[4].values()) for row in found], pa.list_(pa.int64())),
-                ]
-                yield pa.RecordBatch.from_arrays(
-                    columns, ["key", "n_a", "n_b", "n_groups", "groups", "block", "links", "times"]
-                )
-                if held > BLOCK_LINKS:
-                    block, held = block + 1, 0
+        for part in portions(batches, _TEXTS):
+            found = aligner.align(part.column("text").to_pylist())
+            ends = pa.array(np.concatenate(([0], np.cumsum(found.n_different))), pa.int32())
+            columns = {
+                "key": part.column("key"),
+                "n_a": pa.array(found.n_a, pa.int64()),
+                "n_b": pa.array(found.n_b, pa.int64()),
+                "n_groups": pa.array(found.n_groups, pa.int64()),
+                "groups": pa.array(found.groups, pa.string()),
+                "block": pa.array([block] * part.num_rows, pa.int64()),
+                "links": pa.ListArray.from_arrays(ends, pa.array(found.links)),
+                "times": pa.ListArray.from_arrays(ends, pa.array(found.times)),
+            }
+            yield pa.RecordBatch.from_pydict(columns)
+            held += len(found.links)
+            if held > BLOCK_LINKS:
+                block, held = block + 1, 0
 
     kind = docs.schema[key].dataType.simpleString()
     schema = (
