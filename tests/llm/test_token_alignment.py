@@ -2,6 +2,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tradelens.llm.storage import stored
@@ -55,10 +56,15 @@ def plain_alignment(aligner, text):
 
 def test_cuts_are_the_common_ends():
     rng = random.Random(5)
+    texts, start = [], 0
     for _ in range(300):
         last = rng.randint(1, 60)
-        a, b = (sorted({*rng.sample(range(1, last + 1), rng.randint(0, last)), last}) for _ in range(2))
-        assert [a[i] for i, _ in shared_ends(a, b)] == [b[i] for _, i in shared_ends(a, b)] == sorted(set(a) & set(b))
+        inner = [sorted({*rng.sample(range(1, last + 1), rng.randint(0, last)), last}) for _ in range(2)]
+        texts.append([[start + end for end in ends] for ends in inner])
+        start += last
+    a, b = (np.concatenate([text[i] for text in texts]) for i in range(2))
+    in_a, in_b = shared_ends(a, b, *(np.array([len(text[i]) for text in texts]) for i in range(2)))
+    assert a[in_a].tolist() == b[in_b].tolist() == sorted(set(a.tolist()) & set(b.tolist()))
 
 
 def test_alignment_equals_that_of_texts_tokenised_at_once(spark, aligner):
@@ -80,9 +86,11 @@ def test_alignment_equals_that_of_texts_tokenised_at_once(spark, aligner):
 
 
 def test_texts_that_a_tokenizer_changes_have_no_tokens(aligner):
+    assert aligner.align([""]).groups == [""]
     found = aligner.align(["a ▁ b", "", "a b"])
-    assert found.n_a == found.n_b == found.n_groups == [0, 0, 2]
+    assert [x.tolist() for x in (found.n_a, found.n_b, found.n_groups)] == 3 * [[0, 0, 2]]
     assert found.groups[:2] == ["", ""] and found.n_different.tolist() == [0, 0, 2]
+    assert aligner.align(["b a", "a b"]).groups[1] == found.groups[2]
 
 
 def test_words_of_documents_align_as_whole_texts(spark, data_dir, aligner):

@@ -14,9 +14,9 @@ from __future__ import annotations
 
 import os
 import re
-from bisect import bisect_left
+from array import array
 from collections.abc import Iterator
-from itertools import accumulate, chain
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tradelens.llm.batches import portions
 
-REMEMBERED_WORDS = 150_000
+REMEMBERED_WORDS = 400_000
 # Different links of the documents that are scored together.
 BLOCK_LINKS = 1_000_000
 
@@ -38,49 +38,50 @@ _IDS = 1 << 24
 _TEXTS = 256
 
 
-def common_end(a: list[int], b: list[int], in_a: range, in_b: range) -> tuple[int, int] | None:
-    """Where both lists of token ends, within these ranges, have the same byte:
-    the one nearest to the middle of a's range."""
-    middle = (in_a.start + in_a.stop) // 2
-    for step in range(len(in_a)):
-        at = middle - (step + 1) // 2 if step % 2 else middle + step // 2
-        found = bisect_left(b, a[at], in_b.start, in_b.stop)
-        if found < in_b.stop and b[found] == a[at]:
-            return at, found
-    return None
+def shared_ends(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where tokens of both tokenizers end at the same byte, as places in `a` and
+    `b`. Those hold the token ends of texts laid end to end, `n_a` and `n_b` for
+    each text, and both have every text's own end.
 
-
-def shared_ends(a: list[int], b: list[int]) -> list[tuple[int, int]]:
-    """Where tokens of both tokenizers end at the same byte, as places in two lists
-    of token ends that have their last in common."""
-    ends, parts = [(len(a) - 1, len(b) - 1)], [(range(len(a) - 1), range(len(b) - 1))]
-    while parts:
-        in_a, in_b = parts.pop()
-        if in_a and in_b and (end := common_end(a, b, in_a, in_b)):
-            ends.append(end)
-            at_a, at_b = end
-            parts.append((range(in_a.start, at_a), range(in_b.start, at_b)))
-            parts.append((range(at_a + 1, in_a.stop), range(at_b + 1, in_b.stop)))
-    return sorted(ends)
-
-
-class Word(NamedTuple):
-    """How many tokens a word has, its groups written out, and for each group the
-    link between its last tokens."""
-
-    n_a: int
-    n_b: int
-    written: str
-    links: list[int]
+    All texts are cut in step. A part (from and to in `a`, from and to in `b`,
+    number of ends tried) without a common end at the place tried tries the next
+    one farther from its middle.
+    """
+    last_a, last_b = np.cumsum(n_a) - 1, np.cumsum(n_b) - 1
+    found = [last_a]
+    parts = np.array([last_a - n_a + 1, last_a, last_b - n_b + 1, last_b, np.zeros_like(last_a)])
+    while parts.size:
+        from_a, to_a, from_b, to_b, tried = parts = parts[:, (parts[4] < parts[1] - parts[0]) & (parts[2] < parts[3])]
+        farther = (tried + 1) // 2
+        at_a = (from_a + to_a) // 2 + np.where(tried % 2, -farther, farther)
+        at_b = np.searchsorted(b, a[at_a])
+        cut = b[at_b] == a[at_a]
+        found.append(at_a[cut])
+        left = np.array([from_a, at_a, from_b, at_b, np.zeros_like(tried)])[:, cut]
+        right = np.array([at_a + 1, to_a, at_b + 1, to_b, np.zeros_like(tried)])[:, cut]
+        parts[4] += 1
+        parts = np.concatenate([left, right, parts[:, ~cut]], axis=1)
+    places = np.sort(np.concatenate(found))
+    return places, np.searchsorted(b, a[places])
+
+
+def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    sizes = np.fromiter(map(len, lists), np.int64, len(lists))
+    return np.fromiter(chain.from_iterable(lists), np.int64, int(sizes.sum())), sizes
+
+
+def _within(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """first[0], first[0] + 1, ..., with count[0] numbers, then those from first[1]."""
+    return np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
 
 
 class Aligned(NamedTuple):
     """A value for each text, but for `links` and `times`: the different links of
     all texts, one text after another, and how often the text has each."""
 
-    n_a: list[int]
-    n_b: list[int]
-    n_groups: list[int]
+    n_a: np.ndarray
+    n_b: np.ndarray
+    n_groups: np.ndarray
     groups: list[str]
     n_different: np.ndarray
     links: np.ndarray
@@ -107,10 +108,19 @@ class Aligner:
             bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace(SPACE, " ").encode()
             for i, piece in enumerate(pieces)
         ]
+        self.size_a, self.size_b = (np.array([len(x) for x in each]) for each in (self.bytes_a, self.bytes_b))
+        ids = range(max(len(self.bytes_a), len(self.bytes_b)))
+        self.written_ids = np.array([[f"{i}{mark}" for i in ids] for mark in ",|;"], object)
         self.by_word = not any(SPACE in piece.lstrip(SPACE) for piece in pieces)
-        # Words of late, and those before them. None: the bytes don't come back.
-        self.known: dict[str, Word | None] = {}
-        self.older: dict[str, Word | None] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        """Words are numbered as they come. For each number there are its counts
+        of tokens (-1: its bytes don't come back), the end of its links in
+        `links`, and its groups written out."""
+        self.known: dict[str, int] = {}
+        self.n_a, self.n_b, self.links_end, self.links = (array("q") for _ in range(4))
+        self.written: list[str] = []
 
     def tokens(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]] | None]:
         """Ids of both for each text, all of which start with a space; None if the
@@ -122,22 +132,29 @@ class Aligner:
             same = b"".join([self.bytes_a[i] for i in a]) == whole == b"".join([self.bytes_b[i] for i in b])
             yield (a, b) if same else None
 
-    def groups(self, a: list[int], b: list[int]) -> list[tuple[list[int], list[int]]]:
-        """The smallest groups of tokens that cover the same bytes."""
-        if len(a) == 1 or len(b) == 1:
-            return [(a, b)]
-        ends_a = list(accumulate([len(self.bytes_a[i]) for i in a]))
-        ends_b = list(accumulate([len(self.bytes_b[i]) for i in b]))
-        groups, from_a, from_b = [], 0, 0
-        for last_a, last_b in shared_ends(ends_a, ends_b):
-            groups.append((a[from_a : last_a + 1], b[from_b : last_b + 1]))
-            from_a, from_b = last_a + 1, last_b + 1
-        return groups
-
-    def _word(self, a: list[int], b: list[int]) -> Word:
-        groups = self.groups(a, b)
-        written = [f"{','.join(map(str, of_a))}|{','.join(map(str, of_b))}" for of_a, of_b in groups]
-        return Word(len(a), len(b), ";".join(written), [of_a[-1] * _IDS + of_b[-1] for of_a, of_b in groups])
+    def _learn(self, words: list[str]) -> None:
+        tokens = list(self.tokens(words))
+        a, n_a = _flat([ids[0] if ids else [] for ids in tokens])
+        b, n_b = _flat([ids[1] if ids else [] for ids in tokens])
+        some = n_a > 0
+        last_a, last_b = shared_ends(np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b]), n_a[some], n_b[some])
+
+        # Each group is written as its a tokens, then its b tokens.
+        mark_a, mark_b = np.zeros_like(a), np.zeros_like(b)
+        mark_a[last_a], mark_b[last_b] = 1, 2
+        in_group_a, in_group_b = np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)
+        written = np.empty(len(a) + len(b), object)
+        written[np.arange(len(a)) + np.repeat(last_b + 1 - in_group_b, in_group_a)] = self.written_ids[mark_a, a]
+        written[np.arange(len(b)) + np.repeat(last_a + 1, in_group_b)] = self.written_ids[mark_b, b]
+        written, ends = written.tolist(), np.cumsum(n_a + n_b).tolist()
+
+        self.known.update(zip(words, range(len(self.written), len(self.written) + len(words))))
+        self.written += ["".join(written[start:end]) for start, end in zip([0, *ends], ends)]
+        self.n_a.frombytes(np.where(some, n_a, -1).tobytes())
+        self.n_b.frombytes(n_b.tobytes())
+        before = len(self.links)
+        self.links_end.frombytes((before + np.searchsorted(last_a, np.cumsum(n_a))).tobytes())
+        self.links.frombytes((a[last_a] * _IDS + b[last_b]).tobytes())
 
     def _words(self, text: str) -> list[str]:
         if not text or not self.by_word:
@@ -146,34 +163,33 @@ class Aligner:
             return re.split(r"(?<=\S)(?= )", f" {text}")
         return [f" {word}" for word in text.split(" ")]
 
-    def _learn(self, words: set[str]) -> None:
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known, self.older = {}, self.known
-        words = words.difference(self.known)
-        again = words & self.older.keys()
-        self.known.update((word, self.older[word]) for word in again)
-        new = list(words - again)
-        self.known.update(zip(new, (ids and self._word(*ids) for ids in self.tokens(new))))
-
     def align(self, texts: list[str]) -> Aligned:
+        """The alignment of up to 256 texts."""
         in_words = [self._words(text) for text in texts]
-        self._learn(set(chain.from_iterable(in_words)))
-        rows, links = [], []
-        for words in in_words:
-            parts = [self.known[word] for word in words]
-            if parts and None not in parts:
-                n_a, n_b, written, in_word = zip(*parts)
-                links.append(list(chain.from_iterable(in_word)))
-                rows.append((sum(n_a), sum(n_b), len(links[-1]), ";".join(written)))
-            else:
-                links.append([])
-                rows.append((0, 0, 0, ""))
-        n_a, n_b, n_groups, groups = map(list, zip(*rows))
-        text = np.repeat(np.arange(len(texts)), n_groups)
-        flat = np.fromiter(chain.from_iterable(links), np.int64, len(text))
-        different, times = np.unique(text * _IDS**2 + flat, return_counts=True)
+        if len(self.known) > REMEMBERED_WORDS:
+            self._forget()
+        self._learn(list(set(chain.from_iterable(in_words)).difference(self.known)))
+        word, n_words = _flat([[self.known[word] for word in words] for words in in_words])
+        text = np.repeat(np.arange(len(texts)), n_words)
+        n_a, n_b, ends, links = (np.frombuffer(x, np.int64) for x in (self.n_a, self.n_b, self.links_end, self.links))
+
+        whole = np.ones(len(texts), bool)
+        whole[text[n_a[word] < 0]] = False
+        word, text, n_words = word[whole[text]], text[whole[text]], n_words * whole
+        first = np.concatenate(([0], ends))[word]
+        n_links = ends[word] - first
+
+        def summed(values: np.ndarray) -> np.ndarray:
+            return np.bincount(text, values, len(texts)).astype(np.int64)
+
+        each = np.repeat(text, n_links) * _IDS**2 + links[_within(first, n_links)]
+        different, times = np.unique(each, return_counts=True)
         n_different = np.bincount(different // _IDS**2, minlength=len(texts))
-        return Aligned(n_a, n_b, n_groups, groups, n_different, different % _IDS**2, times)
+        numbers, stops = word.tolist(), np.cumsum(n_words).tolist()
+        groups = ["".join([self.written[i] for i in numbers[a:b]])[:-1] for a, b in zip([0, *stops], stops)]
+        return Aligned(
+            summed(n_a[word]), summed(n_b[word]), summed(n_links), groups, n_different, different % _IDS**2, times
+        )
 
 
 def _byte_chars() -> list[str]:
