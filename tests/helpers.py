@@ -10,14 +10,17 @@ import duckdb
 TABLES = ("trade_flows", "country_codes", "product_codes", "release_archives", "landed_lines")
 
 
-def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(sql: str, folder: str, **files: str) -> tuple[list[str], list[tuple]]:
+    """Columns and rows of `sql` over the tables in `folder`, or in `files` for
+    those that it names."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     # Parquet statistics leave NaN out of a column's range; with them DuckDB
     # would decide that no value of the column is NaN.
     con.execute("SET disabled_optimizers = 'statistics_propagation'")
     for name in TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+        path = files.get(name, f"{folder}/{name}.parquet")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     rel = con.execute(sql)
     cols = [d[0] for d in rel.description]
     return cols, rel.fetchall()
@@ -39,9 +42,9 @@ def _rounded(rows, digits):
     return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
 
 
-def assert_same_rows(df, sql: str, folder: str, digits: int = 4, rel_tol: float = 1e-9):
+def assert_same_rows(df, sql: str, folder: str, digits: int = 4, rel_tol: float = 1e-9, **files: str):
     """Multiset equality of rows, columns in order, floats compared closely."""
-    cols, expected = duckdb_rows(sql, folder)
+    cols, expected = duckdb_rows(sql, folder, **files)
     assert df.columns == cols, (df.columns, cols)
     actual = [tuple(r) for r in df.collect()]
     assert len(actual) == len(expected), (len(actual), len(expected))

@@ -75,6 +75,10 @@ RELEASE_ARCHIVES_SCHEMA = T.StructType(
     ]
 )
 
+DOWNLOADED_FILES_SCHEMA = T.StructType(
+    [T.StructField("path", T.StringType()), T.StructField("content", T.BinaryType())]
+)
+
 COUNTRY_SUMMARY_COLUMNS = [
     "year",
     "total_exported_value",

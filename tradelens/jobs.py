@@ -27,6 +27,7 @@ from tradelens.streaming import landing as streams
 from tradelens.sinks.warehouse import publish_and_read
 from tradelens.sources.tables import (
     read_country_codes,
+    read_downloaded_files,
     read_landed_lines,
     read_product_codes,
     read_release_archives,
@@ -453,6 +454,12 @@ def refresh_trade_tables(
     )
 
 
+def refresh_from_zip_folder(spark: SparkSession, root: str, folder: str = "downloads/HS17") -> DataFrame:
+    """The yearly run straight from a download folder holding one release ZIP;
+    the folder's last part is the revision."""
+    return pipeline.refresh_from_downloads(spark, read_downloaded_files(spark, root), folder, store_root(spark))
+
+
 def ingest_all_revisions(
     spark: SparkSession, root: str, as_of_year: int = 2025, policy: str = "first"
 ) -> DataFrame:

@@ -27,6 +27,7 @@ from tradelens.sinks.warehouse import (
     write_flows,
     write_version,
 )
+from tradelens.sources import downloads
 from tradelens.sources.archives import find_archive, land_zip
 from tradelens.sources.csv_files import raw_to_flows, read_raw_flows
 from tradelens.sources.landing import (
@@ -164,6 +165,12 @@ def publish_release(
     return spark.read.parquet(folders[country_table])
 
 
+def _release_of(archive: str) -> str:
+    """The release tag in an archive's name (`..._V<release>.zip`)."""
+    tag = re.search(r"_V([0-9A-Za-z]+)\.zip$", archive)
+    return tag.group(1) if tag else "unknown"
+
+
 def refresh_from_zip_folder(
     spark: SparkSession,
     folder: str,
@@ -172,19 +179,35 @@ def refresh_from_zip_folder(
     country_table: str = "trade_summary_per_country",
     product_table: str = "trade_by_hs_code",
 ) -> DataFrame:
-    """The yearly run from a folder holding one release archive (ZIP).
+    """The yearly run from a storage folder holding one release archive (ZIP).
 
     The folder must hold exactly one readable archive with top-level CSV
-    members; its release tag comes from the file name (`..._V<release>.zip`).
-    The members land in the release's own folder, so files of another
+    members. They land in a new folder of their own release, so files of another
     release can never be read with them.
     """
     revision = require_revision(revision)
-    archive = find_archive(folder)
-    tag = re.search(r"_V([0-9A-Za-z]+)\.zip$", archive)
-    release = tag.group(1) if tag else "unknown"
-    landed_dir = landed_path(store, revision, release)
-    landed = land_zip(spark, folder, landed_dir)
+    release = _release_of(find_archive(folder))
+    landed = land_zip(spark, folder, new_version(landed_path(store, revision, release)))
+    return publish_release(spark, landed, store, revision, country_table, product_table)
+
+
+def refresh_from_downloads(
+    spark: SparkSession,
+    files: DataFrame,
+    folder: str,
+    store: str,
+    country_table: str = "trade_summary_per_country",
+    product_table: str = "trade_by_hs_code",
+) -> DataFrame:
+    """The yearly run from a table of downloaded files (path, content).
+
+    `folder` is named after its revision and must hold exactly one archive, by the
+    rules of `refresh_from_zip_folder`; files in its subfolders don't count.
+    """
+    revision = require_revision(folder.rstrip("/").rpartition("/")[2])
+    archive = downloads.find_archive(files, folder)
+    dest = new_version(landed_path(store, revision, _release_of(archive)))
+    landed = downloads.unpack_archive(files, archive, dest)
     return publish_release(spark, landed, store, revision, country_table, product_table)
 
 

@@ -13,9 +13,9 @@ from __future__ import annotations
 import sys
 
 import datetime as dt
-import io
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -82,32 +82,48 @@ def archive_csv_members(archive: str) -> list[str]:
     return members
 
 
+def numbered_lines(pieces: Iterable[bytes]) -> Iterator[tuple[list[int], list[str]]]:
+    """Line numbers, from 1, and lines of a UTF-8 text that comes in pieces, in
+    batches. Lines end in LF or CRLF; a CR elsewhere is part of its line."""
+    numbers, lines, rest, last = [], [], [], 0
+    for piece in chain(pieces, [None]):
+        if piece is None:
+            ended = [b"".join(rest)] if any(rest) else []
+        else:
+            *ended, tail = piece.split(b"\n")
+            if ended:
+                ended[0] = b"".join([*rest, ended[0]])
+                rest = []
+            rest.append(tail)
+        for line in ended:
+            last += 1
+            numbers.append(last)
+            lines.append(line.removesuffix(b"\r").decode())
+            if len(lines) >= _LINES_PER_BATCH:
+                yield numbers, lines
+                numbers, lines = [], []
+    if lines:
+        yield numbers, lines
+
+
 def _stream_members(landed_at: dt.datetime):
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for archive, member in zip(batch["archive"], batch["member"]):
-                with _open(archive) as handle, zipfile.ZipFile(handle) as zf:
-                    with zf.open(member) as raw:
-                        text = io.TextIOWrapper(raw, encoding="utf-8", newline="")
-                        rows: list[tuple[int, str]] = []
-                        for number, line in enumerate(text, start=1):
-                            rows.append((number, line.rstrip("\r\n")))
-                            if len(rows) >= _LINES_PER_BATCH:
-                                yield _frame(archive, member, rows, landed_at)
-                                rows = []
-                        if rows:
-                            yield _frame(archive, member, rows, landed_at)
+                with _open(archive) as handle, zipfile.ZipFile(handle) as zf, zf.open(member) as raw:
+                    for numbers, lines in numbered_lines(iter(lambda: raw.read(1 << 20), b"")):
+                        yield _frame(archive, member, numbers, lines, landed_at)
 
     return extract
 
 
-def _frame(archive: str, member: str, rows: list[tuple[int, str]], landed_at: dt.datetime) -> pd.DataFrame:
+def _frame(archive: str, member: str, numbers: list[int], lines: list[str], landed_at: dt.datetime) -> pd.DataFrame:
     return pd.DataFrame(
         {
             "archive": archive,
             "member": member,
-            "line_no": [r[0] for r in rows],
-            "line": [r[1] for r in rows],
+            "line_no": numbers,
+            "line": lines,
             "landed_at": pd.Timestamp(landed_at),
         }
     )
@@ -124,7 +140,7 @@ def extract_archive_lines(spark: SparkSession, archive: str, landed_at: dt.datet
 
 def land_zip(spark: SparkSession, folder: str, dest: str) -> DataFrame:
     """Find the folder's single archive, check it, and write its members'
-    lines to `dest` (replacing it). Returns the landed lines."""
+    lines to the new folder `dest`. Returns the landed lines."""
     archive = find_archive(folder)
-    extract_archive_lines(spark, archive).write.mode("overwrite").parquet(dest)
+    extract_archive_lines(spark, archive).write.parquet(dest)
     return spark.read.schema(LANDED_LINES_SCHEMA).parquet(dest)

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from tradelens.config import (
     DEFAULT_REVISION,
+    DOWNLOADED_FILES_SCHEMA,
     FLOW_COLUMNS,
     FLOW_SCHEMA,
     LANDED_LINES_SCHEMA,
@@ -91,3 +92,7 @@ def read_landed_lines(spark: SparkSession, root: str, archive: str | None = None
 
 def read_release_archives(spark: SparkSession, root: str) -> DataFrame:
     return _read(spark, root, "release_archives", RELEASE_ARCHIVES_SCHEMA)
+
+
+def read_downloaded_files(spark: SparkSession, root: str) -> DataFrame:
+    return _read(spark, root, "downloaded_files", DOWNLOADED_FILES_SCHEMA)
