@@ -44,11 +44,13 @@ def trade_summary_per_country(
     root: str,
     revision: str = DEFAULT_REVISION,
     table: str = "trade_summary_per_country",
+    format: str | None = None,
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Publish exports, imports and balance per year and country name."""
     flows = read_trade_flows(spark, root, revision)
     result = summaries.trade_summary_per_country(flows, read_country_codes(spark, root))
-    return publish_and_read(spark, result, table)
+    return publish_and_read(spark, result, table, format, options)
 
 
 def trade_by_hs_code(
@@ -56,13 +58,15 @@ def trade_by_hs_code(
     root: str,
     revision: str = DEFAULT_REVISION,
     table: str = "trade_by_hs_code",
+    format: str | None = None,
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Publish exports and imports per year, country name and product label."""
     flows = read_trade_flows(spark, root, revision)
     result = summaries.trade_by_hs_code(
         flows, read_country_codes(spark, root), read_product_codes(spark, root, revision)
     )
-    return publish_and_read(spark, result, table)
+    return publish_and_read(spark, result, table, format, options)
 
 
 def country_trade_totals(spark: SparkSession, root: str, revision: str = DEFAULT_REVISION) -> DataFrame:
@@ -271,6 +275,7 @@ def compare_revisions(
     last_year: int = 2023,
 ) -> DataFrame:
     """Each country's exports under two revisions over shared years."""
+    old, new = releases.require_revision(old), releases.require_revision(new)
     flows = read_trade_flows(
         spark, root, revision=None, years=list(range(first_year, last_year + 1)), with_revision=True
     ).where(F.col("revision").isin(old, new))
@@ -312,6 +317,7 @@ def reconcile_product_totals(spark: SparkSession, root: str, revision: str = DEF
 
 def revision_code_changes(spark: SparkSession, root: str, old: str = "HS12", new: str = "HS17") -> DataFrame:
     """Product codes added or dropped between two revisions."""
+    old, new = releases.require_revision(old), releases.require_revision(new)
     products = read_product_codes(spark, root, revision=None)
     return quality.revision_code_changes(products, old, new)
 
@@ -390,12 +396,10 @@ def extract_archive(spark: SparkSession, root: str, archive: str | None = None)
     """Check one archive, land its top-level CSV members in the folder of
     its own revision and release, and list them with their line counts."""
     archive = _release_archive(spark, root, archive)
-    archives = read_release_archives(spark, root)
-    lines = read_landed_lines(spark, root)
-    members = releases.check_archive(archives, lines, archive)
     row = _archive_row(spark, root, archive)
-    pipeline.land_archive(lines, archive, pipeline.landed_path(store_root(spark), row["revision"], row["release"]))
-    return members.select("archive", "member", "lines", "first_line")
+    dest = pipeline.landed_path(store_root(spark), row["revision"], row["release"])
+    landed = pipeline.land_archive(read_release_archives(spark, root), read_landed_lines(spark, root), archive, dest)
+    return releases.archive_members(landed, archive).select("archive", "member", "lines", "first_line")
 
 
 def ingest_flows(spark: SparkSession, root: str, archive: str | None = None) -> DataFrame:
@@ -424,12 +428,10 @@ def quarantine_flow_lines(spark: SparkSession, root: str, archive: str | None =
     lines with their reason to a quarantine table, which is returned."""
     archive = _release_archive(spark, root, archive)
     row = _archive_row(spark, root, archive)
-    run = _run_folder(spark, "strict_load")
-    quarantine = f"{run}/quarantine/revision={row['revision']}/release={row['release']}"
-    pipeline.strict_ingest(
-        read_landed_lines(spark, root, archive), archive, f"{run}/flows/revision={row['revision']}", quarantine
-    )
-    return spark.read.parquet(quarantine).select("archive", "member", "line_no", "line", "reason")
+    store = store_root(spark)
+    quarantine = f"{store}/quarantine/revision={row['revision']}/release={row['release']}"
+    lines = read_landed_lines(spark, root, archive)
+    return pipeline.strict_ingest(lines, archive, pipeline.revision_path(store, row["revision"]), quarantine)
 
 
 def refresh_trade_tables(
@@ -454,6 +456,27 @@ def refresh_trade_tables(
     )
 
 
+def publish_dashboard_tables(
+    spark: SparkSession,
+    root: str,
+    place: str | None = None,
+    format: str = "parquet",
+    options: dict[str, str] | None = None,
+    revision: str | None = None,
+    as_of_year: int = 2025,
+    policy: str = "first",
+    n: int = 10,
+) -> DataFrame:
+    """Load a landed release and publish the dashboard's views of it outside the
+    catalog: in the folder `place` (by default in the store), or where `options`
+    say for formats that are not files."""
+    store = store_root(spark)
+    return pipeline.publish_dashboard_tables(
+        read_release_archives(spark, root), read_landed_lines(spark, root), store, place or f"{store}/dashboard",
+        format, options, revision=releases.require_revision(revision), as_of_year=as_of_year, policy=policy, n=n,
+    )
+
+
 def refresh_from_zip_folder(spark: SparkSession, root: str, folder: str = "downloads/HS17") -> DataFrame:
     """The yearly run straight from a download folder holding one release ZIP;
     the folder's last part is the revision."""

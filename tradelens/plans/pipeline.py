@@ -17,14 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.config import FLOW_COLUMNS, FLOW_SCHEMA
+from tradelens.operators import rankings
+from tradelens.operators.totals import EXPORTED, IMPORTED, country_trade_totals
 from tradelens.plans import summaries
 from tradelens.sinks.warehouse import (
     latest_version,
     new_version,
     publish_table,
+    publish_views,
     replace_years,
     switch_tables,
-    write_flows,
     write_version,
 )
 from tradelens.sources import downloads
@@ -40,8 +42,8 @@ from tradelens.sources.landing import (
 )
 from tradelens.sources.releases import (
     RunError,
-    check_archive,
     chosen_archive,
+    require_complete,
     require_revision,
     select_release,
 )
@@ -79,14 +81,18 @@ def ingest_csv_flows(spark: SparkSession, csv_folder: str, store: str, revision:
     return read_stored_flows(spark, write_version(raw_to_flows(read_raw_flows(spark, csv_folder)), path))
 
 
-def land_archive(lines: DataFrame, archive: str, dest: str) -> str:
+def land_archive(archives: DataFrame, lines: DataFrame, archive: str, dest: str) -> DataFrame:
     """Store the distinct lines of the archive's top-level CSV members as a new
-    version in `dest`, a folder of the archive's own revision and release.
-    Returns the version's folder."""
-    members = lines.where((F.col("archive") == archive) & top_level_csv())
+    version in `dest`, a folder of the archive's own revision and release, and
+    return them. A missing or truncated archive, or one without such members, is
+    refused."""
+    require_complete(archives, archive)
     folder = new_version(dest)
-    dedupe_landed_lines(members).write.parquet(folder)
-    return folder
+    dedupe_landed_lines(lines.where((F.col("archive") == archive) & top_level_csv())).write.parquet(folder)
+    landed = lines.sparkSession.read.parquet(folder)
+    if landed.isEmpty():
+        raise RunError(f"archive {archive} holds no top-level CSV member")
+    return landed
 
 
 def ingest_flows(lines: DataFrame, archive: str, store_path: str) -> str:
@@ -120,12 +126,16 @@ def refresh_trade_tables(
     """
     revision = require_revision(revision)
     release, archive = chosen_archive(spark, archives, revision, as_of_year, policy)
-    check_archive(archives, lines, archive)
+    landed = land_archive(archives, lines, archive, landed_path(store, revision, release))
+    return publish_release(spark, landed, store, revision, country_table, product_table)
 
-    landed_dir = land_archive(lines, archive, landed_path(store, revision, release))
-    return publish_release(
-        spark, spark.read.parquet(landed_dir), store, revision, country_table, product_table
-    )
+
+def store_landed_flows(landed: DataFrame, store: str, revision: str) -> DataFrame:
+    """One release's landed members to the revision's new version; returns the
+    stored flows."""
+    parsed = parse_flow_lines(landed.where(F.col("member").startswith("BACI")))
+    version = write_version(parsed, revision_path(store, revision), rebalance=True)
+    return read_stored_flows(landed.sparkSession, version)
 
 
 def publish_release(
@@ -144,9 +154,7 @@ def publish_release(
     published tables as they were. Returns the run's own country summary,
     which later runs don't change.
     """
-    parsed = parse_flow_lines(landed.where(F.col("member").startswith("BACI")))
-    flows = read_stored_flows(spark, write_version(parsed, revision_path(store, revision), rebalance=True))
-
+    flows = store_landed_flows(landed, store, revision)
     countries = lookup_records(
         landed.where(F.col("member").startswith("country_codes_")), ["country_code", "country_name"]
     )
@@ -165,6 +173,42 @@ def publish_release(
     return spark.read.parquet(folders[country_table])
 
 
+def publish_dashboard_tables(
+    archives: DataFrame,
+    lines: DataFrame,
+    store: str,
+    place: str,
+    format: str = "parquet",
+    options: dict[str, str] | None = None,
+    revision: str | None = None,
+    as_of_year: int = 2025,
+    policy: str = "first",
+    n: int = 10,
+) -> DataFrame:
+    """Take a landed release to the dashboard, and return what it then shows.
+
+    The release is chosen, checked and stored as by `refresh_trade_tables`. The
+    dashboard's views (deficit countries, and the n top exporters and importers of
+    each product) are computed from the stored flows and published together, see
+    `publish_views`; a failure leaves the old ones.
+    """
+    revision = require_revision(revision)
+    release, archive = chosen_archive(lines.sparkSession, archives, revision, as_of_year, policy)
+    landed = land_archive(archives, lines, archive, landed_path(store, revision, release))
+    flows = store_landed_flows(landed, store, revision)
+    deficits = country_trade_totals(flows).where(F.col("trade_deficit") < 0)
+    nothing = F.lit(None)
+    views = {
+        "deficit": deficits.select(
+            "year", nothing.cast("string").alias("product"), nothing.cast("int").alias("rank"), "country",
+            F.col("trade_deficit").alias("value"),
+        ),
+        "exporters": rankings.top_exporters(flows, n).withColumnRenamed(EXPORTED, "value"),
+        "importers": rankings.top_importers(flows, n).withColumnRenamed(IMPORTED, "value"),
+    }
+    return publish_views(views, place, format, options)
+
+
 def _release_of(archive: str) -> str:
     """The release tag in an archive's name (`..._V<release>.zip`)."""
     tag = re.search(r"_V([0-9A-Za-z]+)\.zip$", archive)
@@ -348,24 +392,22 @@ def refresh_country_summary(
     return spark.table(table)
 
 
-def strict_ingest(lines: DataFrame, archive: str, store_path: str, quarantine_path: str) -> None:
-    """Load only the flow lines that pass every check; set the others aside
-    with the first check they fail, in a quarantine table.
+def strict_ingest(lines: DataFrame, archive: str, store_path: str, quarantine_path: str) -> DataFrame:
+    """Load only the flow lines that pass every check, as the revision's new
+    version, and set the others aside with the first check they fail, as a new
+    version of a quarantine table. Returns the lines set aside.
 
     The lines are checked once: the checked lines are checkpointed to the
     cluster's checkpoint folder and both tables are written from there.
     """
     from tradelens.session import checkpoint_root
 
-    checkpoint_root(spark_of(lines))
+    spark = lines.sparkSession
+    checkpoint_root(spark)
     selected = lines.where((F.col("archive") == archive) & top_level_csv(prefix="BACI"))
     checked = line_checks(selected).checkpoint(eager=True)
-    write_flows(checked.where(F.col("reason").isNull()).select(*FLOW_COLUMNS), store_path, rebalance=True)
+    folder = new_version(quarantine_path)
     rejected = checked.where(F.col("reason").isNotNull())
-    rejected.select("archive", "member", "line_no", "line", "reason").write.mode(
-        "overwrite"
-    ).parquet(quarantine_path)
-
-
-def spark_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession
+    rejected.select("archive", "member", "line_no", "line", "reason").write.parquet(folder)
+    write_version(checked.where(F.col("reason").isNull()).select(*FLOW_COLUMNS), store_path, rebalance=True)
+    return spark.read.parquet(folder)

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import time
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tradelens.session import store_root
 
@@ -37,10 +40,81 @@ def publish_table(
         writer.format(format).save()
 
 
-def publish_and_read(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Publish `df` to the catalog as `name` and return the published table."""
-    publish_table(df, name)
-    return spark.table(name)
+def publish_and_read(
+    spark: SparkSession,
+    df: DataFrame,
+    name: str,
+    format: str | None = None,
+    options: dict[str, str] | None = None,
+) -> DataFrame:
+    """Publish `df` as `name` and return what was published.
+
+    In the catalog, the table shows the new rows once all of them are written,
+    and readers of the old ones keep them. With a format, the rows go to that
+    data source with `options`, which say where, and are read back from there.
+    """
+    if format is not None:
+        publish_table(df, name, format, options)
+        return spark.read.format(format).options(**(options or {})).load()
+    folder = new_version(f"{store_root(spark)}/published/{name}")
+    df.write.parquet(folder)
+    switch_tables(spark, {name: folder})
+    return spark.read.schema(df.schema).parquet(folder)
+
+
+# How to write text files so that they are read back as they were.
+_LOSSLESS = {
+    "csv": {
+        "header": "true",
+        "escape": '"',
+        "nullValue": "\\N",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    }
+}
+_FILE_FORMATS = ("parquet", "orc", "json", "csv")
+
+
+def publish_views(
+    views: dict[str, DataFrame],
+    place: str,
+    format: str = "parquet",
+    options: dict[str, str] | None = None,
+) -> DataFrame:
+    """Publish several results of one schema together, each row under its result's
+    name in the first column, `view`. Returns what was published.
+
+    Files go to a new folder in `place`, with a folder for each view. The job that
+    writes them marks it complete at its end, and `read_views` takes the newest
+    complete folder, so readers see all new views or all old ones. Other formats,
+    such as `jdbc`, have no such mark: there the views are computed and kept in the
+    folder `place` first, and then replace what `options` name in one write.
+    """
+    tagged = [df.select(F.lit(name).alias("view"), "*") for name, df in views.items()]
+    everything = reduce(DataFrame.unionByName, tagged)
+    spark = everything.sparkSession
+    writer = everything.write.partitionBy("view").format(format if format in _FILE_FORMATS else "parquet")
+    if format in _FILE_FORMATS:
+        writer = writer.options(**(_LOSSLESS.get(format, {}) | (options or {})))
+    writer.save(new_version(place))
+    if format not in _FILE_FORMATS:
+        staged = read_views(spark, place, everything.schema)
+        staged.write.mode("overwrite").format(format).options(**(options or {})).save()
+    return read_views(spark, place, everything.schema, format, options)
+
+
+def read_views(
+    spark: SparkSession,
+    place: str,
+    schema: StructType,
+    format: str = "parquet",
+    options: dict[str, str] | None = None,
+) -> DataFrame:
+    """The newest complete views that `publish_views` left in `place`."""
+    if format not in _FILE_FORMATS:
+        return spark.read.format(format).options(**(options or {})).load().select(*schema.names)
+    reader = spark.read.schema(schema).format(format).options(**(_LOSSLESS.get(format, {}) | (options or {})))
+    return reader.load(latest_version(spark, place)).select(*schema.names)
 
 
 def _location(spark: SparkSession, name: str) -> str | None:

@@ -128,13 +128,7 @@ def archive_members(lines: DataFrame, archive: str) -> DataFrame:
     )
 
 
-def check_archive(archives: DataFrame, lines: DataFrame, archive: str) -> DataFrame:
-    """The members a load reads, after refusing a missing or truncated
-    archive or one without top-level CSV members."""
-    status = archive_status(archives, archive)
-    if status == "truncated":
+def require_complete(archives: DataFrame, archive: str) -> None:
+    """Refuse an archive that has not landed or is truncated."""
+    if archive_status(archives, archive) == "truncated":
         raise RunError(f"archive {archive} is truncated")
-    members = archive_members(lines, archive)
-    if members.limit(1).count() == 0:
-        raise RunError(f"archive {archive} holds no top-level CSV member")
-    return members
