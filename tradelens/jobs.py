@@ -183,6 +183,42 @@ def product_concentration(spark: SparkSession, root: str, revision: str = DEFAUL
     return indicators.product_concentration(_flows(spark, root, revision))
 
 
+def chapter_concentration(spark: SparkSession, root: str, revision: str = DEFAULT_REVISION) -> DataFrame:
+    """Herfindahl-Hirschman index of exports over two-digit chapters."""
+    return indicators.chapter_concentration(_flows(spark, root, revision))
+
+
+def intra_industry_trade(spark: SparkSession, root: str, revision: str = DEFAULT_REVISION) -> DataFrame:
+    """How much of each country's trade goes both ways within a product."""
+    return indicators.intra_industry_trade(_flows(spark, root, revision))
+
+
+def category_trade(
+    spark: SparkSession, root: str, word: str = "coffee", revision: str = DEFAULT_REVISION
+) -> DataFrame:
+    """Exports and imports per year and country of the goods named by a word."""
+    products = read_product_codes(spark, root, revision)
+    return indicators.category_trade(_flows(spark, root, revision), products, word)
+
+
+def export_growth_sources(spark: SparkSession, root: str, revision: str = DEFAULT_REVISION) -> DataFrame:
+    """Export growth from world demand, product mix and market share."""
+    return indicators.export_growth_sources(_flows(spark, root, revision))
+
+
+def export_opportunities(
+    spark: SparkSession, root: str, n: int = 10, revision: str = DEFAULT_REVISION
+) -> DataFrame:
+    """The n products each country is best placed to export next."""
+    rca = indicators.revealed_comparative_advantage(_flows(spark, root, revision))
+    return network.export_opportunities(rca, n)
+
+
+def estimate_missing_quantities(spark: SparkSession, root: str, revision: str = DEFAULT_REVISION) -> DataFrame:
+    """All flows, with missing quantities estimated from unit values."""
+    return indicators.estimate_missing_quantities(_flows(spark, root, revision))
+
+
 def partner_concentration(spark: SparkSession, root: str, revision: str = DEFAULT_REVISION) -> DataFrame:
     """Herfindahl-Hirschman index of exports over destinations."""
     return indicators.partner_concentration(_flows(spark, root, revision))
@@ -344,17 +380,14 @@ def _release_archive(
 
 
 def _previous_archive(spark: SparkSession, root: str, archive: str) -> str:
-    """The archive of the same revision whose release tag comes right before
-    that of `archive` (latest landed among equal tags)."""
-    archives = read_release_archives(spark, root)
+    """The usable archive of the same revision whose release comes right before
+    that of `archive`."""
     current = _archive_row(spark, root, archive)
-    earlier = archives.where(
-        (F.col("revision") == current["revision"]) & (F.col("release") < current["release"])
-    )
-    rows = earlier.orderBy(F.desc("release"), F.desc("landed_at"), "path").limit(1).collect()
-    if not rows:
+    usable = releases.usable_releases(read_release_archives(spark, root), current["revision"])
+    earlier = [path for release, path in usable if release < current["release"]]
+    if not earlier:
         raise RunError(f"no release of {current['revision']} before {current['release']}")
-    return rows[0]["path"]
+    return earlier[-1]
 
 
 def _release_pair(spark: SparkSession, root: str, old: str | None, new: str | None) -> tuple[str, str]:
@@ -494,8 +527,24 @@ def ingest_all_revisions(
     return loaded
 
 
-def _two_releases(spark: SparkSession, root: str, old: str, new: str) -> DataFrame:
-    lines = read_landed_lines(spark, root).where(F.col("archive").isin(old, new))
+def trade_summary_latest_release(
+    spark: SparkSession, root: str, revision: str = DEFAULT_REVISION, as_of_year: int = AS_OF_YEAR
+) -> DataFrame:
+    """A preview of the country summary from the latest release."""
+    return pipeline.preview_release(
+        read_release_archives(spark, root), read_landed_lines(spark, root), revision, as_of_year, "latest"
+    )
+
+
+def flow_value_history(spark: SparkSession, root: str, revision: str = DEFAULT_REVISION) -> DataFrame:
+    """Every flow's value through a revision's releases."""
+    usable = releases.usable_releases(read_release_archives(spark, root), releases.require_revision(revision))
+    return release_ops.flow_value_history(_flows_of(spark, root, [path for _, path in usable]), usable)
+
+
+def _flows_of(spark: SparkSession, root: str, archives: list[str]) -> DataFrame:
+    """The flows of several archives, tagged by archive."""
+    lines = read_landed_lines(spark, root).where(F.col("archive").isin(archives))
     return landing.flows_of_lines(lines.where(landing.top_level_csv(prefix="BACI")), keep=("archive",))
 
 
@@ -505,7 +554,7 @@ def release_total_changes(
     """How each country's yearly totals move between two releases (by
     default the latest release of HS17 and the one landed before it)."""
     old, new = _release_pair(spark, root, old, new)
-    return release_ops.release_total_changes(_two_releases(spark, root, old, new), old, new)
+    return release_ops.release_total_changes(_flows_of(spark, root, [old, new]), old, new)
 
 
 def release_diff(
@@ -513,7 +562,7 @@ def release_diff(
 ) -> DataFrame:
     """Flows added, removed or revised by a new release."""
     old, new = _release_pair(spark, root, old, new)
-    return release_ops.release_diff(_two_releases(spark, root, old, new), old, new)
+    return release_ops.release_diff(_flows_of(spark, root, [old, new]), old, new)
 
 
 # --- streams ---------------------------------------------------------------------------------

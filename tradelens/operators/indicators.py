@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.codes import hs_chapter
-from tradelens.functions.values import all_not_null, is_number, safe_ratio
+from tradelens.functions.values import all_not_null, is_finite, is_number, safe_ratio
 from tradelens.operators.totals import EXPORTED, IMPORTED, by_direction, directional_sums
 
 
@@ -45,20 +45,45 @@ def bilateral_balance(flows: DataFrame) -> DataFrame:
     ).withColumn("balance", F.col("a_to_b") - F.col("b_to_a"))
 
 
+def _traded(kept: DataFrame, *by: str) -> DataFrame:
+    """Exports and imports per year, country and `by`, 0 where a side has none.
+    Flows without the country don't count on its side."""
+    stacked = by_direction(kept, "year", *by, "value").where(F.col("country").isNotNull())
+    sums = stacked.groupBy("year", "country", *by).agg(*directional_sums(F.col("exporting"), F.col("value")))
+    return sums.fillna(0.0, [EXPORTED, IMPORTED])
+
+
 def product_trade_balance(flows: DataFrame) -> DataFrame:
     """Net exports per (year, country, product)."""
-    kept = _valued(flows, "year", "product")
-    stacked = by_direction(kept, "year", "product", "value").where(F.col("country").isNotNull())
-    sums = stacked.groupBy("year", "country", "product").agg(
-        *directional_sums(F.col("exporting"), F.col("value"))
+    totals = _traded(_valued(flows, "year", "product"), "product")
+    return totals.withColumn("net", F.col(EXPORTED) - F.col(IMPORTED))
+
+
+def intra_industry_trade(flows: DataFrame) -> DataFrame:
+    """Grubel-Lloyd index per year and country: the share of its trade that goes
+    both ways within a product. Country-years whose trade adds up to 0 or less are
+    left out."""
+    exported, imported = F.col(EXPORTED), F.col(IMPORTED)
+    sums = product_trade_balance(flows).groupBy("year", "country").agg(
+        F.sum(exported + imported).alias("total_trade"),
+        F.sum(2 * F.least(exported, imported)).alias("matched_trade"),
     )
-    return sums.select(
-        "year",
-        "country",
-        "product",
-        F.coalesce(F.col(EXPORTED), F.lit(0.0)).alias(EXPORTED),
-        F.coalesce(F.col(IMPORTED), F.lit(0.0)).alias(IMPORTED),
-    ).withColumn("net", F.col(EXPORTED) - F.col(IMPORTED))
+    return sums.where(F.col("total_trade") > 0).withColumn("gl_index", F.col("matched_trade") / F.col("total_trade"))
+
+
+def category_codes(products: DataFrame, word: str) -> DataFrame:
+    """The codes with a description that has `word` in it, in any case, and no
+    letter or digit right before or after it."""
+    quoted = "\\Q" + word.replace("\\E", "\\E\\\\E\\Q") + "\\E"
+    alone = rf"(?iu)(?<![\p{{L}}\p{{Nd}}]){quoted}(?![\p{{L}}\p{{Nd}}])"
+    return products.where(F.col("description").rlike(alone)).select("code")
+
+
+def category_trade(flows: DataFrame, products: DataFrame, word: str) -> DataFrame:
+    """Exports and imports per year and country of the goods that `word` names."""
+    codes = category_codes(products, word)
+    kept = _valued(flows, "year").join(codes, F.col("product") == F.col("code"), "left_semi")
+    return _traded(kept)
 
 
 def _concentration(flows: DataFrame, spread_by: str, count_name: str) -> DataFrame:
@@ -84,6 +109,12 @@ def product_concentration(flows: DataFrame) -> DataFrame:
     return _concentration(flows, "product", "products")
 
 
+def chapter_concentration(flows: DataFrame) -> DataFrame:
+    """Herfindahl-Hirschman index of each country's exports over two-digit
+    chapters. Flows whose product has no chapter are left out."""
+    return _concentration(flows.withColumn("chapter", hs_chapter(F.col("product"))), "chapter", "chapters")
+
+
 def partner_concentration(flows: DataFrame) -> DataFrame:
     """Herfindahl-Hirschman index of each country's exports over destinations."""
     return _concentration(flows, "importer", "partners")
@@ -205,21 +236,8 @@ def revealed_comparative_advantage(flows: DataFrame) -> DataFrame:
 
 def trade_by_hs_chapter(flows: DataFrame) -> DataFrame:
     """Exports and imports per year, country and two-digit chapter."""
-    kept = flows.where(F.col("year").isNotNull() & is_number(F.col("value")))
-    chaptered = kept.withColumn("chapter", hs_chapter(F.col("product")))
-    stacked = by_direction(chaptered, "year", "chapter", "value").where(
-        F.col("country").isNotNull()
-    )
-    sums = stacked.groupBy("year", "country", "chapter").agg(
-        *directional_sums(F.col("exporting"), F.col("value"))
-    )
-    return sums.select(
-        "year",
-        "country",
-        "chapter",
-        F.coalesce(F.col(EXPORTED), F.lit(0.0)).alias(EXPORTED),
-        F.coalesce(F.col(IMPORTED), F.lit(0.0)).alias(IMPORTED),
-    )
+    kept = _valued(flows, "year").withColumn("chapter", hs_chapter(F.col("product")))
+    return _traded(kept, "chapter")
 
 
 def unit_values(flows: DataFrame) -> DataFrame:
@@ -237,6 +255,65 @@ def unit_values(flows: DataFrame) -> DataFrame:
     )
 
 
+def estimate_missing_quantities(flows: DataFrame) -> DataFrame:
+    """Every flow, with a missing quantity (NULL or NaN) taken from its value and
+    the unit value of its year and product, and whether it was.
+
+    Flows whose value is not finite or below 0, or whose unit value is unknown, not
+    finite or not above 0, stay as they are.
+    """
+    prices = unit_values(flows).select("year", "product", "unit_value")
+    value, price = F.col("value"), F.col("unit_value")
+    usable = is_finite(value) & (value >= 0) & is_finite(price) & (price > 0)
+    estimated = F.coalesce(~is_number(F.col("quantity")) & usable, F.lit(False))
+    return flows.join(prices, ["year", "product"], "left").select(
+        "exporter",
+        "importer",
+        "product",
+        "value",
+        F.when(estimated, value / price).otherwise(F.col("quantity")).alias("quantity"),
+        "year",
+        estimated.alias("estimated"),
+    )
+
+
+def export_growth_sources(flows: DataFrame) -> DataFrame:
+    """Each country's export growth on the year before, in three parts that add up
+    to it: growth of the world's exports, how much faster the world's exports of
+    the country's products grew, and what it won or lost of their markets.
+
+    Flows count when they have a year, an exporter and a product, and a finite
+    value above 0. The world's exports of a product in a year and the next come
+    from windows over aggregated totals, at most countries x years rows each.
+    """
+    kept = flows.where(
+        all_not_null("year", "exporter", "product") & is_finite(F.col("value")) & (F.col("value") > 0)
+    )
+    totals = kept.groupBy("year", F.col("exporter").alias("country"), "product").agg(F.sum("value").alias("x"))
+    product = Window.partitionBy("product").orderBy("year")
+    world_now, world_next = (F.sum("x").over(product.rangeBetween(step, step)) for step in (0, 1))
+    grown = totals.withColumn("_as_world", F.col("x") * F.coalesce(world_next, F.lit(0.0)) / world_now)
+    by_country = grown.groupBy("country", "year").agg(F.sum("x").alias("x"), F.sum("_as_world").alias("_as_world"))
+    country = Window.partitionBy("country").orderBy("year")
+    next_year = by_country.withColumn("_next", F.coalesce(F.sum("x").over(country.rangeBetween(1, 1)), F.lit(0.0)))
+
+    # A row for each year, so neither join moves more than the yearly totals.
+    world = totals.groupBy("year").agg(F.sum("x").alias("world"))
+    following = world.select((F.col("year") - 1).alias("year"), F.col("world").alias("world_next"))
+    compared = next_year.join(world.join(following, "year"), "year")
+    growth = F.col("_next") / F.col("x") - 1
+    world_effect = F.col("world_next") / F.col("world") - 1
+    product_effect = F.col("_as_world") / F.col("x") - F.col("world_next") / F.col("world")
+    return compared.select(
+        "country",
+        (F.col("year") + 1).alias("year"),
+        F.round(growth, 9).alias("growth"),
+        F.round(world_effect, 9).alias("world_effect"),
+        F.round(product_effect, 9).alias("product_effect"),
+        F.round(growth - world_effect - product_effect, 9).alias("share_effect"),
+    )
+
+
 def world_trade_by_year(flows: DataFrame) -> DataFrame:
     """World exports and imports per year; they differ only when a flow lacks
     a country."""

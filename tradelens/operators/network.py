@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradelens.functions.values import all_not_null, is_finite
+from tradelens.operators.rankings import top_n
 
 # Functions that run on executors travel with the tasks, so executors need
 # no installed copy of this package.
@@ -32,6 +33,9 @@ _SCORE_SCHEMA = T.StructType(
         T.StructField("score", T.DoubleType()),
     ]
 )
+_DENSITY_SCHEMA = "year int, country int, product string, density double"
+# Products whose proximities to all others are held at once.
+_PRODUCTS_AT_ONCE = 512
 _ECI_SCHEMA = T.StructType(
     [
         T.StructField("year", T.IntegerType()),
@@ -111,11 +115,55 @@ def _eci_year(cells: pd.DataFrame, tolerance: float = 1e-9) -> pd.DataFrame:
     return pd.DataFrame({"year": year, "country": countries.astype("int32"), "eci": eci})
 
 
+def _advantages(rca: DataFrame) -> DataFrame:
+    """What each country exports with a comparative advantage, per year."""
+    at_least_one = (F.col("rca") >= 1) & ~F.isnan("rca")
+    return rca.where(at_least_one).select("year", "country", "product")
+
+
 def economic_complexity(rca: DataFrame) -> DataFrame:
     """Economic complexity index per year and country from RCA >= 1 exports.
 
     `rca` has (year, country, product, rca); cells with rca of at least 1 form
     the 0/1 country-product matrix of each year.
     """
-    cells = rca.where(F.col("rca") >= 1).select("year", "country", "product")
+    cells = _advantages(rca)
     return cells.groupBy("year").applyInPandas(lambda pdf: _eci_year(pdf), schema=_ECI_SCHEMA)
+
+
+def _densities_of_year(cells: pd.DataFrame) -> pd.DataFrame:
+    """How close each product that a country doesn't export competitively is to
+    those that it does: the share of the product's proximities that they have."""
+    countries, row = np.unique(cells["country"].to_numpy(), return_inverse=True)
+    products, column = np.unique(cells["product"].to_numpy(object), return_inverse=True)
+    exports = np.zeros((len(countries), len(products)))
+    exports[row, column] = 1
+    exporters = exports.sum(axis=0)
+    parts = []
+    for first in range(0, len(products), _PRODUCTS_AT_ONCE):
+        some = slice(first, first + _PRODUCTS_AT_ONCE)
+        proximity = exports[:, some].T @ exports / np.maximum(exporters[some, None], exporters)
+        own = np.arange(len(proximity))
+        proximity[own, first + own] = 0
+        reach = proximity.sum(axis=1)
+        near = exports @ proximity.T
+        country, product = np.nonzero((exports[:, some] == 0) & (near > 0))
+        density = np.round(near[country, product] / reach[product], 9)
+        parts.append(pd.DataFrame({"country": countries[country], "product": products[first + product], "density": density}))
+    found = pd.concat(parts)
+    found.insert(0, "year", cells["year"].iloc[0])
+    return found
+
+
+def export_opportunities(rca: DataFrame, n: int = 10) -> DataFrame:
+    """The n products that each country is best placed to export next, per year.
+
+    Two products are close when the countries with a comparative advantage in one
+    (`rca` of at least 1) mostly have it in the other. Spark reduces the flows to a
+    country x product matrix per year, each year's proximities are computed from it
+    in blocks of products, and Spark ranks the results.
+    """
+    cells = _advantages(rca)
+    densities = cells.groupBy("year").applyInPandas(lambda pdf: _densities_of_year(pdf), _DENSITY_SCHEMA)
+    ranked = top_n(densities, ["year", "country"], [F.desc("density"), F.asc("product")], n)
+    return ranked.select("year", "country", "rank", "product", "density")

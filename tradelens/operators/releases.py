@@ -6,7 +6,7 @@ releases are parsed in one pass and compared with one aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.values import is_number
@@ -70,3 +70,35 @@ def release_diff(tagged: DataFrame, old: str, new: str, tolerance: float = 1e-9)
     return per_key.withColumn("status", status).where(F.col("status").isNotNull()).select(
         *FLOW_KEY, "status", "old_value", "new_value"
     )
+
+
+def flow_value_history(tagged: DataFrame, releases: list[tuple[str, str]], tolerance: float = 1e-9) -> DataFrame:
+    """Each flow key's values through successive releases, with the releases they
+    held in.
+
+    `releases` lists (tag, archive) in order. A row stands for a run of releases
+    that agree on a key's value: the value in the first of them, its tag, and the
+    tag of the first release after the run (NULL when the run is still current). A
+    key that is missing from a release starts a new run when it returns.
+
+    Rows are dealt out by key once; the sums, the comparison of neighbours and the
+    runs all work on that. A key has at most one sum for each release.
+    """
+    tags, archives = (
+        F.array(*map(F.lit, names)).cast("array<string>") for names in (zip(*releases) if releases else ((), ()))
+    )
+    placed = tagged.withColumn("_place", F.array_position(archives, F.col("archive")).cast("int")).where("_place > 0")
+    sums = placed.repartition(*FLOW_KEY).groupBy(*FLOW_KEY, "_place").agg(F.sum("value").alias("value"))
+    key = Window.partitionBy(*FLOW_KEY).orderBy("_place")
+    follows = F.lag("_place").over(key) == F.col("_place") - 1
+    agrees = follows & ~_differs(F.lag("value").over(key), F.col("value"), tolerance)
+    marked = sums.withColumn("_starts", (~F.coalesce(agrees, F.lit(False))).cast("int"))
+    runs = marked.withColumn("_run", F.sum("_starts").over(key)).groupBy(*FLOW_KEY, "_run").agg(
+        F.min_by("value", "_place").alias("value"), F.min("_place").alias("_first"), F.max("_place").alias("_last")
+    )
+    return runs.select(
+        *FLOW_KEY,
+        "value",
+        F.try_element_at(tags, F.col("_first")).alias("from_release"),
+        F.try_element_at(tags, F.col("_last") + 1).alias("until_release"),
+    )

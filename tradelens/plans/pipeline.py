@@ -33,6 +33,7 @@ from tradelens.sources import downloads
 from tradelens.sources.archives import find_archive, land_zip
 from tradelens.sources.csv_files import raw_to_flows, read_raw_flows
 from tradelens.sources.landing import (
+    archive_country_codes,
     archive_flows,
     dedupe_landed_lines,
     line_checks,
@@ -209,6 +210,20 @@ def publish_dashboard_tables(
     return publish_views(views, place, format, options)
 
 
+def preview_release(
+    archives: DataFrame, lines: DataFrame, revision: str | None = None, as_of_year: int = 2025, policy: str = "latest"
+) -> DataFrame:
+    """The country summary that a release would give, from its own flows and
+    country list. Nothing is stored or published. Fails as a refresh would."""
+    spark = lines.sparkSession
+    _, archive = chosen_archive(spark, archives, require_revision(revision), as_of_year, policy)
+    require_complete(archives, archive)
+    members = lines.where((F.col("archive") == archive) & top_level_csv())
+    if members.isEmpty():
+        raise RunError(f"archive {archive} holds no top-level CSV member")
+    return summaries.trade_summary_per_country(archive_flows(lines, archive), archive_country_codes(lines, archive))
+
+
 def _release_of(archive: str) -> str:
     """The release tag in an archive's name (`..._V<release>.zip`)."""
     tag = re.search(r"_V([0-9A-Za-z]+)\.zip$", archive)

@@ -111,6 +111,20 @@ def chosen_archive(
     return rows[0]["release"], rows[0]["path"]
 
 
+def usable_releases(archives: DataFrame, revision: str) -> list[tuple[str, str]]:
+    """(tag, path) of the revision's complete releases with a well-formed tag, in
+    the order of their tags. Of several archives with one tag the latest landed
+    counts, then the one with the smallest path."""
+    usable = archives.where(
+        (F.col("revision") == revision)
+        & (F.col("status") == "ok")
+        & F.col("release").rlike(r"^[0-9]{4}")
+        & _suffix_rank().isNotNull()
+    )
+    best = F.min_by("path", F.struct(-F.unix_micros("landed_at"), "path"))
+    return [tuple(row) for row in usable.groupBy("release").agg(best).orderBy("release").collect()]
+
+
 def archive_status(archives: DataFrame, archive: str) -> str:
     rows = archives.where(F.col("path") == archive).select("status").collect()
     if not rows:
