@@ -12,10 +12,7 @@ RENAMED = {
     "read_country_codes": jobs.read_country_codes_member,
     "read_product_codes": jobs.read_product_codes_member,
 }
-# Statements checked elsewhere, because their inputs are prepared first.
-PREPARED = {"replace_year_partitions", "upsert_release_flows", "refresh_summary_for_new_release"}
-
-CASES = sorted(n for n in sql_files() if n not in PREPARED)
+CASES = sorted(sql_files())
 
 
 def job_for(name):

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tradelens import jobs
+from tradelens.operators.totals import trade_totals
 from tradelens.sources.landing import archive_flows, dedupe_landed_lines
 from tradelens.sources.tables import read_landed_lines
 from tradelens.streaming import landing as streams
@@ -21,6 +23,19 @@ def _rows(df):
     )
 
 
+def batch_totals(lines):
+    """The totals of all lines, from the batch summary's own totals."""
+    flows = archive_flows(lines, ARCHIVE).where(F.col("year").isNotNull())
+    return trade_totals(flows).where(F.col("country") != 0)
+
+
+def assert_close(found, expected):
+    found, expected = ({(r[0], r[1]): tuple(r)[2:4] for r in df.collect()} for df in (found, expected))
+    assert found.keys() == expected.keys()
+    for key, totals in expected.items():
+        assert found[key] == pytest.approx(totals), key
+
+
 @pytest.fixture(scope="module")
 def deliveries(spark, data_dir, tmp_path_factory):
     """The landed lines in three deliveries by landing order; every repeated
@@ -75,11 +90,7 @@ def test_stream_totals_and_progress(spark, deliveries, tmp_path):
         streams.stream_country_totals(stream, ARCHIVE, str(tmp_path / "totals"), str(tmp_path / "ck1"))
     )
     totals = streams.read_country_totals(spark, str(tmp_path / "totals"))
-    flows = archive_flows(lines, ARCHIVE).where(F.col("year").isNotNull())
-    exported = {(r[0], r[1]): r[2] for r in flows.groupBy("year", "exporter").sum("value").collect() if r[1] is not None}
-    got = {(r["year"], r["country"]): r["total_exported_value"] for r in totals.collect()}
-    for key, value in exported.items():
-        assert (math.isnan(value) and math.isnan(got[key])) or math.isclose(got[key], value or 0.0)
+    assert_close(totals, batch_totals(lines))
 
     for q in streams.stream_landing_progress(streams.landed_stream(spark, str(landing), 2), str(tmp_path / "p"), str(tmp_path / "ck2")):
         streams.run_until_caught_up(q)
@@ -89,8 +100,6 @@ def test_stream_totals_and_progress(spark, deliveries, tmp_path):
 
 
 def test_stream_totals_survive_a_restart(spark, deliveries, tmp_path):
-    from tradelens.operators.totals import by_direction
-
     lines, parts = deliveries
     landing = tmp_path / "landing"
     landing.mkdir()
@@ -100,10 +109,49 @@ def test_stream_totals_survive_a_restart(spark, deliveries, tmp_path):
         streams.run_until_caught_up(
             streams.stream_country_totals(streams.landed_stream(spark, str(landing), 1), ARCHIVE, target, ck)
         )
-    flows = archive_flows(lines, ARCHIVE).where(F.col("year").isNotNull())
-    sides = by_direction(flows, "year", "value").where(F.col("country").isNotNull())
-    batch = sides.groupBy("year", "country").agg(
-        F.coalesce(F.sum(F.when(F.col("exporting"), F.col("value"))), F.lit(0.0)).alias("e"),
-        F.coalesce(F.sum(F.when(~F.col("exporting"), F.col("value"))), F.lit(0.0)).alias("i"),
-    )
-    assert _rows(streams.read_country_totals(spark, target)) == _rows(batch)
+    assert_close(streams.read_country_totals(spark, target), batch_totals(lines))
+
+
+def test_totals_with_a_nan_are_zero_on_that_side_only(spark, tmp_path):
+    """The lines are made up for the test."""
+    texts = ["t,i,j,k,v,q", "2020,1,2,a,5,", "2020,1,3,a,NaN,", "2020,2,1,a,,", "2020,3,1,b,7,", ",1,2,a,9,"]
+    rows = [(ARCHIVE, "BACI_x.csv", i, text) for i, text in enumerate(texts, 1)]
+    lines = spark.createDataFrame(rows, "archive string, member string, line_no long, line string")
+    lines.selectExpr("*", "timestamp'2025-01-01' AS landed_at").write.parquet(str(tmp_path / "landing"))
+    stream = streams.landed_stream(spark, str(tmp_path / "landing"))
+    streams.run_until_caught_up(streams.stream_country_totals(stream, ARCHIVE, str(tmp_path / "t"), str(tmp_path / "ck")))
+    totals = {tuple(row) for row in streams.read_country_totals(spark, str(tmp_path / "t")).collect()}
+    assert totals == {(2020, 1, 0.0, 7000.0), (2020, 2, 0.0, 5000.0), (2020, 3, 7000.0, 0.0)}
+
+
+def test_jobs_go_on_where_they_stopped(spark, deliveries, data_dir, tmp_path, monkeypatch):
+    lines, parts = deliveries
+    landing = tmp_path / "landed_lines.parquet"
+    landing.mkdir()
+    root, own = str(tmp_path), str(tmp_path / "own")
+    _land(parts, str(landing), 1)
+    first = jobs.stream_ingest_flows(spark, root, ARCHIVE, own).count()
+    jobs.stream_country_totals(spark, root, ARCHIVE)
+    jobs.landing_progress(spark, root)
+    assert 0 < first < archive_flows(lines, ARCHIVE).count()
+
+    # A batch that stops after it has written is replayed by the next run.
+    _land(parts[1:], str(landing), 2)
+    replace = streams._replace_with_batch
+
+    def stopping(target):
+        def write(batch, batch_id):
+            replace(target)(batch, batch_id)
+            raise RuntimeError("stopped by the test")
+
+        return write
+
+    monkeypatch.setattr(streams, "_replace_with_batch", stopping)
+    with pytest.raises(Exception, match="stopped by the test"):
+        jobs.stream_country_totals(spark, root, ARCHIVE)
+    monkeypatch.undo()
+    assert_close(jobs.stream_country_totals(spark, root, ARCHIVE), batch_totals(lines))
+    for _ in range(2):
+        assert _rows(jobs.stream_ingest_flows(spark, root, ARCHIVE, own)) == _rows(archive_flows(lines, ARCHIVE))
+    counts = dedupe_landed_lines(lines).groupBy("archive", "member").agg(F.count("*"), F.sum("copies") - F.count("*"))
+    assert _rows(jobs.landing_progress(spark, root).select("archive", "member", "lines", "copies")) == _rows(counts)

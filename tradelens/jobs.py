@@ -8,7 +8,7 @@ return what they published.
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from tradelens.session import store_root
 from tradelens.sources import landing, releases
 from tradelens.sources.releases import RunError
 from tradelens.streaming import landing as streams
-from tradelens.sinks.warehouse import publish_and_read
+from tradelens.sinks.warehouse import publish_and_read, write_version
 from tradelens.sources.tables import (
     read_country_codes,
     read_downloaded_files,
@@ -396,11 +396,6 @@ def _release_pair(spark: SparkSession, root: str, old: str | None, new: str | No
     return (old or _previous_archive(spark, root, new)), new
 
 
-def _run_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder in the store for one run of a job that writes."""
-    return f"{store_root(spark)}/runs/{job}/{uuid.uuid4().hex}"
-
-
 def _archive_row(spark: SparkSession, root: str, archive: str):
     rows = read_release_archives(spark, root).where(F.col("path") == archive).collect()
     if not rows:
@@ -565,36 +560,106 @@ def release_diff(
     return release_ops.release_diff(_flows_of(spark, root, [old, new]), old, new)
 
 
+RELOADED_YEARS = (2022, 2023)
+
+
+def _reload(
+    spark: SparkSession, root: str, archive: str | None, years: tuple[int, ...] | None, revision: str
+) -> tuple[DataFrame, str]:
+    """New flows for a partial reload, by default those of the latest release, and
+    the folder of a new version of the stored table that holds the current flows."""
+    archive = _release_archive(spark, root, archive, revision, policy="latest")
+    new = pipeline.new_release_flows(read_landed_lines(spark, root, archive), archive, years)
+    path = pipeline.revision_path(store_root(spark), revision)
+    return new, write_version(read_trade_flows(spark, root, revision), path, rebalance=True)
+
+
+def replace_year_partitions(
+    spark: SparkSession,
+    root: str,
+    archive: str | None = None,
+    years: tuple[int, ...] = RELOADED_YEARS,
+    revision: str = DEFAULT_REVISION,
+) -> DataFrame:
+    """Reload chosen years of a new release into the stored fact table."""
+    new, stored = _reload(spark, root, archive, years, revision)
+    return pipeline.replace_year_partitions(spark, new, stored)
+
+
+def upsert_release_flows(
+    spark: SparkSession, root: str, archive: str | None = None, revision: str = DEFAULT_REVISION
+) -> DataFrame:
+    """Merge a new release into the stored fact table by flow key."""
+    new, stored = _reload(spark, root, archive, None, revision)
+    return pipeline.upsert_release_flows(spark, new, stored)
+
+
+def refresh_summary_for_new_release(
+    spark: SparkSession,
+    root: str,
+    archive: str | None = None,
+    years: tuple[int, ...] = RELOADED_YEARS,
+    revision: str = DEFAULT_REVISION,
+    table: str = "trade_summary_per_country",
+) -> DataFrame:
+    """Reload chosen years of a new release, and recompute only those years of the
+    published country summary."""
+    published = trade_summary_per_country(spark, root, revision, table)
+    new, stored = _reload(spark, root, archive, years, revision)
+    return pipeline.refresh_country_summary(spark, published, new, stored, read_country_codes(spark, root), table)
+
+
 # --- streams ---------------------------------------------------------------------------------
 
 
-def stream_ingest_flows(spark: SparkSession, root: str, archive: str | None = None) -> DataFrame:
-    """Ingest an archive's flow lines as they land; returns the table once
-    the stream has caught up with the landing area."""
+def _stream_folder(spark: SparkSession, root: str, job: str, archive: str = "") -> str:
+    """Where a stream over the landing area in `root` keeps its progress and result
+    from one run to the next. A landing area that is a single file starts a new
+    stream when the file is replaced."""
+    landed = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, "landed_lines"))
+    status = landed.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(landed)
+    changed = f"{status.getLen()} {status.getModificationTime()}" if status.isFile() else ""
+    name = hashlib.sha256(f"{status.getPath().toString()} {changed} {archive}".encode()).hexdigest()
+    return f"{store_root(spark)}/streams/{job}/{name[:24]}"
+
+
+def stream_ingest_flows(
+    spark: SparkSession, root: str, archive: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Ingest an archive's flow lines as they land; returns the fact table once
+    the stream has caught up with the landing area.
+
+    The table (`flows`) and the stream's progress (`checkpoint`) are in `folder`,
+    by default one of the store's own for this archive and landing area. The next
+    run goes on from there, also after a stop in the middle of a batch."""
     archive = _release_archive(spark, root, archive)
-    run = _run_folder(spark, "stream_ingest")
+    folder = folder or _stream_folder(spark, root, "flows", archive)
     lines = streams.landed_stream(spark, table_path(root, "landed_lines"))
     streams.run_until_caught_up(
-        streams.stream_ingest_flows(lines, archive, f"{run}/flows", f"{run}/checkpoint")
+        streams.stream_ingest_flows(lines, archive, f"{folder}/flows", f"{folder}/checkpoint")
     )
-    return streams.read_ingested(spark, f"{run}/flows")
+    return streams.read_ingested(spark, f"{folder}/flows")
 
 
-def stream_country_totals(spark: SparkSession, root: str, archive: str | None = None) -> DataFrame:
-    """Running export and import totals per year and country while lines land."""
+def stream_country_totals(
+    spark: SparkSession, root: str, archive: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Running export and import totals per year and country while lines land.
+    `folder` is as in `stream_ingest_flows`."""
     archive = _release_archive(spark, root, archive)
-    run = _run_folder(spark, "stream_totals")
+    folder = folder or _stream_folder(spark, root, "country_totals", archive)
     lines = streams.landed_stream(spark, table_path(root, "landed_lines"))
     streams.run_until_caught_up(
-        streams.stream_country_totals(lines, archive, f"{run}/totals", f"{run}/checkpoint")
+        streams.stream_country_totals(lines, archive, f"{folder}/totals", f"{folder}/checkpoint")
     )
-    return streams.read_country_totals(spark, f"{run}/totals")
+    return streams.read_country_totals(spark, f"{folder}/totals")
 
 
-def landing_progress(spark: SparkSession, root: str) -> DataFrame:
-    """Lines, re-landed copies and landing times per archive member."""
-    run = _run_folder(spark, "landing_progress")
+def landing_progress(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Lines, re-landed copies and landing times per archive member. `folder` is as
+    in `stream_ingest_flows`."""
+    folder = folder or _stream_folder(spark, root, "landing_progress")
     lines = streams.landed_stream(spark, table_path(root, "landed_lines"))
-    for query in streams.stream_landing_progress(lines, f"{run}/progress", f"{run}/checkpoint"):
+    for query in streams.stream_landing_progress(lines, f"{folder}/progress", f"{folder}/checkpoint"):
         streams.run_until_caught_up(query)
-    return streams.read_landing_progress(spark, f"{run}/progress")
+    return streams.read_landing_progress(spark, f"{folder}/progress")

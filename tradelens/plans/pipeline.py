@@ -23,7 +23,7 @@ from tradelens.plans import summaries
 from tradelens.sinks.warehouse import (
     latest_version,
     new_version,
-    publish_table,
+    publish_and_read,
     publish_views,
     replace_years,
     switch_tables,
@@ -365,12 +365,16 @@ def upsert_release_flows(spark: SparkSession, new_flows: DataFrame, store_path:
     from tradelens.session import checkpoint_root
 
     checkpoint_root(spark)
-    stored = read_stored_flows(spark, store_path)
-    touched_years = new_flows.select("year").distinct()
-    stored_touched = stored.join(touched_years, stored["year"].eqNullSafe(touched_years["year"]), "left_semi")
+    new_flows = new_flows.select(*FLOW_COLUMNS).checkpoint(eager=True)
+    # As values, the years reach the scan, which then opens only their folders.
+    years = [row["year"] for row in new_flows.select("year").distinct().collect()]
+    touched = F.col("year").isin([year for year in years if year is not None])
+    if None in years:
+        touched = touched | F.col("year").isNull()
+    stored_touched = read_stored_flows(spark, store_path).where(touched)
     new_keys = new_flows.select(*FLOW_KEY).distinct()
     kept = stored_touched.join(new_keys, _key_match(stored_touched, new_keys), "left_anti")
-    merged = kept.unionByName(new_flows.select(*FLOW_COLUMNS)).checkpoint(eager=True)
+    merged = kept.unionByName(new_flows).checkpoint(eager=True)
     replace_years(merged, store_path, rebalance=True)
     return read_stored_flows(spark, store_path)
 
@@ -387,10 +391,12 @@ def refresh_country_summary(
     some years: those years are recomputed from the refreshed fact table,
     the other years' published rows are kept unchanged.
 
-    With `table`, the refreshed summary replaces that published table; it is
-    checkpointed first, since the published rows it keeps are read from the
-    table being replaced.
+    With `table`, the refreshed summary replaces that published table.
     """
+    from tradelens.session import checkpoint_root
+
+    checkpoint_root(spark)
+    new_flows = new_flows.checkpoint(eager=True)
     # Published rows show a NULL year as 0.
     shown_year = F.coalesce(F.col("year"), F.lit(0))
     years = [r["year"] for r in new_flows.select(shown_year.alias("year")).distinct().collect()]
@@ -400,11 +406,7 @@ def refresh_country_summary(
     result = untouched.unionByName(recomputed)
     if table is None:
         return result
-    from tradelens.session import checkpoint_root
-
-    checkpoint_root(spark)
-    publish_table(result.checkpoint(eager=True), table)
-    return spark.table(table)
+    return publish_and_read(spark, result, table)
 
 
 def strict_ingest(lines: DataFrame, archive: str, store_path: str, quarantine_path: str) -> DataFrame:

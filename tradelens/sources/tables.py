@@ -9,11 +9,14 @@ footer is inferred, and returns only the columns a job asks for; filters on
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradelens.config import (
+    ALLOWED_REVISIONS,
     DEFAULT_REVISION,
     DOWNLOADED_FILES_SCHEMA,
     FLOW_COLUMNS,
@@ -21,6 +24,7 @@ from tradelens.config import (
     LANDED_LINES_SCHEMA,
     RELEASE_ARCHIVES_SCHEMA,
 )
+from tradelens.sinks.warehouse import latest_version
 from tradelens.sources.releases import require_revision
 
 TRADE_FLOWS_SCHEMA = T.StructType(
@@ -51,6 +55,27 @@ def _read(spark: SparkSession, root: str, name: str, schema: T.StructType) -> Da
     return spark.read.schema(schema).parquet(table_path(root, name))
 
 
+def has_flat_flows(spark: SparkSession, root: str) -> bool:
+    """Whether the folder has all its flows in one table, with their revision."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, "trade_flows"))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
+def _read_stored_flows(spark: SparkSession, store: str, revision: str | None) -> DataFrame:
+    """The newest versions of one or all revisions in a store."""
+    tagged = []
+    for name in ALLOWED_REVISIONS if revision is None else [revision]:
+        try:
+            version = latest_version(spark, f"{store.rstrip('/')}/flows/revision={name}")
+        except FileNotFoundError:
+            continue
+        flows = spark.read.schema(FLOW_SCHEMA).parquet(version)
+        tagged.append(flows.select(*FLOW_COLUMNS, F.lit(name).alias("revision")))
+    if not tagged:
+        raise FileNotFoundError(f"no flows of {revision or 'any revision'} in {store}")
+    return reduce(DataFrame.unionByName, tagged)
+
+
 def read_trade_flows(
     spark: SparkSession,
     root: str,
@@ -58,10 +83,20 @@ def read_trade_flows(
     years: list[int] | None = None,
     with_revision: bool = False,
 ) -> DataFrame:
-    """Flows of one revision (all revisions when `revision` is None)."""
-    flows = _read(spark, root, "trade_flows", TRADE_FLOWS_SCHEMA)
+    """Flows of one revision (all revisions when `revision` is None).
+
+    `root` is a folder of tables, or a store that loads have written to. Of a
+    store, the newest complete version of each revision is read, and of that only
+    the folders of the years asked for.
+    """
     if revision is not None:
-        flows = flows.where(F.col("revision") == require_revision(revision))
+        require_revision(revision)
+    if has_flat_flows(spark, root):
+        flows = _read(spark, root, "trade_flows", TRADE_FLOWS_SCHEMA)
+        if revision is not None:
+            flows = flows.where(F.col("revision") == revision)
+    else:
+        flows = _read_stored_flows(spark, root, revision)
     if years is not None:
         flows = flows.where(F.col("year").isin(list(years)))
     columns = FLOW_COLUMNS + (["revision"] if with_revision else [])

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tradelens.config import FLOW_COLUMNS, FLOW_SCHEMA, LANDED_LINES_SCHEMA
+from tradelens.functions.values import zero_if_missing
+from tradelens.sinks.warehouse import latest_version
 from tradelens.sources.landing import LINE_KEY, parse_flow_lines, top_level_csv
 from tradelens.operators.totals import EXPORTED, IMPORTED, by_direction, directional_sums
 
@@ -85,8 +87,7 @@ def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
 def running_country_totals(lines: DataFrame, archive: str) -> DataFrame:
     """Streaming (year, country) export and import totals of `archive`.
 
-    NULL values are skipped and a NaN makes its sum NaN; a country seen on
-    one side only has 0 on the other.
+    NULL values are skipped, and a NaN makes its sum NaN.
     """
     flows = distinct_flows(lines, archive)
     stacked = by_direction(flows.where(F.col("year").isNotNull()), "year", "value").where(
@@ -97,9 +98,23 @@ def running_country_totals(lines: DataFrame, archive: str) -> DataFrame:
     )
 
 
-def _overwrite_with(target: str):
+def _replace_with_batch(target: str):
+    """Writes each batch's whole result to a folder of its own in `target`.
+
+    A batch that is replayed after a stop writes to its old folder again. Readers
+    take the newest complete one, so they never see half a result. Of the folders
+    that this run has written, the last two stay.
+    """
+    written: list[str] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        folder = f"{target}/version={batch_id:020d}"
+        batch.write.mode("overwrite").parquet(folder)
+        if folder not in written:
+            written.append(folder)
+        while len(written) > 2:
+            path = batch.sparkSession._jvm.org.apache.hadoop.fs.Path(written.pop(0))
+            path.getFileSystem(batch.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
 
     return write
 
@@ -109,13 +124,13 @@ def stream_country_totals(
 ) -> StreamingQuery:
     """Keep the totals table at `target` current as lines land.
 
-    The result is bounded by countries x years, so each batch rewrites it
-    whole (complete mode); rewriting is idempotent if a batch is replayed.
+    The result is bounded by countries x years, so each batch writes all of it
+    (complete mode), see `_replace_with_batch`.
     """
     writer = (
         running_country_totals(lines, archive)
         .writeStream.outputMode("complete")
-        .foreachBatch(_overwrite_with(target))
+        .foreachBatch(_replace_with_batch(target))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -123,13 +138,10 @@ def stream_country_totals(
 
 
 def read_country_totals(spark: SparkSession, target: str) -> DataFrame:
-    totals = spark.read.parquet(target)
-    return totals.select(
-        "year",
-        "country",
-        F.coalesce(F.col(EXPORTED), F.lit(0.0)).alias(EXPORTED),
-        F.coalesce(F.col(IMPORTED), F.lit(0.0)).alias(IMPORTED),
-    )
+    """The totals as of the last complete batch. As in the published summaries, a
+    total without values, or with a NaN among them, is 0."""
+    totals = spark.read.parquet(latest_version(spark, target))
+    return totals.select("year", "country", *[zero_if_missing(F.col(side)).alias(side) for side in (EXPORTED, IMPORTED)])
 
 
 def stream_landing_progress(
@@ -137,8 +149,8 @@ def stream_landing_progress(
 ) -> list[StreamingQuery]:
     """Per (archive, member): rows landed with first and last landing time,
     and distinct lines. Two queries, since the distinct count needs a
-    deduplicated stream; both results are bounded by the member count and
-    rewritten whole each batch."""
+    deduplicated stream; both results are bounded by the member count, and each
+    batch writes all of them."""
     rows = lines.groupBy("archive", "member").agg(
         F.count(F.lit(1)).alias("rows"),
         F.min("landed_at").alias("first_landed_at"),
@@ -151,7 +163,7 @@ def stream_landing_progress(
     for name, df in (("rows", rows), ("lines", distinct)):
         writer = (
             df.writeStream.outputMode("complete")
-            .foreachBatch(_overwrite_with(f"{target}/{name}"))
+            .foreachBatch(_replace_with_batch(f"{target}/{name}"))
             .option("checkpointLocation", f"{checkpoint}/{name}")
         )
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -160,8 +172,7 @@ def stream_landing_progress(
 
 
 def read_landing_progress(spark: SparkSession, target: str) -> DataFrame:
-    rows = spark.read.parquet(f"{target}/rows")
-    lines = spark.read.parquet(f"{target}/lines")
+    rows, lines = (spark.read.parquet(latest_version(spark, f"{target}/{part}")) for part in ("rows", "lines"))
     joined = rows.join(lines, ["archive", "member"])
     return joined.select(
         "archive",
