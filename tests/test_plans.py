@@ -62,3 +62,25 @@ def test_lookups_too_large_to_broadcast_give_the_same_rows(spark, data_dir):
         assert sorted(map(repr, large.collect())) == small
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def shuffles(df):
+    """The shuffles of a plan, without those that another step reuses."""
+    return sum(line.strip(" :+-*()0123456789").startswith("Exchange ") for line in plan(df).splitlines())
+
+
+def test_releases_are_compared_with_one_shuffle(spark):
+    from tradelens.operators.releases import flow_value_history, release_diff
+
+    columns = "archive string, exporter int, importer int, product string, value double, year int"
+    tagged = spark.createDataFrame([("a", 1, 2, "p", 1.0, 2020)], columns)
+    assert shuffles(release_diff(tagged, "a", "b")) == 1
+    assert shuffles(flow_value_history(tagged, [("1", "a"), ("2", "b")])) == 1
+
+
+def test_no_step_gathers_a_whole_year(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    for job in (jobs.revealed_comparative_advantage, jobs.new_export_products, jobs.export_growth_sources):
+        windows = [line for line in plan(job(spark, root)).splitlines() if " Window " in line]
+        assert windows
+        assert not any(line.split("], [")[1].startswith("year#") and "," not in line.split("], [")[1] for line in windows)

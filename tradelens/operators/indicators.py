@@ -124,26 +124,17 @@ def new_export_products(flows: DataFrame) -> DataFrame:
     """Products a country exports in year y but not in y - 1, for countries
     that exported something in y - 1.
 
-    Both conditions are range windows over the aggregated totals (one scan,
-    no self-join): the country's rows one year back, and the same product's
-    rows one year back. A country's window holds at most years x products
-    rows, whatever the flow volume.
+    The first condition is a one-year range window over the aggregated totals of a
+    country's product, the second a semi-join with the country's years.
     """
     kept = _valued(flows, "year", "exporter", "product").where(F.col("value") > 0)
     totals = kept.groupBy("year", F.col("exporter").alias("country"), "product").agg(
         F.sum("value").alias(EXPORTED)
     )
-    year_before = F.count(F.lit(1))
-    by_country = Window.partitionBy("country").orderBy("year").rangeBetween(-1, -1)
     by_product = Window.partitionBy("country", "product").orderBy("year").rangeBetween(-1, -1)
-    flagged = totals.select(
-        "*",
-        year_before.over(by_country).alias("_country_before"),
-        year_before.over(by_product).alias("_product_before"),
-    )
-    return flagged.where((F.col("_country_before") > 0) & (F.col("_product_before") == 0)).select(
-        "year", "country", "product", EXPORTED
-    )
+    new = totals.withColumn("_before", F.count(F.lit(1)).over(by_product)).where("_before = 0").drop("_before")
+    exporting = kept.groupBy((F.col("year") + 1).alias("year"), F.col("exporter").alias("country")).agg(F.lit(1))
+    return new.join(exporting, ["year", "country"], "left_semi").select("year", "country", "product", EXPORTED)
 
 
 def export_totals(flows: DataFrame) -> DataFrame:
@@ -206,9 +197,8 @@ def world_market_share(flows: DataFrame) -> DataFrame:
 def revealed_comparative_advantage(flows: DataFrame) -> DataFrame:
     """Balassa index rca = (X(c,p) / X(c)) / (X(p) / X) per year.
 
-    X(c,p) is aggregated once; the margins X(c), X(p) and X are window sums
-    over it, so the flows are scanned once and no margin is joined back. The
-    per-year window holds at most countries x products rows.
+    X(c,p) is aggregated once; the margins X(c) and X(p) are window sums over it,
+    and the yearly totals X, a row for each year, are joined to it.
     """
     kept = _valued(flows, "year", "exporter", "product")
     cp = kept.groupBy("year", F.col("exporter").alias("country"), "product").agg(
@@ -222,8 +212,7 @@ def revealed_comparative_advantage(flows: DataFrame) -> DataFrame:
         EXPORTED,
         F.sum(x).over(Window.partitionBy("year", "country")).alias("_x_c"),
         F.sum(x).over(Window.partitionBy("year", "product")).alias("_x_p"),
-        F.sum(x).over(Window.partitionBy("year")).alias("_x"),
-    )
+    ).join(cp.groupBy("year").agg(F.sum(x).alias("_x")), "year")
     rca = (x / F.col("_x_c")) / (F.col("_x_p") / F.col("_x"))
     return margins.select(
         "year",

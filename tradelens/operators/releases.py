@@ -53,13 +53,12 @@ def release_diff(tagged: DataFrame, old: str, new: str, tolerance: float = 1e-9)
     A key's value is the sum over its rows in a release (NULL when all are
     NULL, NaN when any is NaN). Grouping treats NULL keys as equal.
     """
-    per_release = tagged.groupBy("archive", *FLOW_KEY).agg(F.sum("value").alias("_v"))
     arch = F.col("archive")
-    per_key = per_release.groupBy(*FLOW_KEY).agg(
+    per_key = tagged.groupBy(*FLOW_KEY).agg(
         F.max((arch == old).cast("int")).alias("_in_old"),
         F.max((arch == new).cast("int")).alias("_in_new"),
-        F.max(F.when(arch == old, F.col("_v"))).alias("old_value"),
-        F.max(F.when(arch == new, F.col("_v"))).alias("new_value"),
+        F.sum(F.when(arch == old, F.col("value"))).alias("old_value"),
+        F.sum(F.when(arch == new, F.col("value"))).alias("new_value"),
     )
     in_old, in_new = F.col("_in_old") == 1, F.col("_in_new") == 1
     status = (
@@ -81,14 +80,21 @@ def flow_value_history(tagged: DataFrame, releases: list[tuple[str, str]], toler
     tag of the first release after the run (NULL when the run is still current). A
     key that is missing from a release starts a new run when it returns.
 
-    Rows are dealt out by key once; the sums, the comparison of neighbours and the
-    runs all work on that. A key has at most one sum for each release.
+    A key's rows are summed for all releases at once, so they are dealt out by key
+    a single time; neighbours are then compared where they are.
     """
     tags, archives = (
         F.array(*map(F.lit, names)).cast("array<string>") for names in (zip(*releases) if releases else ((), ()))
     )
     placed = tagged.withColumn("_place", F.array_position(archives, F.col("archive")).cast("int")).where("_place > 0")
-    sums = placed.repartition(*FLOW_KEY).groupBy(*FLOW_KEY, "_place").agg(F.sum("value").alias("value"))
+
+    def in_release(place: int) -> Column:
+        there = F.when(F.col("_place") == place, F.lit(1))
+        value = F.when(F.col("_place") == place, F.col("value"))
+        return F.struct(F.lit(place).alias("_place"), F.count(there).alias("_rows"), F.sum(value).alias("value"))
+
+    each = F.array(*map(in_release, range(1, max(len(releases), 1) + 1)))
+    sums = placed.groupBy(*FLOW_KEY).agg(each.alias("_sums")).select(*FLOW_KEY, F.inline("_sums")).where("_rows > 0")
     key = Window.partitionBy(*FLOW_KEY).orderBy("_place")
     follows = F.lag("_place").over(key) == F.col("_place") - 1
     agrees = follows & ~_differs(F.lag("value").over(key), F.col("value"), tolerance)
