@@ -47,3 +47,11 @@ def test_empty_tables(spark):
     nothing = spark.createDataFrame([], "item_id long, text string")
     assert [tuple(r) for r in decontamination.find_benchmark_text(docs, nothing).collect()] == [(1, 2, 0, [])]
     assert decontamination.find_benchmark_text(docs.limit(0), nothing).count() == 0
+
+
+def test_rows_that_share_a_key_stay_apart_in_several_passes(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "WORDS_PER_PASS", 3)
+    docs = spark.createDataFrame([(1, "a b c"), (1, "d e f x"), (None, "a b c"), (None, "-")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "a b c"), (2, "d e f"), (3, "g h i")], "item_id long, text string")
+    got = sorted(map(repr, map(tuple, decontamination.find_benchmark_text(docs, benchmark).collect())))
+    assert got == sorted(map(repr, [(1, 3, 3, ["1"]), (1, 4, 3, ["2"]), (None, 3, 3, ["1"]), (None, 0, 0, [])]))

@@ -1,5 +1,6 @@
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -58,5 +59,41 @@ def test_contexts_reveal_irregular_values(spark):
     assert texts[31] == "order 555-0100-99"
 
 
+def test_numbers_that_fail_their_check_are_no_cards(spark):
+    # Made-up card numbers. The last one has a wrong check digit.
+    numbers = [n for n in range(4000_0000_0000_0000, 4000_0000_0000_0400) if luhn(str(n))]
+    docs = spark.createDataFrame([(f"paid by card {n}",) for n in [*numbers, numbers[0] + 1]], "text string")
+    rows = personal_data.find_personal_data(docs).collect()
+    assert sum(len(row.spans) for row in rows) == len(numbers)
+
+
+def test_words_before_any_number_tell_nothing(spark):
+    # Made-up numbers: `the` stands before phone numbers, and before other ones.
+    texts = [f"the +1 555 010 {n:04}" for n in range(30)] + [f"the {n} houses" for n in range(30)] + ["the 555-0100-77"]
+    rows = personal_data.find_personal_data(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert sum(len(row.spans) for row in rows) == 30
+
+
+def test_contexts_add_no_false_finds_to_given_documents(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
+    found = personal_data.find_personal_data(docs)
+    added = found.select("record.text", F.explode(F.array_except("spans", "regular")).alias("span"))
+    values = [(row.span.kind, row.text[row.span.start : row.span.end]) for row in added.collect()]
+    digits = [re.sub("[^0-9]", "", value) for kind, value in values if kind == 2]
+    assert all(map(luhn, digits))
+    assert len(values) <= 7  # one in a hundred of those found by form
+
+
+def test_time_grows_with_the_number_of_matches(spark):
+    def seconds(count):
+        docs = spark.createDataFrame([(" ".join(f"a{n}@b.cc" for n in range(count)),)], "text string")
+        started = time.perf_counter()
+        assert len(personal_data.find_personal_data(docs).first().spans) == count
+        return time.perf_counter() - started
+
+    seconds(100)
+    assert seconds(16_000) < 3 * seconds(8_000) + 2
+
+
 def test_no_rows(spark):
     assert personal_data.find_personal_data(spark.createDataFrame([], "text string")).count() == 0

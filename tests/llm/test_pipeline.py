@@ -92,3 +92,12 @@ def test_long_benchmarks_are_found_when_files_are_regrouped(spark, tmp_path, mon
     docs = _write_documents(spark, tmp_path, [*items, "crane", "stork", "egret"])
     kept = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))
     assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 5]
+
+
+def test_masking_keeps_columns_of_any_name(spark):
+    # The address is made up for the test.
+    docs = spark.createDataFrame(
+        [(1, "to a@b.cc", 9, "kept", "r")], "doc_id long, text string, n_chars long, masked string, record string"
+    )
+    row = corpus_pipeline.mask_personal_data(spark, docs, "").first()
+    assert tuple(row) == (1, "to <email>", 10, "kept", "r")

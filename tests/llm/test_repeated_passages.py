@@ -39,5 +39,12 @@ def test_repeated_and_null_keys_and_no_rows(spark):
     text = " ".join(map(str, range(25)))
     docs = spark.createDataFrame([(1, text), (1, text), (None, text), (2, text)], "doc_id long, text string")
     got = sorted((str(r.doc_id), r.n_removed) for r in remove_repeated_passages(docs).collect())
-    assert got == [("1", 0), ("1", 0), ("2", 25), ("None", 0)]
+    assert got == [("1", 0), ("1", 25), ("2", 25), ("None", 0)]
     assert remove_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_texts_that_share_a_key_keep_what_is_their_own(spark):
+    passage, own = (" ".join(f"{kind}{i}" for i in range(30)) for kind in "pq")
+    docs = spark.createDataFrame([(1, passage), (7, own), (7, passage)], "doc_id long, text string")
+    got = {(r.doc_id, r.n_removed, r.kept) for r in remove_repeated_passages(docs).collect()}
+    assert got == {(1, 0, passage), (7, 0, own), (7, 30, "")}

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradelens.llm.batches import portions
-from tradelens.llm.storage import stored
+from tradelens.llm.storage import release, stored
 
 WINDOW_WORDS = 13
 # Words of benchmark text that one pass over the documents searches for. Their
@@ -159,21 +160,27 @@ def find_benchmark_text(
     `n_hit` counts the document's words inside any occurrence of a window, and
     `items` lists the benchmark items (as text, sorted, each once) with such a
     window. Null texts have no words; benchmark rows without a text or an id
-    are never found. Keys must be unique when the benchmark exceeds
-    WORDS_PER_PASS words, as the passes are then joined by key. Other columns
-    are left out.
+    are never found. Rows that share a key, or lack one, are searched one by one.
+    Other columns are left out.
     """
     source = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     passes = _passes(benchmark, item, item_text)
-    hits = _search_pass(source, next(passes), window)
-    # Later passes are written at once, so that the driver lets go of their items.
-    later = [stored(_search_pass(source, items, window), "benchmark-hits") for items in passes]
-    if later:
-        hits = reduce(DataFrame.unionByName, later, hits).groupBy("key").agg(
+    items, further = next(passes), next(passes, None)
+    if further is None:
+        hits = _search_pass(source, items, window)
+    else:
+        # The passes are joined by row. Rows are numbered once, as Spark may split
+        # the files differently, and so number them anew, at each reading.
+        row = F.struct(F.monotonically_increasing_id().alias("row"), "key")
+        numbered = stored(source.select(row.alias("key"), "text"), "numbered-documents")
+        # Each pass is written at once, so that the driver lets go of its items.
+        each = [stored(_search_pass(numbered, part, window), "benchmark-hits") for part in chain([items, further], passes)]
+        release(numbered)
+        hits = reduce(DataFrame.unionByName, each).groupBy("key").agg(
             F.max("n_words").alias("n_words"),
             F.flatten(F.collect_list("hits")).alias("hits"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-        )
+        ).withColumn("key", F.col("key.key"))
     # Ranges of one pass are apart; those of several may overlap, so the words
     # that a range adds to the ones before it are counted.
     counted = F.aggregate(

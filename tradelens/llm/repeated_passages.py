@@ -177,13 +177,21 @@ def remove_repeated_passages(
     Words are divided by ASCII white space. A word goes if any window of
     `window` words around it also starts earlier: in a document with a smaller
     key, or further up in the same one. `kept` is the rest, joined by spaces.
-    Null texts have no words. Keys tell documents apart: rows that share one
-    lose the words at each other's places, and rows without one lose nothing.
-    Other columns are left out.
+    Null texts have no words. Rows that share a key are documents of their own, in
+    any order; rows without one lose nothing, and nothing repeats them. Other
+    columns are left out.
     """
     content = F.coalesce(F.col(text), F.lit("")).cast("binary")
     source = docs.select(F.col(key).alias("key"), content.alias("content"))
-    runs = source.filter("key is not null").select("key", F.lit(0).cast("long").alias("first"), "content")
+    runs = source.filter("key is not null")
+    shared = not runs.groupBy("key").count().filter("count > 1").isEmpty()
+    if shared:
+        # Numbers tell the rows apart. They are written down, as Spark may number
+        # the rows anew at each reading.
+        row = F.when(F.col("key").isNotNull(), F.struct("key", F.monotonically_increasing_id().alias("row")))
+        source = stored(source.select(row.alias("key"), "content"), "numbered-documents")
+        runs = source.filter("key is not null")
+    runs = runs.select("key", F.lit(0).cast("long").alias("first"), "content")
     length = min(SHORTEST, window)
     runs = _narrow(runs, hash_words, length, window)
     while 2 * length < window:
@@ -192,4 +200,5 @@ def remove_repeated_passages(
         release(longer)
     later = stored(_later_windows(runs, window), "later-windows")
     release(runs)
-    return _without_windows(source.join(later, "key", "left"), window).withColumnRenamed("key", key)
+    cut = _without_windows(source.join(later, "key", "left"), window)
+    return cut.withColumn("key", F.col("key.key") if shared else F.col("key")).withColumnRenamed("key", key)

@@ -28,10 +28,9 @@ from tradelens.llm.storage import stored
 # from a hash of their keys.
 TRAINING_DOCUMENTS = 20_000
 # Words that mark toxic texts: in how many of the training texts they must occur,
-# how many standard deviations above chance, and how many are kept at most.
+# and how many standard deviations above chance.
 MIN_TEXTS = 8
 MIN_DEVIATIONS = 6.0
-MODEL_WORDS = 5_000
 
 # Letters that a sign can stand for.
 LOOKALIKES = {
@@ -216,8 +215,6 @@ def fit(
     marks = (
         counted.agg(F.sum("label").alias("toxic"), F.count("*").alias("n"))
         .filter((F.col("n") >= MIN_TEXTS) & (deviation >= MIN_DEVIATIONS))
-        .orderBy(deviation.desc(), "word")
-        .limit(MODEL_WORDS)
         .collect()
     )
     weights = {
