@@ -53,11 +53,9 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Puts placeholders such as <email> where texts hold personal data."""
     found = personal_data.find_personal_data(docs)
     text = F.when(F.size("spans") > 0, personal_data.mask(F.col("record.text"), F.col("spans")))
-    return (
-        found.select("record.*", F.coalesce(text, "record.text").alias("masked"))
-        .withColumns({"text": F.col("masked"), "n_chars": F.length("masked").cast(docs.schema["n_chars"].dataType)})
-        .drop("masked")
-    )
+    masked = found.select("record", F.coalesce(text, "record.text").alias("masked"))
+    changed = {"text": F.col("masked"), "n_chars": F.length("masked").cast(docs.schema["n_chars"].dataType)}
+    return masked.select(*[changed.get(name, F.col("record")[name]).alias(name) for name in docs.columns])
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
