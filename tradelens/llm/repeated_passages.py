@@ -92,16 +92,21 @@ def _narrow(runs: DataFrame, to_words: ToWords, length: int, window: int) -> Dat
         runs.select("key", "content").mapInArrow(sample, T.StructType([T.StructField("hash", T.LongType()), key_field])),
         "window-samples",
     )
-    repeated = sampled.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash")
+    # As a table of its own, so that Spark can split the rows of a very common hash
+    # over several tasks in the join.
+    repeated = stored(
+        sampled.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash"), "repeated-hashes"
+    )
     by_key = sampled.join(repeated, "hash").groupBy("key").agg(F.collect_set("hash").alias("repeated"))
     kept = runs.join(by_key, "key").select("key", "first", "content", "repeated").mapInArrow(keep, runs.schema)
     kept = stored(kept, "repeated-stretches")
     release(sampled)
+    release(repeated)
     return kept
 
 
 def _later_windows(runs: DataFrame, window: int) -> DataFrame:
-    """(key, starts) of the windows whose words also start earlier."""
+    """(key, starts) of the windows whose words also start earlier, written down."""
 
     def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
@@ -125,9 +130,11 @@ def _later_windows(runs: DataFrame, window: int) -> DataFrame:
     windows = runs.mapInArrow(list_windows, schema)
     place = F.struct("key", "start")
     first = windows.groupBy("hash").agg(F.min(place).alias("earliest"), F.max(place).alias("latest"))
-    repeated = first.filter("earliest < latest").select("hash", "earliest")
+    repeated = stored(first.filter("earliest < latest").select("hash", "earliest"), "repeated-windows")
     later = windows.join(repeated, "hash").filter(place > F.col("earliest"))
-    return later.groupBy("key").agg(F.collect_list("start").alias("starts"))
+    starts = stored(later.groupBy("key").agg(F.collect_list("start").alias("starts")), "later-windows")
+    release(repeated)
+    return starts
 
 
 def _without_windows(docs: DataFrame, window: int) -> DataFrame:
@@ -198,7 +205,7 @@ def remove_repeated_passages(
         length *= 2
         longer, runs = runs, _narrow(runs, _stored_words, length, window)
         release(longer)
-    later = stored(_later_windows(runs, window), "later-windows")
+    later = _later_windows(runs, window)
     release(runs)
     cut = _without_windows(source.join(later, "key", "left"), window)
     return cut.withColumn("key", F.col("key.key") if shared else F.col("key")).withColumnRenamed("key", key)
