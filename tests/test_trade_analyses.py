@@ -137,3 +137,22 @@ def test_preview_leaves_what_is_published_alone(spark, data_dir):
     for refused in ({"revision": "HS12"}, {"revision": "HS96", "as_of_year": 2020}, {"revision": "x"}):
         with pytest.raises(RunError):
             jobs.trade_summary_latest_release(spark, root, **refused)
+
+
+def test_a_release_goes_live_only_if_every_year_is_close(spark, data_dir):
+    def rows(summary):
+        return sorted((r.year, r.country or "", f"{r.total_exported_value:.6e}") for r in summary.collect())
+
+    def published():
+        return rows(spark.table("trade_summary_per_country"))
+
+    root = f"{data_dir}/sf0.001"
+    before = rows(jobs.refresh_trade_tables(spark, root))
+    refused = jobs.switch_to_latest_release(spark, root, limit=0.0).collect()
+    assert not all(row.accepted for row in refused)
+    assert published() == before
+    accepted = jobs.switch_to_latest_release(spark, root, limit=1e9).collect()
+    assert all(row.accepted for row in accepted) and len(accepted) == len(refused)
+    assert published() == rows(jobs.trade_summary_latest_release(spark, root)) != before
+    with pytest.raises(RunError):
+        jobs.switch_to_latest_release(spark, root, revision="HS12")

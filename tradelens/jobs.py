@@ -531,6 +531,16 @@ def trade_summary_latest_release(
     )
 
 
+def switch_to_latest_release(
+    spark: SparkSession, root: str, revision: str = DEFAULT_REVISION, as_of_year: int = AS_OF_YEAR, limit: float = 0.1
+) -> DataFrame:
+    """Take the latest release live if its yearly totals stay close to those of
+    the release in use; returns the comparison."""
+    return pipeline.switch_to_latest_release(
+        read_release_archives(spark, root), read_landed_lines(spark, root), store_root(spark), revision, as_of_year, limit
+    )
+
+
 def flow_value_history(spark: SparkSession, root: str, revision: str = DEFAULT_REVISION) -> DataFrame:
     """Every flow's value through a revision's releases."""
     usable = releases.usable_releases(read_release_archives(spark, root), releases.require_revision(revision))

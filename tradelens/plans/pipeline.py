@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.config import FLOW_COLUMNS, FLOW_SCHEMA
+from tradelens.functions.values import is_finite
 from tradelens.operators import rankings
 from tradelens.operators.totals import EXPORTED, IMPORTED, country_trade_totals
 from tradelens.plans import summaries
@@ -224,6 +225,40 @@ def preview_release(
     return summaries.trade_summary_per_country(archive_flows(lines, archive), archive_country_codes(lines, archive))
 
 
+def switch_to_latest_release(
+    archives: DataFrame,
+    lines: DataFrame,
+    store: str,
+    revision: str | None = None,
+    as_of_year: int = 2025,
+    limit: float = 0.1,
+) -> DataFrame:
+    """Publish the latest release if each year's total stays within `limit` of that
+    of the release in use (the first one); else leave all tables as they are.
+
+    Returns (year, old_value, new_value, accepted), a row for each year with a flow
+    of a finite value in either release. A year that had trade and lost it is
+    refused, a new one is accepted. Both releases are checked and landed first.
+    """
+    spark, revision = lines.sparkSession, require_revision(revision)
+    tagged, landed = [], {}
+    for side, policy in (("old", "first"), ("new", "latest")):
+        release, archive = chosen_archive(spark, archives, revision, as_of_year, policy)
+        landed[side] = land_archive(archives, lines, archive, landed_path(store, revision, release))
+        flows = parse_flow_lines(landed[side].where(F.col("member").startswith("BACI")))
+        tagged.append(flows.select(F.lit(side).alias("side"), "year", "value"))
+    kept = tagged[0].unionByName(tagged[1]).where(F.col("year").isNotNull() & is_finite(F.col("value")))
+    old, new = (
+        F.coalesce(F.sum(F.when(F.col("side") == side, F.col("value"))), F.lit(0.0)).alias(f"{side}_value") for side in landed
+    )
+    close = F.abs(F.col("new_value") - F.col("old_value")) <= limit * F.abs("old_value")
+    years = kept.groupBy("year").agg(old, new).withColumn("accepted", (F.col("old_value") == 0) | close)
+    compared = years.collect()  # a row for each year
+    if all(row["accepted"] for row in compared):
+        publish_release(spark, landed["new"], store, revision)
+    return spark.createDataFrame(compared, years.schema)
+
+
 def _release_of(archive: str) -> str:
     """The release tag in an archive's name (`..._V<release>.zip`)."""
     tag = re.search(r"_V([0-9A-Za-z]+)\.zip$", archive)
