@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.config import DEFAULT_REVISION
-from tradelens.operators import clusters, indicators, network, quality, rankings
+from tradelens.operators import clusters, histories, indicators, network, prices, quality, rankings
 from tradelens.operators.lookups import decode_countries, decode_products
 from tradelens.operators.totals import country_trade_totals as _country_totals
 from tradelens.operators.totals import product_trade_totals as _product_totals
@@ -260,6 +260,27 @@ def trade_network_pagerank(spark: SparkSession, root: str, revision: str = DEFAU
     return network.trade_network_pagerank(_flows(spark, root, revision))
 
 
+def trade_spheres(spark: SparkSession, root: str, revision: str = DEFAULT_REVISION) -> DataFrame:
+    """The large market that each country's trade depends on, per year."""
+    return network.trade_spheres(_flows(spark, root, revision))
+
+
+def trade_link_survival(spark: SparkSession, root: str, revision: str = DEFAULT_REVISION) -> DataFrame:
+    """How long each country's new export links last."""
+    return histories.trade_link_survival(_flows(spark, root, revision))
+
+
+def linked_export_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each country's exports over all revisions, as one series."""
+    flows = read_trade_flows(spark, root, revision=None, with_revision=True)
+    return histories.linked_export_history(flows)
+
+
+def terms_of_trade(spark: SparkSession, root: str, revision: str = DEFAULT_REVISION) -> DataFrame:
+    """Change of each country's export prices against its import prices."""
+    return prices.terms_of_trade(_flows(spark, root, revision))
+
+
 def trade_by_hs_chapter(spark: SparkSession, root: str, revision: str = DEFAULT_REVISION) -> DataFrame:
     """Exports and imports per year, country and two-digit chapter."""
     return indicators.trade_by_hs_chapter(_flows(spark, root, revision))
@@ -321,6 +342,13 @@ def compare_revisions(
 # --- data checks --------------------------------------------------------------------------
 
 
+def unit_value_outliers(
+    spark: SparkSession, root: str, limit: float = 3.5, least: int = 10, revision: str = DEFAULT_REVISION
+) -> DataFrame:
+    """Flows at an unlikely price, to check before publishing."""
+    return prices.unit_value_outliers(_flows(spark, root, revision), limit, least)
+
+
 def unknown_codes(spark: SparkSession, root: str, revision: str = DEFAULT_REVISION) -> DataFrame:
     """Codes used by flows that the lookups cannot name."""
     return quality.unknown_codes(

@@ -1,7 +1,8 @@
-"""Country-level network measures: PageRank centrality and economic complexity.
+"""Country-level network measures: PageRank centrality, spheres of trade and
+economic complexity.
 
 Spark does the data-heavy part: it reduces the flows of each year to a
-country-by-country edge list (PageRank) or a country-by-product 0/1 matrix
+country-by-country edge list (PageRank, spheres) or a country-by-product 0/1 matrix
 (complexity). Both are bounded by the nomenclature, not by the flow volume:
 at most countries^2 edges and countries x products cells per year, whatever
 the number of flows. Each year's reduced matrix is then solved exactly with
@@ -36,6 +37,7 @@ _SCORE_SCHEMA = T.StructType(
 _DENSITY_SCHEMA = "year int, country int, product string, density double"
 # Products whose proximities to all others are held at once.
 _PRODUCTS_AT_ONCE = 512
+_SPHERE_SCHEMA = "year int, country int, main_market int, hub int, distance int"
 _ECI_SCHEMA = T.StructType(
     [
         T.StructField("year", T.IntegerType()),
@@ -85,6 +87,47 @@ def trade_network_pagerank(flows: DataFrame, damping: float = 0.85) -> DataFrame
     )
 
 
+def _spheres_of_year(edges: pd.DataFrame) -> pd.DataFrame:
+    countries = np.union1d(edges["exporter"], edges["importer"])
+    exporter, importer = (np.searchsorted(countries, edges[side]) for side in ("exporter", "importer"))
+    # Whole USD, so that the order of adding doesn't decide between equal sums.
+    sizes = np.floor(np.bincount(importer, edges["weight"], len(countries)) + 0.5)
+    sent = np.floor(edges["weight"].to_numpy() + 0.5)
+
+    order = np.lexsort((importer, -sent, exporter))
+    sellers, first = np.unique(exporter[order], return_index=True)
+    market = np.full(len(countries), -1)
+    market[sellers] = importer[order][first]
+
+    own = np.arange(len(countries))
+    larger = (sizes[market] > sizes) | ((sizes[market] == sizes) & (market < own))
+    depends = (market >= 0) & larger
+    hub, distance = np.where(depends, market, own), depends.astype(int)
+    # Markets only get larger on the way, so it ends. Each pass doubles the links followed.
+    while (hub[hub] != hub).any():
+        distance, hub = distance + distance[hub], hub[hub]
+    return pd.DataFrame(
+        {
+            "year": edges["year"].iloc[0],
+            "country": countries,
+            "main_market": pd.Series(countries[market], dtype="Int32").mask(market < 0),
+            "hub": countries[hub],
+            "distance": distance,
+        }
+    )
+
+
+def trade_spheres(flows: DataFrame) -> DataFrame:
+    """The large market that each country's trade ultimately depends on, per year.
+
+    A country depends on the importer to which it sends most, its main market, if
+    that imports more than itself. Following this from market to market leads to a
+    hub, which depends on none. `distance` counts the steps, 0 for hubs. Of equal
+    amounts, the lower country code counts as larger.
+    """
+    return trade_edges(flows).groupBy("year").applyInPandas(lambda pdf: _spheres_of_year(pdf), _SPHERE_SCHEMA)
+
+
 def _eci_year(cells: pd.DataFrame, tolerance: float = 1e-9) -> pd.DataFrame:
     year = int(cells["year"].iloc[0])
     empty = pd.DataFrame({"year": pd.Series(dtype="int32"), "country": pd.Series(dtype="int32"), "eci": pd.Series(dtype=float)})
