@@ -38,11 +38,34 @@ def test_equals_brute_force(spark, clusters, monkeypatch):
 def test_groups_need_only_near_cells():
     pivots = np.array([[0, 100], [100, 0], [-100, 0]])
     space = vector_search.Space(pivots, 100.0)
-    nearest = {cell: [(10 * cell + n, float(n)) for n in range(3)] for cell in range(3)}
-    starts, needs = vector_search.group_needs(space, {0: 5, 1: 2}, {0: 2.0, 1: 3.0}, nearest, 3)
-    assert starts == {0: 0, 1: 5}
-    # The third pivot is 141 and 200 away, and results lie within 7.
-    assert {(cell, low > 100) for _, cell, low, _ in needs} == {(0, False), (1, False), (2, True)}
+    cells = {cell: vector_search.Cell(50, 5.0, [(10 * cell + n, float(n)) for n in range(3)]) for cell in range(3)}
+    asked = {0: vector_search.Cell(5, 2.0), 1: vector_search.Cell(2, 3.0)}
+    groups = vector_search.group_queries(space, asked, cells, 3)
+    assert [(group.cells, set(group.rings)) for group in groups] == [([0], {0}), ([1], {1})]
+    # Cells that need the same vectors are answered together.
+    wide = {cell: vector_search.Cell(5, 300.0) for cell in range(3)}
+    (group,) = vector_search.group_queries(space, wide, cells, 3)
+    assert (sorted(group.cells), group.queries, set(group.rings)) == ([0, 1, 2], 15, {0, 1, 2})
+
+
+def test_clustered_vectors_are_compared_within_few_cells(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    centres = rng.normal(size=(30, 8))
+    centres *= 5000 / np.linalg.norm(centres, axis=1, keepdims=True)
+    clusters = [(i, (centres[i % 30] + rng.integers(-9, 9, 8)).astype(int).tolist(), "x") for i in range(900)]
+    compared = []
+    group_queries = vector_search.group_queries
+
+    def watched(space, asked, cells, wanted):
+        groups = group_queries(space, asked, cells, wanted)
+        compared.append(sum(g.queries * g.vectors(cells) for g in groups))
+        return groups
+
+    monkeypatch.setattr(vector_search, "group_queries", watched)
+    result = found(spark, clusters)
+    assert result == expected(clusters, lambda i: i % 7 == 0, 5)
+    queries = len({row[0] for row in result})
+    assert compared[0] < 0.2 * queries * len(clusters)
 
 
 def test_odd_rows(spark):

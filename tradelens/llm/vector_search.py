@@ -4,7 +4,8 @@ A Voronoi join: sampled vectors serve as pivots, and every query and vector
 belongs to the cell of its nearest pivot. From each cell's summary (its radius,
 and the distances of the vectors closest to its pivot) follows how far away the
 results of a group of queries can be at most. Only vectors that can be as near
-as that are sent to the group, where blocks of scores settle the rest.
+as that are sent to the group, where blocks of scores settle the rest. Each cell's
+queries are a group; neighbouring cells share one if they need the same vectors.
 
 With one more component, chosen so that all vectors get the same length, the
 nearest vectors are those with the highest inner products.
@@ -13,7 +14,7 @@ nearest vectors are those with the highest inner products.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,10 @@ PIVOTS = 64
 # A task compares about as many queries with as many vectors, at most.
 QUERIES_PER_GROUP = 200_000
 VECTORS_PER_SLICE = 200_000
-# The vectors of a group are always divided, so that a small search has many tasks too.
+# Vectors are divided further if need be, so that a small search has many tasks too.
 MIN_SLICES = 32
+# Cells share a group if that adds at most this share of comparisons.
+SHARING = 0.1
 _BLOCK = 2048
 
 
@@ -100,36 +103,70 @@ def _chain(between: np.ndarray) -> list[int]:
     return order
 
 
-def group_needs(
-    space: Space, counts: dict[int, int], radii: dict[int, float], nearest: dict[int, list[tuple[int, float]]], wanted: int
-) -> tuple[dict[int, int], list[tuple[int, int, float, float]]]:
-    """Where the queries of each cell begin in the order of all queries, and
-    the vectors each group needs: (group, cell, distance from, distance to).
+@dataclass
+class Cell:
+    """The number of vectors in a cell, their largest distance from its pivot, and
+    the ids and distances of the closest ones."""
+
+    size: int
+    radius: float
+    closest: list[tuple[int, float]] = field(default_factory=list)
+
+
+@dataclass
+class Group:
+    """Cells whose `queries` are answered together. `rings` has the distances from
+    each pivot between which the vectors that they need lie."""
+
+    cells: list[int]
+    queries: int
+    rings: dict[int, tuple[float, float]]
 
-    `counts` and `radii` describe the cells of the queries; `nearest` has the
-    ids and distances of the vectors closest to each pivot. `wanted` different
-    vectors are at most as far from a query as the way over both pivots.
+    def join(self, other: Group) -> Group:
+        rings = dict(self.rings)
+        for cell, (low, high) in other.rings.items():
+            own = rings.get(cell, (low, high))
+            rings[cell] = min(low, own[0]), max(high, own[1])
+        return Group(self.cells + other.cells, self.queries + other.queries, rings)
+
+    def vectors(self, cells: dict[int, Cell]) -> int:
+        """How many vectors it gets, at most."""
+        return sum(cells[cell].size for cell in self.rings)
+
+
+def group_queries(space: Space, asked: dict[int, Cell], cells: dict[int, Cell], wanted: int) -> list[Group]:
+    """The groups of the queries in `asked`, with what they need of the vectors in
+    `cells`.
+
+    `wanted` different vectors are at most as far from a query as the way over both
+    pivots, so no result is farther than that.
     """
     between = space.distances(space.lift(space.pivots))
-    slack = 1e-6 * (space.length + max(radii.values(), default=0.0))
-    starts, rings, begin = {}, {}, 0
+    slack = 1e-6 * (space.length + max((cell.radius for cell in asked.values()), default=0.0))
+    groups: list[Group] = []
     for cell in _chain(between):
-        if not (count := counts.get(cell, 0)):
+        if cell not in asked:
             continue
-        starts[cell] = begin
         ways: dict[int, float] = {}
-        for other, found in nearest.items():
-            for name, distance in found:
+        for other, held in cells.items():
+            for name, distance in held.closest:
                 ways[name] = min(between[cell][other] + distance, ways.get(name, np.inf))
-        farthest = radii[cell] + sorted(ways.values())[wanted - 1] if len(ways) >= wanted else np.inf
-        reach = farthest + radii[cell] + slack
-        for group in range(begin // QUERIES_PER_GROUP, (begin + count - 1) // QUERIES_PER_GROUP + 1):
-            for other in nearest:
-                low, high = rings.get((group, other), (np.inf, -np.inf))
-                way = between[cell][other]
-                rings[group, other] = min(low, way - reach), max(high, way + reach)
-        begin += count
-    return starts, [(*place, float(low), float(high)) for place, (low, high) in rings.items() if high >= 0]
+        radius = asked[cell].radius
+        farthest = radius + sorted(ways.values())[wanted - 1] if len(ways) >= wanted else np.inf
+        reach = farthest + radius + slack
+        rings = {
+            other: (float(between[cell][other] - reach), float(between[cell][other] + reach))
+            for other, held in cells.items()
+            if between[cell][other] - reach <= held.radius
+        }
+        groups.append(Group([cell], asked[cell].size, rings))
+        if len(groups) > 1:
+            parts = groups[-2:]
+            both = parts[0].join(parts[1])
+            apart = sum(part.queries * part.vectors(cells) for part in parts)
+            if both.queries * both.vectors(cells) <= (1 + SHARING) * apart:
+                groups[-2:] = [both]
+    return groups
 
 
 def candidates(scores: np.ndarray, floor: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -204,8 +241,8 @@ def search(
     spark = vectors.sparkSession
     source, asked = _usable(vectors, key, vector), _usable(queries, key, vector)
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    width, longest, n_vectors = source.agg(
-        F.coalesce(F.max(F.size("vector")), F.lit(0)), F.coalesce(F.sqrt(F.max(square)), F.lit(0.0)), F.count("*")
+    width, longest = source.agg(
+        F.coalesce(F.max(F.size("vector")), F.lit(0)), F.coalesce(F.sqrt(F.max(square)), F.lit(0.0))
     ).first()
     width = max(width, asked.agg(F.coalesce(F.max(F.size("vector")), F.lit(0))).first()[0], 1)
     sample = source.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).collect()
@@ -218,33 +255,45 @@ def search(
     asked = _in_cells(asked, space, are_queries=True).withColumn("row", F.monotonically_increasing_id())
     asked = stored(asked, "queries-in-cells")
 
-    # Both summaries are bounded by the number of pivots.
-    cells = asked.groupBy("cell").agg(F.count("*").alias("n"), F.max("distance").alias("radius")).collect()
+    # All summaries are bounded by the number of pivots.
+    def summary(members: DataFrame) -> dict[int, Cell]:
+        rows = members.groupBy("cell").agg(F.count("*").alias("n"), F.max("distance").alias("radius")).collect()
+        return {row.cell: Cell(row.n, row.radius) for row in rows}
+
+    cells = summary(placed)
     by_distance = Window.partitionBy("cell").orderBy("distance")
     closest = placed.select("cell", "id", "distance", F.row_number().over(by_distance).alias("place"))
-    nearest: dict[int, list[tuple[int, float]]] = {}
     for row in closest.filter(F.col("place") <= k + 1).collect():
-        nearest.setdefault(row.cell, []).append((row.id, row.distance))
-    counts, radii = {c.cell: c.n for c in cells}, {c.cell: c.radius for c in cells}
+        cells[row.cell].closest.append((row.id, row.distance))
     # One more than asked for, as a query's own vector may be among them.
-    starts, needs = group_needs(space, counts, radii, nearest, k + 1)
-
-    slices = max(MIN_SLICES, -(-n_vectors // VECTORS_PER_SLICE))
-    begins = spark.createDataFrame([(c, starts[c], counts[c]) for c in starts], "cell int, begin long, n long")
-    place = F.col("begin") + F.pmod(F.xxhash64("row"), F.col("n"))
-    left = asked.join(F.broadcast(begins), "cell").select(
-        F.floor(place / QUERIES_PER_GROUP).cast("int").alias("group"),
-        F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"),
+    groups = group_queries(space, summary(asked), cells, k + 1)
+
+    # A group of many queries becomes several, each with the same needs.
+    needed = sum(group.vectors(cells) for group in groups)
+    per_slice = max(1, min(VECTORS_PER_SLICE, needed // MIN_SLICES))
+    places, rings, first = [], [], 0
+    for group in groups:
+        slices, parts = -(-group.vectors(cells) // per_slice), -(-group.queries // QUERIES_PER_GROUP)
+        if slices:
+            places += [(cell, first, parts, slices) for cell in group.cells]
+        for part in range(first, first + parts):
+            rings += [(cell, part, slices, low, high) for cell, (low, high) in group.rings.items()]
+        first += parts
+
+    place_of_cell = spark.createDataFrame(places, "cell int, first int, parts int, slices int")
+    left = asked.join(F.broadcast(place_of_cell), "cell").select(
+        (F.col("first") + F.pmod(F.xxhash64("row"), F.col("parts"))).cast("int").alias("group"),
+        F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"),
         "row",
         "id",
         "content",
     )
-    rings = spark.createDataFrame(needs, "group int, cell int, low double, high double")
+    needs = spark.createDataFrame(rings, "cell int, group int, slices int, low double, high double")
     right = (
-        placed.withColumn("slice", F.pmod(F.monotonically_increasing_id(), F.lit(slices)).cast("int"))
-        .join(F.broadcast(rings), "cell")
+        placed.withColumn("place", F.monotonically_increasing_id())
+        .join(F.broadcast(needs), "cell")
         .filter(F.col("distance").between(F.col("low"), F.col("high")))
-        .select("group", "slice", "id", "content")
+        .select("group", F.pmod("place", "slices").cast("int").alias("slice"), "id", "content")
     )
 
     def solve(queries: pa.Table, vectors: pa.Table) -> pa.Table:
