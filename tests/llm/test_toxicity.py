@@ -1,3 +1,5 @@
+from itertools import product
+
 import pytest
 
 from tradelens.llm import jobs, toxicity
@@ -30,6 +32,19 @@ def test_disguised_words_are_restored(letters, noisy, plain):
     assert toxicity.restore(noisy, letters) == plain
 
 
+# Disguised words, made up for the test.
+@pytest.mark.parametrize("noisy", ["l0s3r", "1d107", "looo5eer", "st2upid", "6ain", "h*ll", "ssttuuppiidd", "1|1", "w4s", "x"])
+def test_the_likeliest_of_all_spellings_is_found(letters, noisy):
+    likeliest: dict[str, float] = {}
+    for choice in product(*toxicity.lattice(noisy)):
+        plain = "".join(spelling for spelling, _ in choice)
+        symbols = [0, 0, 0, *(ord(letter) - 96 if letter.isalpha() else 0 for letter in plain), 0]
+        score = sum(float(letters[tuple(symbols[i : i + 4])]) for i in range(len(plain) + 1))
+        score += sum(written for _, written in choice)
+        likeliest[plain] = max(score, likeliest.get(plain, score))
+    assert likeliest[toxicity.restore_word(noisy, letters)] == pytest.approx(max(likeliest.values()), abs=1e-6)
+
+
 # Insults made up for the test.
 @pytest.mark.parametrize("text", ["so worthle$$", "an idio7!", "idiot7", "idiot!!1", "i d i o 7", "i d i o t !"])
 def test_signs_after_a_word_do_not_hide_it(letters, text):

@@ -1,10 +1,11 @@
 """Toxicity scores for texts that may hide their words.
 
 Writers disguise words: `l0ser`, `l o s e r`, `looooser`. Each suspicious
-stretch is taken as a noisy copy of plain letters: every sign stands for the
-letters it resembles, runs may be shorter, separators may go. The Viterbi
-algorithm finds the likeliest plain spelling under a character language model
-of the whole corpus, and the restored text is scored by the words it contains.
+stretch is taken as a noisy copy of plain letters. A channel model says how
+likely it is that a letter was replaced by a sign, drawn out, or followed by a
+stray sign; a character language model of the whole corpus says how likely the
+letters are. The Viterbi algorithm finds the plain spelling that is likeliest
+under both, and the restored text is scored by the words it contains.
 """
 
 from __future__ import annotations
@@ -34,9 +35,14 @@ MIN_DEVIATIONS = 6.0
 
 # Letters that a sign can stand for.
 LOOKALIKES = {
-    "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
+    "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "bg", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "*": "aeiou",
 }
+# The channel model: log probabilities of what happens to a letter, or to a run of
+# one, in a disguised word.
+REPLACED = math.log(0.2)
+DRAWN_OUT = math.log(0.05)
+STRAY_SIGN = math.log(0.0005)
 
 _SIGN = r"0-9@$!|+*"
 # Signs that may be punctuation after a word.
@@ -91,28 +97,46 @@ def language_model(counts: np.ndarray, weight: float = 5.0) -> np.ndarray:
     return np.log(probability).astype(np.float32)
 
 
-def _spellings(sign: str, times: int) -> list[str]:
-    letters = LOOKALIKES.get(sign, sign if "a" <= sign <= "z" else "")
-    if not letters:
-        return [""]
-    return [letter * n for letter in letters for n in ((1, 2) if times > 2 else (times,))]
+def lattice(noisy: str) -> list[list[tuple[str, float]]]:
+    """What each run of equal letters or signs in a disguised word can stand for,
+    with the log probability that it was written so.
+
+    Signs before the last letter can be stray. Signs such as ! at the end may also
+    be punctuation, and then stay.
+    """
+    runs, at = [], 0
+    to_last_letter = len(noisy.rstrip("".join(LOOKALIKES)))
+    to_punctuation = len(noisy.rstrip(_PUNCTUATION))
+    for sign, run in groupby(noisy):
+        times = len(list(run))
+        letters = LOOKALIKES.get(sign, sign)
+        replaced = REPLACED - math.log(len(letters)) if sign in LOOKALIKES else 0.0
+        # Double letters are common, so only longer runs count as drawn out.
+        lengths = [(times, 0.0)] if times <= 2 else [(1, DRAWN_OUT), (2, DRAWN_OUT)]
+        choices = [(letter * n, drawn + replaced) for letter in letters for n, drawn in lengths]
+        if at >= to_punctuation:
+            choices.append((sign * times, 0.0))
+        elif sign in LOOKALIKES and at < to_last_letter:
+            choices.append(("", STRAY_SIGN))
+        runs.append(choices)
+        at += times
+    return runs
+
+
+def _symbols(plain: str) -> list[int]:
+    """A run as the language model sees it: letters, or one mark for all signs."""
+    return [ord(letter) - 96 for letter in plain] if plain[:1] not in LOOKALIKES else [0]
 
 
 def restore_word(noisy: str, model: np.ndarray) -> str:
-    """The likeliest plain spelling of a disguised word. Signs such as ! at its
-    end may also be punctuation, and then stay."""
+    """The likeliest plain spelling of a disguised word."""
     paths = {(0, 0, 0): (0.0, "")}
-    letters_only = "".join(sign for sign in noisy if sign not in " ._-")
-    left, at_end = len(letters_only), len(letters_only) - len(letters_only.rstrip(_PUNCTUATION))
-    for sign, run in groupby(letters_only):
-        times = sum(1 for _ in run)
-        spellings = [(spelling, [ord(letter) - 96 for letter in spelling]) for spelling in _spellings(sign, times)]
-        if left <= at_end:
-            spellings.append((sign * times, [0]))
-        left -= times
+    for choices in lattice("".join(sign for sign in noisy if sign not in " ._-")):
         longer: dict[tuple[int, int, int], tuple[float, str]] = {}
-        for spelling, symbols in spellings:
+        for spelling, written in choices:
+            symbols = _symbols(spelling)
             for state, (score, plain) in paths.items():
+                score += written
                 for symbol in symbols:
                     score += float(model[(*state, symbol)])
                     state = (*state[1:], symbol)
