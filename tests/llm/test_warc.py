@@ -24,6 +24,16 @@ def test_pages_survive_the_round_trip(spark, scratch_dir, monkeypatch):
         assert r.payload == (None if revisit else content)
 
 
+def test_pages_without_an_id_are_kept_in_full(spark, scratch_dir):
+    text = "<p>same</p>" * 20
+    pages = [(None, None, text), (None, "u", text), (2, "u", text), (6, "u", text), (None, None, None)]
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{scratch_dir}/warc")
+    rows = warc.read_archives(spark, f"{scratch_dir}/warc").collect()
+    found = sorted((r.page_id or 0, r.record_type, r.refers_to or 0, len(r.payload or b"")) for r in rows)
+    full = len(text)
+    assert found == [(0, "response", 0, 0), (0, "response", 0, full), (0, "response", 0, full), (2, "response", 0, full), (6, "revisit", 2, 0)]
+
+
 def test_any_gzip_reader_opens_an_archive(spark, scratch_dir):
     pages = spark.createDataFrame([(1, "http://a", "hello")], "page_id long, url string, html string")
     warc.write_archives(pages, f"{scratch_dir}/warc")

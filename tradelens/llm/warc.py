@@ -35,12 +35,15 @@ def _member(fields: list[tuple[str, str]], block: bytes) -> bytes:
     return gzip.compress(content, compresslevel=6, mtime=0)
 
 
-def make_record(page: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
+def make_record(
+    page: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str
+) -> bytes:
     """The gzip member of one page's record."""
-    uri = quote(url, safe="%/:=&?~#+!$,;'@()*[]") if url else f"urn:page:{page}"
+    name = "urn:page:" if page is None else f"urn:page:{page}"
+    uri = quote(url, safe="%/:=&?~#+!$,;'@()*[]") if url else name
     fields = [
         ("WARC-Type", "response" if refers_to is None else "revisit"),
-        ("WARC-Record-ID", f"<urn:page:{page}>"),
+        ("WARC-Record-ID", f"<{name}>"),
         ("WARC-Date", date),
         ("WARC-Target-URI", uri),
         ("WARC-Payload-Digest", f"sha256:{digest}"),
@@ -74,9 +77,9 @@ def write_archives(
     """Write a record for each row of `pages` into archives under `folder`.
 
     The payload is the HTML in UTF-8, empty where it is null; a null address
-    becomes one made of the page's id. Rows without a page id can't be named
-    and fail the job. Rows that repeat a page are written again, as they are.
-    Other columns are left out.
+    becomes one made of the page's id. Rows without a page id are written in full
+    under an empty one, and no revisit names them. Rows that repeat a page are
+    written again, as they are. Other columns are left out.
     """
     payload = F.coalesce(F.col(html), F.lit("")).cast("binary")
     source = pages.select(F.col(page).cast("long").alias("page"), F.col(url).alias("url"), payload.alias("payload"))
@@ -90,8 +93,6 @@ def write_archives(
                 number, url, payload, digest, refers_to = (
                     batch.column(c)[row].as_py() for c in ("page", "url", "payload", "digest", "refers_to")
                 )
-                if number is None:
-                    raise ValueError("a page without an id can't be archived")
                 held.append(make_record(number, url, payload, digest, refers_to, date))
                 size += len(held[-1])
                 if size >= ARCHIVE_BYTES:
@@ -151,7 +152,8 @@ def read_records(archive: bytes) -> Iterator[dict]:
 
 
 def _page_of(uri: str | None) -> int | None:
-    return int(uri.strip("<>").rpartition(":")[2]) if uri else None
+    number = (uri or "").strip("<>").rpartition(":")[2]
+    return int(number) if number else None
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
