@@ -93,6 +93,14 @@ def test_texts_that_a_tokenizer_changes_have_no_tokens(aligner):
     assert aligner.align(["b a", "a b"]).groups[1] == found.groups[2]
 
 
+@pytest.mark.parametrize("text", ["one space ends this ", "and  this ", "a", "a ", "a  ", " ", "a\n ", "a \n"])
+def test_texts_keep_the_space_at_their_end(aligner, text):
+    a, b, groups = plain_alignment(aligner, text)
+    found = aligner.align([text])
+    assert groups and (found.n_a, found.n_b, found.n_groups) == ([len(a)], [len(b)], [len(groups)])
+    assert found.groups[0] == ";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups)
+
+
 def test_words_of_documents_align_as_whole_texts(spark, data_dir, aligner):
     for row in spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").limit(60).collect():
         a, b, groups = plain_alignment(aligner, row.text[:3000])

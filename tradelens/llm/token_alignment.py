@@ -159,8 +159,10 @@ class Aligner:
     def _words(self, text: str) -> list[str]:
         if not text or not self.by_word:
             return [f" {text}"] if text else []
-        if re.search(r"\s ", f" {text}"):
-            return re.split(r"(?<=\S)(?= )", f" {text}")
+        # A space that ends a text stays with the last word. Alone it would reach
+        # sentencepiece, which adds the first space, as an empty text without tokens.
+        if text.endswith(" ") or re.search(r"\s ", f" {text}"):
+            return re.split(r"(?<=\S)(?= .)", f" {text}", flags=re.DOTALL)
         return [f" {word}" for word in text.split(" ")]
 
     def align(self, texts: list[str]) -> Aligned:
