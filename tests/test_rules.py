@@ -6,6 +6,7 @@ import math
 import pytest
 
 from flows import flows_df
+from tradelens.operators.quality import repeated_flow_keys
 from tradelens.operators.rankings import top_exporters
 from tradelens.operators.totals import country_trade_totals, product_trade_totals
 from tradelens.plans.summaries import trade_summary_per_country
@@ -44,6 +45,21 @@ def test_all_null_values_total_zero_and_self_trade_counts_twice(spark):
     assert got[1] == (0.0, 0.0) and got[3] == (4.0, 4.0)
 
 
+def test_repeated_flow_keys_get_more_tasks_as_flows_grow(spark):
+    nan = float("nan")
+    rows = [(1, 2, "a", value, None, 2020) for value in (5.0, 5.0, 6.0, nan, nan, None)]
+    rows += [(None, 2, None, value, 1.0, None) for value in (0.0, -0.0)]
+    once = flows_df(spark, [*rows, (1, 2, "b", 5.0, None, 2020)]).coalesce(1)
+    small, large = repeated_flow_keys(once), repeated_flow_keys(once.unionByName(once).repartition(2))
+    assert set(map(tuple, small.collect())) == {(2020, 1, 2, "a", 6, 2, 16.0), (None, None, 2, None, 2, 1, 0.0)}
+    assert set(map(tuple, large.collect())) == {
+        (2020, 1, 2, "a", 12, 8, 32.0),
+        (2020, 1, 2, "b", 2, 1, 10.0),
+        (None, None, 2, None, 4, 3, 0.0),
+    }
+    assert large.rdd.getNumPartitions() == 2 * small.rdd.getNumPartitions()
+
+
 def test_repeated_and_non_numeric_lookup_codes(spark):
     # Made-up country names for the test.
     countries = spark.createDataFrame(

@@ -77,20 +77,39 @@ def lookup_key_conflicts(countries: DataFrame, products: DataFrame) -> DataFrame
 
 
 FLOW_KEY = ["year", "exporter", "importer", "product"]
+# Tasks that share the flows of one scan split.
+TASKS_PER_SPLIT = 16
 
 
 def repeated_flow_keys(flows: DataFrame) -> DataFrame:
     """Flow keys on more than one row; `copies` counts rows beyond the
     distinct (value, quantity) pairs. NULL keys and values compare equal, as
-    do NaN values, which is how grouping treats them."""
-    per_pair = flows.groupBy(*FLOW_KEY, "value", "quantity").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum(F.when(is_number(F.col("value")), F.col("value"))).alias("_s"),
-    )
-    per_key = per_pair.groupBy(*FLOW_KEY).agg(
-        F.sum("_n").alias("rows"),
-        F.count(F.lit(1)).alias("_pairs"),
-        F.sum("_s").alias("total_value"),
+    do NaN values, which is how grouping treats them.
+
+    Nearly every flow is a group of its own, so a task needs memory for all
+    rows it gets. The number of tasks therefore follows that of the scan's
+    splits, not the session's shuffle width. Equal rows are counted first, in
+    parts that a key is spread over; then each part sends a key on once.
+    """
+    tasks = TASKS_PER_SPLIT * flows.rdd.getNumPartitions()
+    # Many parts for each task, so that tasks get about the same number of rows.
+    part = F.pmod(F.xxhash64(*FLOW_KEY, "value", "quantity"), F.lit(64 * tasks))
+    per_pair = (
+        flows.withColumn("_part", part)
+        .repartition(tasks, "_part")
+        .groupBy("_part", *FLOW_KEY, "value", "quantity")
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.sum(F.when(is_number(F.col("value")), F.col("value"))).alias("_s"),
+        )
+    )
+    per_part = per_pair.groupBy("_part", *FLOW_KEY).agg(
+        F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_pairs"), F.sum("_s").alias("_s")
+    )
+    per_key = (
+        per_part.repartition(tasks, *FLOW_KEY)
+        .groupBy(*FLOW_KEY)
+        .agg(F.sum("_n").alias("rows"), F.sum("_pairs").alias("_pairs"), F.sum("_s").alias("total_value"))
     )
     return per_key.where(F.col("rows") > 1).select(
         *FLOW_KEY,
