@@ -101,6 +101,24 @@ def test_texts_keep_the_space_at_their_end(aligner, text):
     assert found.groups[0] == ";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups)
 
 
+def test_words_are_tokenised_once_whatever_marks_follow():
+    aligner = Aligner(*FILES)
+    aligner.align(["one two, one, two. one!\none two***"])
+    assert sorted(aligner.known) == ["\n", " one", " two", "!", "***", ",", ".", "one"]
+
+
+def test_mixed_words_marks_and_spaces_align_as_whole_texts(aligner):
+    rng = random.Random(7)
+    words = ["it", "é", "ß", "12", "²", "日本", "\u0301", "\u0338"]
+    bits = [*words, " ", " ", "  ", "\n", "\t", "\x1c", ".", ",", "=", "'s", "'", "_", "’"]
+    texts = ["".join(rng.choices(bits, k=rng.randint(1, 12))) for _ in range(256)]
+    plain = [plain_alignment(aligner, text) for text in texts]
+    found = aligner.align(texts)
+    assert found.n_a.tolist() == [len(a) for a, *_ in plain] and found.n_b.tolist() == [len(b) for _, b, _ in plain]
+    written = [";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups) for *_, groups in plain]
+    assert all(written) and found.groups == written
+
+
 def test_words_of_documents_align_as_whole_texts(spark, data_dir, aligner):
     for row in spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").limit(60).collect():
         a, b, groups = plain_alignment(aligner, row.text[:3000])

@@ -6,8 +6,9 @@ middle is looked up by bisection, then both sides are cut in the same way. What
 has no cut inside is a group, the smallest stretch that both tokenizers spell in
 whole tokens.
 
-Neither tokenizer joins a space to the text before it, so words are tokenised
-and cut on their own, and each is remembered for its next occurrence.
+Neither tokenizer joins a space to the text before it, nor a letter to the
+punctuation after it, so words and marks are tokenised and cut on their own, and
+each is remembered for its next occurrence.
 """
 
 from __future__ import annotations
@@ -15,12 +16,14 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, count, islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +35,15 @@ REMEMBERED_WORDS = 400_000
 BLOCK_LINKS = 1_000_000
 
 SPACE = "▁"
+# What is tokenised on its own, in a text that starts with a space. A word goes on
+# to the next space that follows other text. A space that ends a text stays with
+# the last word: alone it would reach sentencepiece, which adds the first space,
+# as an empty text without tokens.
+_WORD = r".+?(?:(?<=\S)(?= .)|\Z)"
+_LETTER, _MARK = "[0-9A-Za-zÀ-ÖØ-öø-ʯ]", r"[!-/:-@\[-`{-~]"
+_PART = rf" ?{_LETTER}+(?={_MARK}|\n| .|\Z)| ?{_MARK}+(?=\n| .|\Z)|\n(?={_LETTER})|{_WORD}"
+# Tokens that hold one of these don't end wherever a part does.
+_ACROSS_PARTS = re.compile(rf"\S |{_LETTER}{_MARK}|(?:{_LETTER}|{_MARK})\n|\n{_LETTER}")
 # A link is the id of its a token times this, plus that of its b token.
 _IDS = 1 << 24
 # Texts aligned at once. Their numbers go before links, in 15 bits.
@@ -75,6 +87,16 @@ def _within(first: np.ndarray, count: np.ndarray) -> np.ndarray:
     return np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
 
 
+def _joined(strings: pa.Array, chosen: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """The chosen strings, the first counts[0] of them joined, then the next counts[1]."""
+    taken = strings.take(pa.array(chosen))
+    ends = np.concatenate(([0], np.cumsum(pc.binary_length(taken).to_numpy())))
+    ends = ends[np.concatenate(([0], np.cumsum(counts)))].astype(np.int64)
+    return pa.Array.from_buffers(
+        strings.type, len(counts), [None, pa.py_buffer(ends), taken.buffers()[2] or pa.py_buffer(b"")]
+    )
+
+
 class Aligned(NamedTuple):
     """A value for each text, but for `links` and `times`: the different links of
     all texts, one text after another, and how often the text has each."""
@@ -99,6 +121,10 @@ class Aligner:
         self.a = Tokenizer.from_file(file_a)
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_file=file_b)
+        # For parts inside a word: a later normalizer_spec in the file adds to the
+        # first, and this one has add_dummy_prefix = false.
+        with open(file_b, "rb") as model:
+            self.b_inside = SentencePieceProcessor(model_proto=model.read() + b"\x1a\x02\x18\x00")
         byte_of = {char: byte for byte, char in enumerate(_byte_chars())}
         self.bytes_a = [b""] * self.a.get_vocab_size()
         for token, i in self.a.get_vocab(False).items():
@@ -108,34 +134,47 @@ class Aligner:
             bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace(SPACE, " ").encode()
             for i, piece in enumerate(pieces)
         ]
+        self.spelt_a, self.spelt_b = (pa.array(each, pa.large_binary()) for each in (self.bytes_a, self.bytes_b))
         self.size_a, self.size_b = (np.array([len(x) for x in each]) for each in (self.bytes_a, self.bytes_b))
-        ids = range(max(len(self.bytes_a), len(self.bytes_b)))
-        self.written_ids = np.array([[f"{i}{mark}" for i in ids] for mark in ",|;"], object)
+        self.n_ids = max(len(self.bytes_a), len(self.bytes_b))
+        self.written_ids = pa.array([f"{i}{mark}" for mark in ",|;" for i in range(self.n_ids)], pa.large_string())
+
+        special = {i for i in range(len(pieces)) if self.b.is_control(i) or self.b.is_unknown(i)}
+        tokens = [*self.bytes_a, *(piece for i, piece in enumerate(self.bytes_b) if i not in special)]
+        across = any(_ACROSS_PARTS.search(token.decode(errors="ignore")) for token in tokens)
         self.by_word = not any(SPACE in piece.lstrip(SPACE) for piece in pieces)
+        self.part = re.compile(_WORD if across else _PART, re.DOTALL)
         self._forget()
 
     def _forget(self) -> None:
-        """Words are numbered as they come. For each number there are its counts
-        of tokens (-1: its bytes don't come back), the end of its links in
-        `links`, and its groups written out."""
-        self.known: dict[str, int] = {}
-        self.n_a, self.n_b, self.links_end, self.links = (array("q") for _ in range(4))
-        self.written: list[str] = []
+        """Parts are numbered as they are looked up. For each number there are its
+        counts of tokens (-1: its bytes don't come back), and where its links end
+        in `links` and its groups in `written`."""
+        self.known: dict[str, int] = defaultdict(count().__next__)
+        self.n_a, self.n_b, self.links = (array("q") for _ in range(3))
+        self.links_end, self.written_end = array("q", [0]), array("q", [0])
+        self.written = bytearray()
+
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of a, their number for each text, and the same of b. Texts have none
+        if the bytes of either differ from the text's."""
+        a, n_a = _flat([encoded.ids for encoded in self.a.encode_batch_fast(texts, add_special_tokens=False)])
+        led = iter(self.b.encode([text[1:] for text in texts if text[0] == " "], num_threads=1))
+        inside = iter(self.b_inside.encode([text for text in texts if text[0] != " "], num_threads=1))
+        b, n_b = _flat([next(led if text[0] == " " else inside) for text in texts])
+        whole = pa.array(texts, pa.large_string()).cast(pa.large_binary())
+        same_a = pc.equal(_joined(self.spelt_a, a, n_a), whole)
+        same = pc.and_(same_a, pc.equal(_joined(self.spelt_b, b, n_b), whole)).to_numpy(zero_copy_only=False)
+        return a[np.repeat(same, n_a)], n_a * same, b[np.repeat(same, n_b)], n_b * same
 
     def tokens(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]] | None]:
-        """Ids of both for each text, all of which start with a space; None if the
-        bytes of either differ from the text's."""
-        in_a = self.a.encode_batch_fast(texts, add_special_tokens=False)
-        in_b = self.b.encode([text[1:] for text in texts], num_threads=1)
-        for text, encoded, b in zip(texts, in_a, in_b):
-            a, whole = encoded.ids, text.encode()
-            same = b"".join([self.bytes_a[i] for i in a]) == whole == b"".join([self.bytes_b[i] for i in b])
-            yield (a, b) if same else None
-
-    def _learn(self, words: list[str]) -> None:
-        tokens = list(self.tokens(words))
-        a, n_a = _flat([ids[0] if ids else [] for ids in tokens])
-        b, n_b = _flat([ids[1] if ids else [] for ids in tokens])
+        """Ids of both for each text; None if the bytes of either differ from the text's."""
+        a, n_a, b, n_b = self._encode(texts)
+        for in_a, in_b in zip(np.split(a, np.cumsum(n_a)[:-1]), np.split(b, np.cumsum(n_b)[:-1])):
+            yield (in_a.tolist(), in_b.tolist()) if in_a.size else None
+
+    def _learn(self, parts: list[str]) -> None:
+        a, n_a, b, n_b = self._encode(parts)
         some = n_a > 0
         last_a, last_b = shared_ends(np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b]), n_a[some], n_b[some])
 
@@ -143,43 +182,42 @@ class Aligner:
         mark_a, mark_b = np.zeros_like(a), np.zeros_like(b)
         mark_a[last_a], mark_b[last_b] = 1, 2
         in_group_a, in_group_b = np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)
-        written = np.empty(len(a) + len(b), object)
-        written[np.arange(len(a)) + np.repeat(last_b + 1 - in_group_b, in_group_a)] = self.written_ids[mark_a, a]
-        written[np.arange(len(b)) + np.repeat(last_a + 1, in_group_b)] = self.written_ids[mark_b, b]
-        written, ends = written.tolist(), np.cumsum(n_a + n_b).tolist()
-
-        self.known.update(zip(words, range(len(self.written), len(self.written) + len(words))))
-        self.written += ["".join(written[start:end]) for start, end in zip([0, *ends], ends)]
+        written = np.empty(len(a) + len(b), np.int64)
+        written[np.arange(len(a)) + np.repeat(last_b + 1 - in_group_b, in_group_a)] = mark_a * self.n_ids + a
+        written[np.arange(len(b)) + np.repeat(last_a + 1, in_group_b)] = mark_b * self.n_ids + b
+        groups = _joined(self.written_ids, written, n_a + n_b)
+
+        ends = np.cumsum(pc.binary_length(groups).to_numpy())
+        self.written_end.frombytes((len(self.written) + ends).tobytes())
+        self.written += groups.buffers()[2][: int(ends[-1])]
         self.n_a.frombytes(np.where(some, n_a, -1).tobytes())
         self.n_b.frombytes(n_b.tobytes())
-        before = len(self.links)
-        self.links_end.frombytes((before + np.searchsorted(last_a, np.cumsum(n_a))).tobytes())
+        self.links_end.frombytes((len(self.links) + np.searchsorted(last_a, np.cumsum(n_a))).tobytes())
         self.links.frombytes((a[last_a] * _IDS + b[last_b]).tobytes())
 
-    def _words(self, text: str) -> list[str]:
+    def _parts(self, text: str) -> list[str]:
         if not text or not self.by_word:
             return [f" {text}"] if text else []
-        # A space that ends a text stays with the last word. Alone it would reach
-        # sentencepiece, which adds the first space, as an empty text without tokens.
-        if text.endswith(" ") or re.search(r"\s ", f" {text}"):
-            return re.split(r"(?<=\S)(?= .)", f" {text}", flags=re.DOTALL)
-        return [f" {word}" for word in text.split(" ")]
+        return self.part.findall(f" {text}")
 
     def align(self, texts: list[str]) -> Aligned:
         """The alignment of up to 256 texts."""
-        in_words = [self._words(text) for text in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self._forget()
-        self._learn(list(set(chain.from_iterable(in_words)).difference(self.known)))
-        word, n_words = _flat([[self.known[word] for word in words] for words in in_words])
-        text = np.repeat(np.arange(len(texts)), n_words)
+        in_parts = [self._parts(text) for text in texts]
+        n_parts = np.fromiter(map(len, in_parts), np.int64, len(texts))
+        before = len(self.known)
+        part = np.fromiter(map(self.known.__getitem__, chain.from_iterable(in_parts)), np.int64, int(n_parts.sum()))
+        if len(self.known) > before:
+            self._learn([*islice(reversed(self.known), len(self.known) - before)][::-1])
+        text = np.repeat(np.arange(len(texts)), n_parts)
         n_a, n_b, ends, links = (np.frombuffer(x, np.int64) for x in (self.n_a, self.n_b, self.links_end, self.links))
 
         whole = np.ones(len(texts), bool)
-        whole[text[n_a[word] < 0]] = False
-        word, text, n_words = word[whole[text]], text[whole[text]], n_words * whole
-        first = np.concatenate(([0], ends))[word]
-        n_links = ends[word] - first
+        whole[text[n_a[part] < 0]] = False
+        part, text, n_parts = part[whole[text]], text[whole[text]], n_parts * whole
+        first = ends[part]
+        n_links = ends[part + 1] - first
 
         def summed(values: np.ndarray) -> np.ndarray:
             return np.bincount(text, values, len(texts)).astype(np.int64)
@@ -187,10 +225,11 @@ class Aligner:
         each = np.repeat(text, n_links) * _IDS**2 + links[_within(first, n_links)]
         different, times = np.unique(each, return_counts=True)
         n_different = np.bincount(different // _IDS**2, minlength=len(texts))
-        numbers, stops = word.tolist(), np.cumsum(n_words).tolist()
-        groups = ["".join([self.written[i] for i in numbers[a:b]])[:-1] for a, b in zip([0, *stops], stops)]
+        buffers = [None, pa.py_buffer(self.written_end), pa.py_buffer(self.written)]
+        written = pa.Array.from_buffers(pa.large_string(), len(self.n_a), buffers)
+        groups = [joined[:-1] for joined in _joined(written, part, n_parts).to_pylist()]
         return Aligned(
-            summed(n_a[word]), summed(n_b[word]), summed(n_links), groups, n_different, different % _IDS**2, times
+            summed(n_a[part]), summed(n_b[part]), summed(n_links), groups, n_different, different % _IDS**2, times
         )
 
 
