@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -124,16 +124,26 @@ def _later_windows(runs: DataFrame, window: int) -> DataFrame:
             columns = [pa.array(hashes[whole]), keys, pa.array(starts.astype(np.int32))]
             yield pa.RecordBatch.from_arrays(columns, ["hash", "key", "start"])
 
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = batch.column("hash").to_numpy()
+            later = np.append(False, hashes[1:] == hashes[:-1])[: len(hashes)]
+            columns = [pa.array(hashes, mask=later), batch.column("key"), batch.column("start")]
+            yield pa.RecordBatch.from_arrays(columns, ["hash", "key", "start"])
+
     schema = T.StructType(
         [T.StructField("hash", T.LongType()), runs.schema["key"], T.StructField("start", T.IntegerType())]
     )
-    windows = runs.mapInArrow(list_windows, schema)
-    place = F.struct("key", "start")
-    first = windows.groupBy("hash").agg(F.min(place).alias("earliest"), F.max(place).alias("latest"))
-    repeated = stored(first.filter("earliest < latest").select("hash", "earliest"), "repeated-windows")
-    later = windows.join(repeated, "hash").filter(place > F.col("earliest"))
+    # In order, a window that follows one with the same words starts later for
+    # certain, and needs its hash no more. Of a very common window, each task so
+    # sends few rows to the one that compares them.
+    ordered = runs.mapInArrow(list_windows, schema).sortWithinPartitions("hash", "key", "start")
+    windows = stored(ordered.mapInArrow(mark, schema), "windows")
+    same_words = Window.partitionBy("hash").orderBy("key", "start")
+    others = windows.filter("hash is not null").withColumn("place", F.row_number().over(same_words)).filter("place > 1")
+    later = windows.filter("hash is null").select("key", "start").union(others.select("key", "start"))
     starts = stored(later.groupBy("key").agg(F.collect_list("start").alias("starts")), "later-windows")
-    release(repeated)
+    release(windows)
     return starts
 
 
