@@ -84,3 +84,20 @@ def test_no_step_gathers_a_whole_year(spark, data_dir):
         windows = [line for line in plan(job(spark, root)).splitlines() if " Window " in line]
         assert windows
         assert not any(line.split("], [")[1].startswith("year#") and "," not in line.split("], [")[1] for line in windows)
+
+
+def test_landed_lines_are_shuffled_with_one_copy_of_their_text(spark):
+    from datetime import datetime
+
+    from tradelens.sources.landing import dedupe_landed_lines
+
+    early, late = datetime(2024, 1, 1), datetime(2024, 1, 2)
+    rows = [("b", late), ("d", early), ("c", early), (None, late)]
+    lines = spark.createDataFrame(
+        [("a", "m", 2, *row) for row in rows] + [("a", "m", 3, "e", early), ("a", "m", 3, "f", None)],
+        "archive string, member string, line_no long, line string, landed_at timestamp",
+    )
+    first = dedupe_landed_lines(lines).select("line_no", "line")
+    sent = next(line for line in plan(first).splitlines() if "partial_" in line).split("output=[")[1]
+    assert len(sent.split(",")) == 4
+    assert sorted(map(tuple, first.collect())) == [(2, "c"), (3, "f")]
