@@ -4,7 +4,7 @@ import time
 
 from pyspark.sql import functions as F
 
-from tradelens.llm import personal_data
+from tradelens.llm import jobs, personal_data
 
 # The plain forms of the four kinds.
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -97,3 +97,22 @@ def test_time_grows_with_the_number_of_matches(spark):
 
 def test_no_rows(spark):
     assert personal_data.find_personal_data(spark.createDataFrame([], "text string")).count() == 0
+
+
+def test_the_search_of_documents_passes_on_no_texts(spark, tmp_path, monkeypatch):
+    # Made-up texts and addresses.
+    rows = [(1, "write to a.b@c.org"), (1, "write to a.b@c.org"), (None, "10.0.0.1"), (2, None), (3, "")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    carried = {}
+
+    def noting(df, name):
+        carried[name] = df.schema
+        return stored(df, name)
+
+    stored = personal_data.stored
+    monkeypatch.setattr(personal_data, "stored", noting)
+    found = jobs.find_personal_data_in_documents(spark, str(tmp_path)).collect()
+    assert carried["personal-data"]["record"].dataType.names == ["doc_id"]
+    assert sorted((str(r.doc_id), r.spans) for r in found) == [
+        ("1", "email:9:18"), ("1", "email:9:18"), ("2", ""), ("3", ""), ("None", "ip:0:8"),
+    ]

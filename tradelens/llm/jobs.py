Personal data (op3): leave texts out of the shuffle

Symptom: The search for personal data in documents shuffled more data than it read, though its result holds no texts.
Evidence: Each document's text went along in its record through the last join, which adds the finds that contexts gave away; over 0.10 GB of documents that join took 114 of the 116 MB shuffled.
Fix: find_personal_data takes the columns that its records are to keep, and the search of documents keeps the id only. Without that argument records hold all columns, as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1179 -> 1071 s, shuffle 0.71 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 0.63 GB, longest task 86 -> 79 s, peak JVM execution memory of a task 106 -> 106 MB; at 6 GB of input CPU 9208 -> 8723 s, shuffle 7.14 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 12.42 -> 6.29 GB, longest task 211 -> 198 s, peak JVM execution memory of a task 139 -> 139 MB; with hot keys, at 0.6 GB of input CPU 509 -> 498 s, shuffle 0.22 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.20 GB, longest task 36 -> 38 s, peak JVM execution memory of a task 106 -> 106 MB.

@@ -129,7 +129,7 @@ def remove_repeated_text(spark: SparkSession, root: str) -> DataFrame:
 
 def find_personal_data_in_documents(spark: SparkSession, root: str) -> DataFrame:
     """The personal data in each document: how much of each kind, and where."""
-    found = personal_data.find_personal_data(_table(spark, root, "documents").select("doc_id", "text"))
+    found = personal_data.find_personal_data(_table(spark, root, "documents").select("doc_id", "text"), keep=["doc_id"])
     counts = [personal_data.count_kind(F.col("spans"), kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select(
         "record.doc_id",

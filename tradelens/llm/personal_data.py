@@ -161,20 +161,22 @@ def _believed(values: DataFrame) -> DataFrame:
         before = state
 
 
-def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
+def find_personal_data(docs: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """(record, regular, spans) for each row of `docs`.
 
-    `record` is a struct of the row's own columns, so none can clash. `regular`
-    lists what the patterns found and `spans` adds what contexts gave away: as
-    structs (start, kind, end), in code points with the end exclusive, `kind` a
-    place in KINDS, sorted. Null and empty texts have none. Repeated rows are
+    `record` is a struct of the row's own columns, so none can clash: all of them, or
+    those in `keep`. They are shuffled, so texts are best left out where the result
+    needs none. `regular` lists what the patterns found and `spans` adds what contexts
+    gave away: as structs (start, kind, end), in code points with the end exclusive,
+    `kind` a place in KINDS, sorted. Null and empty texts have none. Repeated rows are
     searched one by one.
     """
     content = F.coalesce(F.col(text), F.lit(""))
+    kept = docs.columns if keep is None else keep
     scanned = stored(
         docs.select(
             F.monotonically_increasing_id().alias("row"),
-            F.struct(*[docs[name] for name in docs.columns]).alias("record"),
+            F.struct(*[docs[name] for name in kept]).alias("record"),
             _regular(content).alias("regular"),
             _matches(content, _LOOSE).alias("loose"),
         ),
